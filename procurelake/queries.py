@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelake.plans import dimensions, reports
+from procurelake.plans import analytics, checks, dimensions, profile, reports, transforms
 from procurelake.plans.warehouse import Warehouse
 from procurelake.sources.readers import Sources
 
@@ -96,3 +96,180 @@ def receipt_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.lifecycle(_wh(spark, base_dir))
+
+
+# ---- data-quality checks ------------------------------------------------------
+def dq_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_not_null(Sources(spark, base_dir))
+
+
+def dq_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_unique(Sources(spark, base_dir))
+
+
+def dq_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_accepted_values(Sources(spark, base_dir))
+
+
+def dq_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_relationships(Sources(spark, base_dir))
+
+
+def dq_unique_combination(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_unique_combination(Sources(spark, base_dir))
+
+
+def dq_accepted_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_accepted_range(Sources(spark, base_dir))
+
+
+def dq_not_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_not_accepted_values(Sources(spark, base_dir))
+
+
+def dq_expression_is_true(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_expression_is_true(Sources(spark, base_dir))
+
+
+def dq_not_empty_string(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_not_empty_string(Sources(spark, base_dir))
+
+
+def dq_at_least_one(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_at_least_one(Sources(spark, base_dir))
+
+
+def dq_not_constant(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_not_constant(Sources(spark, base_dir))
+
+
+def dq_not_null_proportion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_not_null_proportion(Sources(spark, base_dir))
+
+
+def dq_exclusive_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_exclusive_ranges(_wh(spark, base_dir).dim_vendor)
+
+
+def dq_sequential_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_sequential_values(Sources(spark, base_dir))
+
+
+def dq_equal_rowcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = _wh(spark, base_dir)
+    return checks.dq_equal_rowcount(wh.sources, wh.fact_purchase_order)
+
+
+def dq_fewer_rows_than(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = _wh(spark, base_dir)
+    return checks.dq_fewer_rows_than(wh.sources, wh.fact_inventory_receipt)
+
+
+def dq_cardinality_equality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_cardinality_equality(Sources(spark, base_dir))
+
+
+def dq_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_recency(Sources(spark, base_dir))
+
+
+def dq_relationships_where(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.dq_relationships_where(Sources(spark, base_dir))
+
+
+# ---- analytics ------------------------------------------------------------------
+def open_po_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.open_po_backlog(Sources(spark, base_dir))
+
+
+def invoice_overbilling(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.invoice_overbilling(Sources(spark, base_dir))
+
+
+def duplicate_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.duplicate_invoices(Sources(spark, base_dir))
+
+
+def duplicate_vendor_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.duplicate_vendor_candidates(Sources(spark, base_dir))
+
+
+def payment_aging(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.payment_aging(Sources(spark, base_dir))
+
+
+def daily_po_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.daily_po_volume(Sources(spark, base_dir))
+
+
+def monthly_vendor_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.monthly_vendor_spend(Sources(spark, base_dir))
+
+
+def approx_distinct_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_distinct_items(Sources(spark, base_dir))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_lead_time_quantiles(Sources(spark, base_dir))
+
+
+def line_value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.line_value_histogram(Sources(spark, base_dir))
+
+
+def route_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.route_distances(Sources(spark, base_dir))
+
+
+def url_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.url_breakdown(Sources(spark, base_dir))
+
+
+def safe_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.safe_totals(Sources(spark, base_dir))
+
+
+def safe_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.safe_ratios(Sources(spark, base_dir))
+
+
+def hash_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.hash_keys(Sources(spark, base_dir))
+
+
+def top_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_vendors(Sources(spark, base_dir))
+
+
+def deduplicate_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.deduplicate_invoices(Sources(spark, base_dir))
+
+
+# ---- generic transforms -----------------------------------------------------
+def select_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    return transforms.select_star(Sources(spark, base_dir))
+
+
+def blank_to_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return transforms.blank_to_null(Sources(spark, base_dir))
+
+
+def pivot_receipt_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return transforms.pivot_receipt_status(Sources(spark, base_dir))
+
+
+def unpivot_po_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return transforms.unpivot_po_dates(Sources(spark, base_dir))
+
+
+def union_relations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return transforms.union_relations(Sources(spark, base_dir))
+
+
+def union_by_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    return transforms.union_by_pattern(Sources(spark, base_dir))
+
+
+def source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.source_profile(Sources(spark, base_dir))
