@@ -7,10 +7,25 @@ collected.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelake.plans import analytics, checks, dimensions, profile, reports, transforms
+from procurelake.plans import (
+    analytics,
+    audit,
+    build,
+    checks,
+    dimensions,
+    incremental,
+    profile,
+    rejects,
+    reports,
+    transforms,
+)
 from procurelake.plans.warehouse import Warehouse
+from procurelake.session import ensure_checkpoint_dir
 from procurelake.sources.readers import Sources
 
 
@@ -273,3 +288,51 @@ def union_by_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.source_profile(Sources(spark, base_dir))
+
+
+# ---- incremental loads, quarantine, nightly build and audit -------------------
+def fact_ap_invoice_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return incremental.fact_ap_invoice_merge(_wh(spark, base_dir))
+
+
+def fact_purchase_order_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return incremental.fact_purchase_order_merge(_wh(spark, base_dir))
+
+
+def fact_requisition_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return incremental.fact_requisition_merge(_wh(spark, base_dir))
+
+
+def fact_inventory_receipt_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return incremental.fact_inventory_receipt_merge(_wh(spark, base_dir))
+
+
+def dq_equality(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = _wh(spark, base_dir)
+    return checks.dq_equality(incremental.fact_ap_invoice_merge(wh), wh.fact_ap_invoice)
+
+
+def fact_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rejects.fact_load_rejects(_wh(spark, base_dir))
+
+
+def _build_for(spark: SparkSession, base_dir: str) -> build.WarehouseBuild:
+    # Tables go under the session's shared checkpoint folder; the run id is
+    # derived from the source folder so a repeated call resumes the same run.
+    root = os.path.join(ensure_checkpoint_dir(spark), "warehouse")
+    run_id = "nightly-" + hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    return build.WarehouseBuild(spark, base_dir, root, run_id)
+
+
+def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = _build_for(spark, base_dir)
+    counts = b.run()
+    b.publish_views()
+    return counts
+
+
+def dq_warehouse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = _build_for(spark, base_dir)
+    b.run()
+    tables = {t: spark.read.parquet(b.table_path(t)) for t, _ in build.STEPS}
+    return audit.warehouse_audit(tables, Sources(spark, base_dir).raw("warehouse_locations"))
