@@ -19,6 +19,8 @@ from procurelake.plans import (
     checks,
     dimensions,
     incremental,
+    linking,
+    models,
     profile,
     rejects,
     reports,
@@ -27,6 +29,7 @@ from procurelake.plans import (
 from procurelake.plans.warehouse import Warehouse
 from procurelake.session import ensure_checkpoint_dir
 from procurelake.sources.readers import Sources
+from procurelake.streaming import jobs as stream_jobs
 
 
 def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
@@ -336,3 +339,50 @@ def dq_warehouse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     b.run()
     tables = {t: spark.read.parquet(b.table_path(t)) for t, _ in build.STEPS}
     return audit.warehouse_audit(tables, Sources(spark, base_dir).raw("warehouse_locations"))
+
+
+# ---- streams, case linking, models ------------------------------------------------
+def _work_dir(spark: SparkSession, base_dir: str, job: str) -> str:
+    # Per-job state lives in the session's shared checkpoint folder, keyed by
+    # the source folder, so a repeated call resumes the same job.
+    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    return os.path.join(ensure_checkpoint_dir(spark), "jobs", f"{job}-{tag}")
+
+
+def receipt_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = stream_jobs.stream_folders(_work_dir(spark, base_dir, "streams"),
+                                            "receipt_stream_totals")
+    return stream_jobs.receipt_stream_totals(
+        spark, stream_jobs.landing_glob(base_dir, "goods_receipt_lines"),
+        Sources(spark, base_dir).raw("goods_receipts"), sink, ckpt)
+
+
+def invoice_status_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = stream_jobs.stream_folders(_work_dir(spark, base_dir, "streams"),
+                                            "invoice_status_stream_upsert")
+    return stream_jobs.invoice_status_stream_upsert(
+        spark, stream_jobs.landing_glob(base_dir, "invoices"), sink, ckpt)
+
+
+def weekly_late_deliveries_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = stream_jobs.stream_folders(_work_dir(spark, base_dir, "streams"),
+                                            "weekly_late_deliveries_stream")
+    orders = stream_jobs.receipt_orders_lookup(Sources(spark, base_dir))
+    return stream_jobs.weekly_late_deliveries_stream(
+        spark, stream_jobs.landing_glob(base_dir, "goods_receipts"), orders, sink, ckpt)
+
+
+def procurement_case_linking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return linking.procurement_case_linking(Sources(spark, base_dir))
+
+
+def invoice_dispute_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = os.path.join(_work_dir(spark, base_dir, "models"), "invoice_dispute")
+    scores, _ = models.invoice_dispute_model(Sources(spark, base_dir), path)
+    return scores
+
+
+def delivery_delay_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = os.path.join(_work_dir(spark, base_dir, "models"), "delivery_delay")
+    scores, _ = models.delivery_delay_model(Sources(spark, base_dir), path)
+    return scores
