@@ -187,3 +187,121 @@ def location_routing(sources: Sources) -> DataFrame:
     return (routed.join(F.broadcast(locs), "location_bk", "left")
             .select("item_id", "item_code", "item_category", "location_bk",
                     F.coalesce("location_sk", F.lit(-1)).cast("int").alias("location_sk")))
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the source tables (used by the tests).
+# ---------------------------------------------------------------------------
+def utf16le_sha256_sql(text_sql: str) -> str:
+    """SQL for the hex SHA-256 of a non-empty text's UTF-16LE bytes (surrogate pairs too)."""
+    cp = "unicode(ch)"
+    hi = f"(55296 + (({cp} - 65536) // 1024))"
+    lo = f"(56320 + (({cp} - 65536) % 1024))"
+    unit = (f"CASE WHEN {cp} < 65536 THEN printf('%02x%02x', {cp} % 256, {cp} // 256) "
+            f"ELSE printf('%02x%02x%02x%02x', {hi} % 256, {hi} // 256, {lo} % 256, {lo} // 256) END")
+    return (f"sha256(from_hex(array_to_string(list_transform(string_split({text_sql}, ''), "
+            f"lambda ch: {unit}), '')))")
+
+
+def _fingerprint_sql(parts: list[str]) -> str:
+    return "concat_ws('|', " + ", ".join(f"coalesce({p}, '')" for p in parts) + ")"
+
+
+def _scd2_sql(table: str, code: str, id_col: str, hash_parts: list[str],
+              attributes: list[tuple[str, str]], sk: str, bk: str, update_date: bool) -> str:
+    attrs = ", ".join(f"{expr} AS {name}" for name, expr in attributes)
+    names = ", ".join(name for name, _ in attributes)
+    upd = (", coalesce(CAST(next_start AS TIMESTAMP), CAST(extract_date AS TIMESTAMP)) "
+           "AS dw_update_date") if update_date else ""
+    return f"""
+WITH first_rows AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {code}, extract_date ORDER BY {id_col}) AS rn
+                 FROM {table}) WHERE rn = 1),
+fp AS (
+  SELECT {code} AS {bk}, extract_date, {attrs}, {_fingerprint_sql(hash_parts)} AS fp_text
+  FROM first_rows),
+changes AS (
+  SELECT *, lag(fp_text) OVER (PARTITION BY {bk} ORDER BY extract_date) AS prev_fp,
+            lag(extract_date) OVER (PARTITION BY {bk} ORDER BY extract_date) AS prev_date
+  FROM fp),
+versions AS (
+  SELECT *, lead(extract_date) OVER (PARTITION BY {bk} ORDER BY extract_date) AS next_start
+  FROM changes WHERE prev_date IS NULL OR prev_fp <> fp_text)
+SELECT row_number() OVER (ORDER BY extract_date, {bk}) AS {sk}, {bk}, {names},
+       extract_date AS effective_start,
+       coalesce(CAST(next_start - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS effective_end,
+       next_start IS NULL AS is_current,
+       {utf16le_sha256_sql('fp_text')} AS source_row_hash,
+       CAST(extract_date AS TIMESTAMP) AS dw_insert_date{upd}
+FROM versions
+"""
+
+
+DIM_VENDOR_SQL = _scd2_sql(
+    "vendor_master", "vendor_code", "vendor_id",
+    ["vendor_name", "contact_name", "city", "payment_terms", "vendor_status"],
+    [("vendor_name", "vendor_name"), ("contact_name", "coalesce(contact_name, 'Unknown')"),
+     ("city", "coalesce(city, 'Unknown')"), ("country", "coalesce(country, 'Unknown')"),
+     ("tax_id", "coalesce(tax_id, 'Unknown')"), ("payment_terms", "payment_terms"),
+     ("vendor_status", "vendor_status")],
+    "vendor_sk", "vendor_bk", True)
+
+DIM_PRODUCT_SQL = _scd2_sql(
+    "item_master", "item_code", "item_id",
+    ["item_name", "description", "unit_of_measure", "item_category", "accounting_type", "gl_account"],
+    [("product_name", "item_name"), ("description", "coalesce(description, '')"),
+     ("unit_of_measure", "unit_of_measure"), ("category", "item_category"),
+     ("accounting_type", "accounting_type"), ("gl_account", "coalesce(gl_account, '00000')")],
+    "product_sk", "product_bk", False)
+
+DIM_EMPLOYEE_SQL = _scd2_sql(
+    "employees", "employee_code", "employee_id",
+    ["full_name", "email", "department", "job_title",
+     "CASE WHEN is_active THEN '1' WHEN NOT is_active THEN '0' END"],
+    [("full_name", "full_name"), ("email", "email"), ("department", "department"),
+     ("job_title", "job_title"), ("is_active", "is_active")],
+    "employee_sk", "employee_bk", False)
+
+VENDOR_CHANGE_DETECTION_SQL = f"""
+WITH first_rows AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vendor_code, extract_date ORDER BY vendor_id)
+                   AS rn FROM vendor_master) WHERE rn = 1),
+fp AS (
+  SELECT vendor_code, extract_date,
+         {_fingerprint_sql(["vendor_name", "contact_name", "city", "payment_terms", "vendor_status"])}
+           AS fp_text
+  FROM first_rows),
+c AS (
+  SELECT *, lag(extract_date) OVER (PARTITION BY vendor_code ORDER BY extract_date) AS previous_extract_date,
+            lag(fp_text) OVER (PARTITION BY vendor_code ORDER BY extract_date) AS prev_fp
+  FROM fp)
+SELECT vendor_code, extract_date, {utf16le_sha256_sql('fp_text')} AS row_hash, previous_extract_date,
+       CASE WHEN previous_extract_date IS NULL THEN 'new' WHEN prev_fp <> fp_text THEN 'changed'
+            ELSE 'same' END AS change_kind
+FROM c
+"""
+
+LATEST_MASTER_ROWS_SQL = """
+SELECT vendor_id, vendor_code, vendor_name, contact_name, city, country, tax_id, payment_terms,
+       vendor_status, extract_date,
+       extract_date = (SELECT max(extract_date) FROM vendor_master) AS in_latest_extract
+FROM (SELECT *, row_number() OVER (PARTITION BY vendor_id ORDER BY extract_date DESC) AS rn
+      FROM vendor_master) WHERE rn = 1
+"""
+
+LOCATION_ROUTING_SQL = """
+WITH items AS (
+  SELECT DISTINCT item_id, item_code, item_category FROM item_master
+  WHERE extract_date = (SELECT max(extract_date) FROM item_master)),
+routed AS (
+  SELECT *, CASE WHEN item_category = 'Office' THEN 'WH-SUPP-03'
+                 WHEN item_category = 'Hardware' AND contains(item_code, 'SWITCH') THEN 'WH-NET-04'
+                 WHEN item_category = 'Hardware' THEN 'WH-IT-02'
+                 ELSE 'WH-CORP-01' END AS location_bk
+  FROM items)
+SELECT r.item_id, r.item_code, r.item_category, r.location_bk,
+       CAST(coalesce(l.location_sk, -1) AS INTEGER) AS location_sk
+FROM routed r
+LEFT JOIN (SELECT location_bk, max(location_sk) AS location_sk FROM warehouse_locations
+           WHERE is_current GROUP BY location_bk) l USING (location_bk)
+"""

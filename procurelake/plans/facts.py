@@ -284,3 +284,155 @@ def receipt_fact_rows(wh, posted: DataFrame) -> DataFrame:
 def fact_inventory_receipt(wh) -> DataFrame:
     """Posted goods-receipt-line fact with running totals, completeness and routing."""
     return receipt_fact_rows(wh, posted_receipt_lines(wh)).select(*FACT_RECEIPT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the source tables (used by the tests).
+# Load times are the run's clock, so these statements leave dw_load_datetime out.
+# ---------------------------------------------------------------------------
+def _date_key_sql(d: str) -> str:
+    return (f"CAST(CASE WHEN {d} BETWEEN DATE '2024-01-01' AND DATE '2027-12-31' "
+            f"THEN year({d}) * 10000 + month({d}) * 100 + day({d}) ELSE 0 END AS INTEGER)")
+
+
+def _div_round_sql(num: str, den: str) -> str:
+    """Integer num / den rounded half away from zero, in exact HUGEINT arithmetic."""
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    return f"(sign({n}) * sign({d}) * ((abs({n}) * 2 + abs({d})) // (2 * abs({d}))))"
+
+
+def _lookups_sql() -> str:
+    from procurelake.plans.dimensions import DIM_EMPLOYEE_SQL, DIM_PRODUCT_SQL, DIM_VENDOR_SQL
+    latest = "extract_date = (SELECT max(extract_date) FROM {t})"
+    return f"""
+dv AS ({DIM_VENDOR_SQL}), dp AS ({DIM_PRODUCT_SQL}), de AS ({DIM_EMPLOYEE_SQL}),
+vk AS (SELECT v.vendor_id, coalesce(d.vendor_sk, -1) AS vendor_sk
+       FROM (SELECT DISTINCT vendor_id, vendor_code FROM vendor_master
+             WHERE {latest.format(t='vendor_master')}) v
+       LEFT JOIN (SELECT vendor_bk, vendor_sk FROM dv WHERE is_current) d ON d.vendor_bk = v.vendor_code),
+ik AS (SELECT i.item_id, i.item_code, i.item_category, coalesce(d.product_sk, -1) AS product_sk
+       FROM (SELECT DISTINCT item_id, item_code, item_category FROM item_master
+             WHERE {latest.format(t='item_master')}) i
+       LEFT JOIN (SELECT product_bk, product_sk FROM dp WHERE is_current) d ON d.product_bk = i.item_code),
+ek AS (SELECT e.employee_id, coalesce(d.employee_sk, -1) AS employee_sk
+       FROM (SELECT DISTINCT employee_id, employee_code FROM employees
+             WHERE {latest.format(t='employees')}) e
+       LEFT JOIN (SELECT employee_bk, employee_sk FROM de WHERE is_current) d
+         ON d.employee_bk = e.employee_code)"""
+
+
+FACT_AP_INVOICE_SQL = f"""
+WITH {_lookups_sql()},
+il AS (SELECT DISTINCT * FROM invoice_lines)
+SELECT i.internal_invoice_ref AS invoice_bk, i.invoice_number AS vendor_invoice_number,
+       l.line_number AS invoice_line_number, o.po_number AS po_bk,
+       {_date_key_sql('i.invoice_date')} AS invoice_date_sk,
+       {_date_key_sql('i.received_date')} AS received_date_sk,
+       {_date_key_sql('i.due_date')} AS due_date_sk,
+       vk.vendor_sk, ik.product_sk, i.invoice_status, i.match_status,
+       i.match_status = 'Matched' AS is_match_passed, i.invoice_status = 'Disputed' AS is_disputed,
+       i.invoice_status = 'Paid' AS is_paid,
+       l.quantity_billed, l.invoiced_unit_price, p.agreed_unit_price AS po_unit_price,
+       CAST(round(l.quantity_billed * l.invoiced_unit_price, 2) AS DECIMAL(18,2)) AS invoice_line_total,
+       CAST(round(l.quantity_billed * p.agreed_unit_price, 2) AS DECIMAL(18,2)) AS po_line_amount,
+       CAST(round((l.invoiced_unit_price - p.agreed_unit_price) * l.quantity_billed, 2) AS DECIMAL(18,2))
+         AS price_variance,
+       CASE WHEN p.agreed_unit_price <> 0 THEN CAST({_div_round_sql(
+           '(l.invoiced_unit_price - p.agreed_unit_price) * 10000000000',
+           'p.agreed_unit_price * 10000')} / 10000.0 AS DECIMAL(8,4)) END AS price_variance_pct,
+       i.due_date - i.invoice_date AS days_until_due,
+       i.received_date - i.invoice_date AS days_invoice_to_receive
+FROM il l
+JOIN invoices i ON i.invoice_id = l.invoice_id
+JOIN purchase_order_lines p ON p.po_line_id = l.po_line_id
+JOIN purchase_orders o ON o.po_id = p.po_id
+JOIN vk ON vk.vendor_id = i.vendor_id
+JOIN ik ON ik.item_id = l.item_id
+"""
+
+FACT_PURCHASE_ORDER_SQL = f"""
+WITH {_lookups_sql()}
+SELECT o.po_number AS po_bk, l.line_number AS po_line_number, r.requisition_number AS requisition_bk,
+       {_date_key_sql('o.po_date')} AS po_date_sk,
+       {_date_key_sql('o.expected_delivery')} AS expected_delivery_sk,
+       vk.vendor_sk, ik.product_sk, b.employee_sk AS buyer_employee_sk,
+       coalesce(a.employee_sk, -1) AS approver_employee_sk, o.po_status,
+       l.quantity AS quantity_ordered, l.agreed_unit_price,
+       CAST(round(l.quantity * l.agreed_unit_price, 2) AS DECIMAL(18,2)) AS po_line_total,
+       rl.estimated_unit_price,
+       CAST(round((rl.estimated_unit_price - l.agreed_unit_price) * l.quantity, 2) AS DECIMAL(18,2))
+         AS price_savings_vs_estimate,
+       CAST(o.po_date - r.requisition_date AS INTEGER) AS approval_duration_days
+FROM purchase_order_lines l
+JOIN purchase_orders o ON o.po_id = l.po_id
+JOIN vk ON vk.vendor_id = o.vendor_id
+JOIN ik ON ik.item_id = l.item_id
+JOIN ek b ON b.employee_id = o.ordered_by_id
+LEFT JOIN ek a ON a.employee_id = o.approved_by_id
+LEFT JOIN requisitions r ON r.requisition_id = o.requisition_id
+LEFT JOIN requisition_lines rl ON rl.requisition_line_id = l.requisition_line_id
+"""
+
+FACT_REQUISITION_SQL = f"""
+WITH {_lookups_sql()}
+SELECT r.requisition_number AS requisition_bk, l.requisition_line_id AS requisition_line_bk,
+       {_date_key_sql('r.requisition_date')} AS requisition_date_sk,
+       {_date_key_sql('r.required_by_date')} AS required_by_date_sk,
+       q.employee_sk AS requestor_employee_sk, coalesce(a.employee_sk, -1) AS approver_employee_sk,
+       ik.product_sk, coalesce(vk.vendor_sk, -1) AS suggested_vendor_sk, r.requisition_status,
+       r.requisition_status IN ('Approved', 'Converted') AS is_approved,
+       r.requisition_status = 'Rejected' AS is_rejected,
+       r.requisition_status = 'Converted' AS is_converted_to_po,
+       l.quantity AS quantity_requested, l.estimated_unit_price,
+       CAST(round(l.quantity * l.estimated_unit_price, 2) AS DECIMAL(18,2)) AS estimated_line_total,
+       CASE WHEN r.requisition_status IN ('Approved', 'Rejected', 'Converted')
+            THEN CAST(CAST(r.updated_at AS DATE) - r.requisition_date AS INTEGER) END
+         AS approval_duration_days
+FROM requisition_lines l
+JOIN requisitions r ON r.requisition_id = l.requisition_id
+JOIN ek q ON q.employee_id = r.requested_by_id
+JOIN ik ON ik.item_id = l.item_id
+LEFT JOIN ek a ON a.employee_id = r.approved_by_id
+LEFT JOIN vk ON vk.vendor_id = l.suggested_vendor_id
+"""
+
+FACT_INVENTORY_RECEIPT_SQL = f"""
+WITH {_lookups_sql()},
+posted AS (
+  SELECT l.gr_line_id, l.po_line_id, l.quantity_received, g.gr_id, g.gr_number, g.received_by_id,
+         g.receipt_date, g.gr_status,
+         sum(l.quantity_received) OVER (PARTITION BY l.po_line_id ORDER BY g.receipt_date, g.gr_id,
+                                        l.gr_line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cumulative
+  FROM (SELECT DISTINCT * FROM goods_receipt_lines) l
+  JOIN goods_receipts g ON g.gr_id = l.gr_id WHERE g.gr_status = 'Posted'),
+loc AS (SELECT location_bk, max(location_sk) AS location_sk FROM warehouse_locations
+        WHERE is_current GROUP BY location_bk),
+j AS (
+  SELECT x.*, p.quantity AS quantity_ordered, o.po_number, o.po_date, o.expected_delivery,
+         vk.vendor_sk, ik.product_sk, e.employee_sk AS received_by_employee_sk,
+         CASE WHEN ik.item_category = 'Office' THEN 'WH-SUPP-03'
+              WHEN ik.item_category = 'Hardware' AND contains(ik.item_code, 'SWITCH') THEN 'WH-NET-04'
+              WHEN ik.item_category = 'Hardware' THEN 'WH-IT-02' ELSE 'WH-CORP-01' END AS location_bk,
+         CASE WHEN p.quantity <> 0 THEN {_div_round_sql('x.cumulative * 1000 * 10000',
+                                                        'p.quantity * 1000')} END AS pct_x100
+  FROM posted x
+  JOIN purchase_order_lines p ON p.po_line_id = x.po_line_id
+  JOIN purchase_orders o ON o.po_id = p.po_id
+  JOIN vk ON vk.vendor_id = o.vendor_id
+  JOIN ik ON ik.item_id = p.item_id
+  JOIN ek e ON e.employee_id = x.received_by_id)
+SELECT j.gr_line_id, j.gr_number AS gr_bk, j.po_number AS po_bk,
+       {_date_key_sql('j.receipt_date')} AS receipt_date_sk,
+       {_date_key_sql('j.expected_delivery')} AS expected_delivery_sk,
+       j.vendor_sk, j.product_sk, CAST(coalesce(loc.location_sk, -1) AS INTEGER) AS location_sk,
+       j.received_by_employee_sk, j.gr_status, j.quantity_ordered,
+       j.quantity_received AS quantity_this_receipt,
+       CAST(j.cumulative AS DECIMAL(10,3)) AS cumulative_qty_received,
+       CAST(j.quantity_ordered - j.cumulative AS DECIMAL(10,3)) AS quantity_outstanding,
+       CASE WHEN abs(j.pct_x100) < 100000 THEN CAST(j.pct_x100 / 100.0 AS DECIMAL(5,2)) END
+         AS receipt_completeness_pct,
+       CAST(j.receipt_date - j.po_date AS INTEGER) AS lead_time_days,
+       CAST(j.receipt_date - j.expected_delivery AS INTEGER) AS delivery_variance_days
+FROM j LEFT JOIN loc USING (location_bk)
+"""

@@ -46,7 +46,9 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_matches_sql(df, con, sql: str) -> None:
+def assert_matches_sql(df, con, sql: str, drop: tuple[str, ...] = ()) -> None:
+    if drop:
+        df = df.drop(*drop)
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
