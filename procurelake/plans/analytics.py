@@ -165,17 +165,33 @@ def monthly_vendor_spend(s: Sources) -> DataFrame:
         .alias("spend"))
 
 
-def approx_distinct_items(s: Sources, relative_sd: float = 0.01) -> DataFrame:
+# Groups with at most this many lines are counted exactly.
+EXACT_DISTINCT_BELOW = 5000
+
+
+def approx_distinct_items(s: Sources, relative_sd: float = 0.01,
+                          exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
     """Lines and an estimate of distinct items per vendor and order month.
 
-    HyperLogLog++ sketches merge map-side, so a vendor holding a large share
-    of all lines costs one small sketch per partition, not a shuffle of its
-    item ids.
+    Large groups use HyperLogLog++ sketches, which merge map-side, so a vendor
+    holding a large share of all lines costs one fixed-size sketch per
+    partition instead of a shuffle of its item ids.  In small groups a
+    sketch's register collisions are a large share of the count, and an
+    exact count costs little, so groups of at most ``exact_below`` lines are
+    counted exactly (a two-step aggregation, also combined map-side).
     """
-    lines = _lines_with_orders(s)
-    return lines.groupBy("vendor_id", "order_month").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("item_id", relative_sd).cast("long").alias("approx_items"))
+    lines = _lines_with_orders(s).select("vendor_id", "order_month", "item_id")
+    g = ["vendor_id", "order_month"]
+    sizes = lines.groupBy(*g).agg(F.count(F.lit(1)).alias("line_count"))
+    sized = lines.join(sizes, g)
+    small = (sized.where(F.col("line_count") <= exact_below).where(F.col("item_id").isNotNull())
+             .groupBy(*g, "item_id").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy(*g).agg(F.count(F.lit(1)).alias("approx_items")))
+    large = (sized.where(F.col("line_count") > exact_below).groupBy(*g)
+             .agg(F.approx_count_distinct("item_id", relative_sd).alias("approx_items")))
+    estimates = small.unionByName(large)
+    return sizes.join(estimates, g, "left").select(
+        *g, "line_count", F.coalesce("approx_items", F.lit(0)).cast("long").alias("approx_items"))
 
 
 def receipt_orders(s: Sources) -> DataFrame:
