@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,11 @@ def _compatible(expected, actual) -> bool:
     return expected.simpleString() == actual.simpleString()
 
 
+# Files already checked against their contract in this process (extracts are
+# immutable once delivered, so one footer read per file is enough).
+_checked_paths: set[str] = set()
+
+
 def read_source(spark: SparkSession, base_dir: str, table: str | SourceTable,
                 strict: bool = True) -> DataFrame:
     """Read one source table from ``{base_dir}/{name}.parquet`` with its contract.
@@ -31,7 +35,7 @@ def read_source(spark: SparkSession, base_dir: str, table: str | SourceTable,
     """
     src = SOURCE_TABLES[table] if isinstance(table, str) else table
     path = os.path.join(base_dir, f"{src.name}.parquet")
-    if strict:
+    if strict and path not in _checked_paths:
         found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
         problems = []
         for field in src.schema.fields:
@@ -44,6 +48,7 @@ def read_source(spark: SparkSession, base_dir: str, table: str | SourceTable,
                     f"found {got.simpleString()}")
         if problems:
             raise SchemaMismatchError(f"{src.name} at {path}: " + "; ".join(problems))
+        _checked_paths.add(path)
     return spark.read.schema(src.schema).parquet(path).select(*src.columns)
 
 
@@ -103,9 +108,3 @@ class Sources:
         if name not in self._latest:
             self._latest[name] = latest_extract(self.raw(name), name)
         return self._latest[name]
-
-    @cached_property
-    def as_of_dates(self) -> list:
-        """Extract dates of the vendor master, ascending (a handful of scalars)."""
-        rows = self.raw("vendor_master").select("extract_date").distinct().collect()
-        return sorted(r[0] for r in rows)
