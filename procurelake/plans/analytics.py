@@ -87,19 +87,24 @@ def _strip_ws(c) -> F.Column:
 
 
 def duplicate_invoices(s: Sources) -> DataFrame:
-    """Invoices whose vendor and normalised vendor invoice number recur."""
+    """Invoices whose vendor and normalised vendor invoice number recur.
+
+    Group sizes and first invoices come from an aggregation (combined
+    map-side), joined back by group key; a group holding a large share of all
+    invoices is then split by the skew join instead of landing in one window
+    task.
+    """
     inv = s.clean("invoices").withColumn("normalised_number",
                                          F.lower(_strip_ws(F.col("invoice_number"))))
     g = ["vendor_id", "normalised_number"]
-    size = Window.partitionBy(*g)
-    first = Window.partitionBy(*g).orderBy("invoice_date", "invoice_id")
-    marked = (inv.withColumn("group_size", F.count(F.lit(1)).over(size))
-              .withColumn("first_invoice_id", F.first("invoice_id").over(
-                  first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    return marked.where(F.col("group_size") >= 2).select(
+    groups = (inv.groupBy(*g).agg(
+        F.count_distinct("invoice_id").alias("group_size"),
+        F.min(F.struct("invoice_date", "invoice_id")).alias("_first"))
+        .where(F.col("group_size") >= 2))
+    return inv.join(groups, g).select(
         "invoice_id", "vendor_id", "normalised_number",
-        F.col("group_size").cast("long"), "first_invoice_id",
-        (F.col("invoice_id") == F.col("first_invoice_id")).alias("is_first"),
+        F.col("group_size").cast("long"), F.col("_first.invoice_id").alias("first_invoice_id"),
+        (F.col("invoice_id") == F.col("_first.invoice_id")).alias("is_first"),
         F.col("total_amount_claimed").alias("amount_claimed"))
 
 
@@ -487,3 +492,16 @@ SELECT * EXCLUDE (rn) FROM (
                                ORDER BY updated_at DESC, invoice_id DESC) AS rn
   FROM invoices) WHERE rn = 1
 """
+
+ROUTE_DISTANCES_SQL = """
+WITH v AS (SELECT DISTINCT vendor_id, latitude, longitude FROM vendor_master
+           WHERE extract_date = (SELECT max(extract_date) FROM vendor_master)),
+w AS (SELECT location_bk, latitude, longitude FROM warehouse_locations WHERE is_current),
+d AS (
+  SELECT v.vendor_id, w.location_bk,
+         2 * 3961.0 * asin(sqrt(pow(sin((radians(w.latitude) - radians(v.latitude)) / 2), 2)
+           + cos(radians(v.latitude)) * cos(radians(w.latitude))
+             * pow(sin((radians(w.longitude) - radians(v.longitude)) / 2), 2))) AS distance_mi
+  FROM v CROSS JOIN w)
+SELECT vendor_id, location_bk, distance_mi, distance_mi * 1.60934 AS distance_km FROM d
+"""

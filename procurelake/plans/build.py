@@ -140,3 +140,26 @@ def warehouse_build(spark: SparkSession, source_dir: str, root: str, run_id: str
     counts = build.run()
     build.publish_views()
     return counts
+
+
+def _build_counts_sql() -> str:
+    from procurelake.plans.dimensions import DIM_EMPLOYEE_SQL, DIM_PRODUCT_SQL, DIM_VENDOR_SQL
+    from procurelake.plans.facts import (
+        FACT_AP_INVOICE_SQL,
+        FACT_INVENTORY_RECEIPT_SQL,
+        FACT_PURCHASE_ORDER_SQL,
+        FACT_REQUISITION_SQL,
+    )
+    tables = {
+        "dim_date": "SELECT * FROM generate_series(DATE '2024-01-01', DATE '2027-12-31', INTERVAL 1 DAY)",
+        "dim_vendor_scd2": DIM_VENDOR_SQL, "dim_product_scd2": DIM_PRODUCT_SQL,
+        "dim_employee_scd2": DIM_EMPLOYEE_SQL, "fact_requisition": FACT_REQUISITION_SQL,
+        "fact_purchase_order": FACT_PURCHASE_ORDER_SQL,
+        "fact_inventory_receipt": FACT_INVENTORY_RECEIPT_SQL, "fact_ap_invoice": FACT_AP_INVOICE_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+        for name, sql in tables.items())
+
+
+WAREHOUSE_BUILD_COUNTS_SQL = _build_counts_sql()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.operators import quality as dq
-from procurelake.sources.readers import Sources
+from procurelake.sources.readers import Sources, latest_extract
 
 
 def dq_not_null(s: Sources) -> DataFrame:
@@ -27,9 +27,7 @@ NOT_NULL_DUE_DATE_SQL = "SELECT invoice_id FROM invoices WHERE due_date IS NULL"
 
 def dq_unique(s: Sources) -> DataFrame:
     """Vendor codes occurring more than once in the newest vendor extract (every row)."""
-    vm = s.raw("vendor_master")
-    from procurelake.sources.readers import latest_extract
-    return dq.unique(latest_extract(vm), "vendor_code").select("vendor_code", "n_records")
+    return dq.unique(latest_extract(s.raw("vendor_master")), "vendor_code").select("vendor_code", "n_records")
 
 
 UNIQUE_LATEST_VENDOR_CODE_SQL = """
@@ -245,3 +243,41 @@ WHERE invoice_status <> 'Pending' AND vendor_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM vendor_master v
                   WHERE v.vendor_id = i.vendor_id AND v.extract_date = DATE '2026-12-31')
 """
+
+
+def _warehouse_sql():
+    from procurelake.plans.dimensions import DIM_VENDOR_SQL
+    from procurelake.plans.facts import FACT_INVENTORY_RECEIPT_SQL, FACT_PURCHASE_ORDER_SQL
+    return DIM_VENDOR_SQL, FACT_PURCHASE_ORDER_SQL, FACT_INVENTORY_RECEIPT_SQL
+
+
+_DV, _FPO, _FIR = _warehouse_sql()
+
+VENDOR_RANGES_SQL = f"""
+WITH dv AS ({_DV}),
+w AS (SELECT vendor_sk, vendor_bk, effective_start, effective_end,
+             lead(effective_start) OVER (PARTITION BY vendor_bk ORDER BY effective_start, effective_end)
+               AS next_start
+      FROM dv)
+SELECT vendor_sk, vendor_bk, 'lower_below_upper' AS failed_test FROM w
+WHERE NOT coalesce(effective_start < effective_end, false)
+UNION ALL
+SELECT vendor_sk, vendor_bk, 'upper_before_next' FROM w
+WHERE next_start IS NOT NULL AND NOT coalesce(effective_end < next_start, false)
+"""
+
+PO_LINE_FACT_ROWCOUNT_SQL = f"""
+WITH f AS ({_FPO})
+SELECT (SELECT count(*) FROM purchase_order_lines) AS count_a, (SELECT count(*) FROM f) AS count_b,
+       abs((SELECT count(*) FROM purchase_order_lines) - (SELECT count(*) FROM f)) AS failures
+"""
+
+RECEIPT_FACT_FEWER_ROWS_SQL = f"""
+WITH f AS ({_FIR}),
+c AS (SELECT (SELECT count(*) FROM f) AS count_model,
+             (SELECT count(*) FROM goods_receipt_lines) AS count_compare)
+SELECT count_model, count_compare,
+       CASE WHEN count_model > count_compare THEN count_model - count_compare
+            WHEN count_model = count_compare THEN 1 ELSE 0 END AS failures
+FROM c
+"""

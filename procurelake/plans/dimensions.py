@@ -305,3 +305,38 @@ FROM routed r
 LEFT JOIN (SELECT location_bk, max(location_sk) AS location_sk FROM warehouse_locations
            WHERE is_current GROUP BY location_bk) l USING (location_bk)
 """
+
+
+def _load_counts_sql(dimension: str, table: str, code: str, id_col: str, hash_parts: list[str]) -> str:
+    return f"""
+SELECT '{dimension}' AS dimension, extract_date, expired, inserted, unchanged,
+       CAST(sum(new_keys) OVER (ORDER BY extract_date) - present AS BIGINT) AS absent
+FROM (
+  SELECT extract_date,
+         count(*) FILTER (WHERE kind = 'changed') AS expired,
+         count(*) FILTER (WHERE kind <> 'same') AS inserted,
+         count(*) FILTER (WHERE kind = 'same') AS unchanged,
+         count(*) FILTER (WHERE kind = 'new') AS new_keys,
+         count(*) AS present
+  FROM (
+    SELECT extract_date,
+           CASE WHEN lag(extract_date) OVER w IS NULL THEN 'new'
+                WHEN lag(fp) OVER w <> fp THEN 'changed' ELSE 'same' END AS kind
+    FROM (SELECT {code}, extract_date, {_fingerprint_sql(hash_parts)} AS fp
+          FROM (SELECT *, row_number() OVER (PARTITION BY {code}, extract_date ORDER BY {id_col}) AS rn
+                FROM {table}) WHERE rn = 1)
+    WINDOW w AS (PARTITION BY {code} ORDER BY extract_date))
+  GROUP BY extract_date)
+"""
+
+
+DIM_LOAD_COUNTS_SQL = " UNION ALL ".join([
+    _load_counts_sql("vendor", "vendor_master", "vendor_code", "vendor_id",
+                     ["vendor_name", "contact_name", "city", "payment_terms", "vendor_status"]),
+    _load_counts_sql("product", "item_master", "item_code", "item_id",
+                     ["item_name", "description", "unit_of_measure", "item_category",
+                      "accounting_type", "gl_account"]),
+    _load_counts_sql("employee", "employees", "employee_code", "employee_id",
+                     ["full_name", "email", "department", "job_title",
+                      "CASE WHEN is_active THEN '1' WHEN NOT is_active THEN '0' END"]),
+])

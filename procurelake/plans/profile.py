@@ -46,3 +46,21 @@ def source_profile(s: Sources) -> DataFrame:
         part = profile_table(s.raw(name), name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------
+# The same result in plain SQL over the source tables (used by the tests).
+# ---------------------------------------------------------------------------
+def _profile_sql() -> str:
+    parts = []
+    for name, src in SOURCE_TABLES.items():
+        repeated = f"((SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})))"
+        for c in src.columns:
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                f"count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+                f"{repeated} AS repeated_rows FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_PROFILE_SQL = _profile_sql()

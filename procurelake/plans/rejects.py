@@ -121,3 +121,63 @@ def fact_load_rejects(wh) -> DataFrame:
 def reject_counts(rejects: DataFrame) -> DataFrame:
     """Rejected lines per fact and reason."""
     return rejects.groupBy("fact_name", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+# ---------------------------------------------------------------------------
+# The same result in plain SQL over the source tables (used by the tests).
+# ---------------------------------------------------------------------------
+def _rejects_sql() -> str:
+    latest = "(SELECT DISTINCT {id} FROM {t} WHERE extract_date = (SELECT max(extract_date) FROM {t}))"
+    v = latest.format(id="vendor_id", t="vendor_master")
+    i = latest.format(id="item_id", t="item_master")
+    e = latest.format(id="employee_id", t="employees")
+    return f"""
+WITH v AS {v}, i AS {i}, e AS {e},
+grl AS (SELECT DISTINCT * FROM goods_receipt_lines),
+il AS (SELECT DISTINCT * FROM invoice_lines),
+req AS (
+  SELECT 'requisition' AS fact_name, CAST(l.requisition_line_id AS VARCHAR) AS source_key,
+         CASE WHEN r.requisition_id IS NULL THEN 'no_header'
+              WHEN r.requested_by_id NOT IN (SELECT employee_id FROM e) OR r.requested_by_id IS NULL
+                THEN 'no_requester'
+              WHEN l.item_id NOT IN (SELECT item_id FROM i) OR l.item_id IS NULL THEN 'no_item' END
+           AS reason
+  FROM requisition_lines l LEFT JOIN requisitions r ON r.requisition_id = l.requisition_id),
+po AS (
+  SELECT 'purchase_order', CAST(l.po_line_id AS VARCHAR),
+         CASE WHEN o.po_id IS NULL THEN 'no_header'
+              WHEN o.vendor_id IS NULL OR o.vendor_id NOT IN (SELECT vendor_id FROM v) THEN 'no_vendor'
+              WHEN l.item_id IS NULL OR l.item_id NOT IN (SELECT item_id FROM i) THEN 'no_item'
+              WHEN o.ordered_by_id IS NULL OR o.ordered_by_id NOT IN (SELECT employee_id FROM e)
+                THEN 'no_buyer' END
+  FROM purchase_order_lines l LEFT JOIN purchase_orders o ON o.po_id = l.po_id),
+gr AS (
+  SELECT 'receipt', CAST(l.gr_line_id AS VARCHAR),
+         CASE WHEN g.gr_id IS NULL THEN 'no_header'
+              WHEN g.gr_status IS DISTINCT FROM 'Posted' THEN 'not_posted'
+              WHEN p.po_line_id IS NULL THEN 'no_po_line'
+              WHEN o.po_id IS NULL THEN 'no_po'
+              WHEN o.vendor_id IS NULL OR o.vendor_id NOT IN (SELECT vendor_id FROM v) THEN 'no_vendor'
+              WHEN p.item_id IS NULL OR p.item_id NOT IN (SELECT item_id FROM i) THEN 'no_item'
+              WHEN g.received_by_id IS NULL OR g.received_by_id NOT IN (SELECT employee_id FROM e)
+                THEN 'no_receiver' END
+  FROM grl l LEFT JOIN goods_receipts g ON g.gr_id = l.gr_id
+  LEFT JOIN purchase_order_lines p ON p.po_line_id = l.po_line_id
+  LEFT JOIN purchase_orders o ON o.po_id = p.po_id),
+inv AS (
+  SELECT 'invoice', CAST(l.invoice_id AS VARCHAR) || '-' || CAST(l.line_number AS VARCHAR),
+         CASE WHEN h.invoice_id IS NULL THEN 'no_header'
+              WHEN p.po_line_id IS NULL THEN 'no_po_line'
+              WHEN o.po_id IS NULL THEN 'no_po'
+              WHEN h.vendor_id IS NULL OR h.vendor_id NOT IN (SELECT vendor_id FROM v) THEN 'no_vendor'
+              WHEN l.item_id IS NULL OR l.item_id NOT IN (SELECT item_id FROM i) THEN 'no_item' END
+  FROM il l LEFT JOIN invoices h ON h.invoice_id = l.invoice_id
+  LEFT JOIN purchase_order_lines p ON p.po_line_id = l.po_line_id
+  LEFT JOIN purchase_orders o ON o.po_id = p.po_id)
+SELECT * FROM (SELECT * FROM req UNION ALL SELECT * FROM po UNION ALL SELECT * FROM gr
+               UNION ALL SELECT * FROM inv)
+WHERE reason IS NOT NULL
+"""
+
+
+FACT_LOAD_REJECTS_SQL = _rejects_sql()
