@@ -27,6 +27,19 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_lit(value) -> Column:
+    """A time-zone-free literal: a date, or a wall-clock datetime as timestamp_ntz.
+
+    Built from text, so the value never shifts with the session or machine
+    time zone (a plain ``lit(datetime)`` is a zoned timestamp).
+    """
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    if isinstance(value, _dt.date):
+        return F.lit(value)
+    return F.lit(value)
+
+
 def money(x: Column | str, scale: int = 2, precision: int = 18) -> Column:
     """Round once to ``scale`` decimals, ties away from zero, as decimal(p, s).
 

@@ -28,3 +28,31 @@ def dimension_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, bk: str, sk
     d = d.select(F.col(bk).alias("_lk_bk"), F.col(sk).alias(out_name))
     return (fact.join(d, fact[fact_key] == d["_lk_bk"], "left").drop("_lk_bk")
             .withColumn(out_name, F.coalesce(F.col(out_name), F.lit(-1).cast("long"))))
+
+
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str,
+                           right_key: str | None = None) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left.key = right.right_key, NULL keys spread out.
+
+    A NULL key never matches, but a hash join still sends every NULL-keyed
+    row to one partition; when most rows of a large table carry no parent
+    (direct orders without a requisition, say) that partition holds them all.
+    Here NULL keys are replaced by a spread of stand-in values (negative
+    numbers or tagged text) taken from a hash of the row, and a residual
+    ``left.key IS NOT NULL`` keeps them from matching anything, so the result
+    is exactly the plain left join.  ``right``'s key column is dropped.
+    """
+    rk = right_key or key
+    ltype = dict(left.dtypes)[key]
+    spread = F.xxhash64(*[F.col(c) for c in left.columns])
+    if ltype in ("bigint", "int", "smallint"):
+        stand_in = (-(F.abs(spread % F.lit(30000))) - F.lit(1)).cast(ltype)
+    elif ltype == "string":
+        stand_in = F.concat(F.lit("\u0000"), spread.cast("string"))
+    else:
+        return left.join(right.withColumnRenamed(rk, key), key, "left")
+    lk = "_spread_key"
+    salted = left.withColumn(lk, F.coalesce(F.col(key), stand_in))
+    r = right.withColumnRenamed(rk, "_spread_right_key")
+    cond = (salted[lk] == r["_spread_right_key"]) & salted[key].isNotNull()
+    return salted.join(r, cond, "left").drop(lk, "_spread_right_key")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procurelake.functions.columns import ntz_lit
+
 
 class DuplicateKeyError(ValueError):
     """A delta holds a merge key more than once."""
@@ -25,12 +27,12 @@ def after_mark(df: DataFrame, column: str, mark) -> DataFrame:
 
     The mark is applied as a literal so the filter reaches the Parquet scan.
     """
-    return df if mark is None else df.where(F.col(column) > F.lit(mark))
+    return df if mark is None else df.where(F.col(column) > ntz_lit(mark))
 
 
 def up_to_mark(df: DataFrame, column: str, mark) -> DataFrame:
     """Rows at or before ``mark``; a NULL mark keeps nothing."""
-    return df.limit(0) if mark is None else df.where(F.col(column) <= F.lit(mark))
+    return df.limit(0) if mark is None else df.where(F.col(column) <= ntz_lit(mark))
 
 
 def assert_unique_keys(delta: DataFrame, keys: list[str]) -> None:

@@ -13,6 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procurelake.functions.columns import ntz_lit
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -274,7 +276,7 @@ def recency(df: DataFrame, field: str, datepart: str, interval: int, now: _dt.da
     An empty table passes.  ``now`` is an argument so a check is repeatable.
     """
     g = _groups(group_by)
-    threshold = F.timestamp_add(datepart, F.lit(-interval), F.lit(now).cast("timestamp_ntz"))
+    threshold = F.timestamp_add(datepart, F.lit(-interval), ntz_lit(now))
     latest = F.max(F.col(field))
     if ignore_time_component:
         latest = F.max(F.to_date(field))

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procurelake.functions.columns import OPEN_END, row_hash
+from procurelake.functions.columns import OPEN_END, ntz_lit, row_hash
 from procurelake.operators.keys import assign_dense_keys
 
 
@@ -164,7 +164,7 @@ def apply_scd2(prior: DataFrame, extract: DataFrame, spec: SCD2Spec,
     it defaults to ``as_of`` at midnight.
     """
     load_ts = load_ts or _dt.datetime.combine(as_of, _dt.time())
-    ts = F.lit(load_ts).cast(T.TimestampNTZType())
+    ts = ntz_lit(load_ts)
     attrs = list(spec.attributes().keys())
     src = (extract_rows(extract.withColumn("extract_date", F.lit(as_of)), spec)
            .drop("extract_date"))

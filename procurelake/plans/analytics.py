@@ -505,3 +505,115 @@ d AS (
   FROM v CROSS JOIN w)
 SELECT vendor_id, location_bk, distance_mi, distance_mi * 1.60934 AS distance_km FROM d
 """
+
+
+# ---------------------------------------------------------------------------
+# Supplier delivery and invoice controls
+# ---------------------------------------------------------------------------
+def vendor_on_time_in_full(s: Sources) -> DataFrame:
+    """On-time and in-full delivery of PO lines per vendor and month of the due date.
+
+    A PO line counts when its order has an expected delivery date and the
+    line a positive quantity.  on_time: its first posted receipt is dated on
+    or before the due date; in_full: all posted receipts together reach the
+    ordered quantity; otif: the receipts dated on or before the due date
+    already reach it.
+    """
+    gr = (s.clean("goods_receipts").where(F.col("gr_status") == POSTED)
+          .select("gr_id", "receipt_date"))
+    lines = s.clean("goods_receipt_lines").select("gr_id", "po_line_id", "quantity_received")
+    po = (s.clean("purchase_orders").where(F.col("expected_delivery").isNotNull())
+          .select("po_id", "vendor_id", "expected_delivery"))
+    pol = (s.clean("purchase_order_lines").where(F.col("quantity") > 0)
+           .select("po_line_id", "po_id", "quantity").join(po, "po_id"))
+    due = pol.select("po_line_id", "expected_delivery")
+    per_line = (lines.join(gr, "gr_id").join(due, "po_line_id")
+                .groupBy("po_line_id").agg(
+                    F.min("receipt_date").alias("first_receipt"),
+                    F.sum("quantity_received").alias("received"),
+                    F.sum(F.when(F.col("receipt_date") <= F.col("expected_delivery"),
+                                 F.col("quantity_received")).otherwise(F.lit(0)))
+                    .alias("received_by_due")))
+    j = pol.join(per_line, "po_line_id", "left")
+    on_time = F.coalesce(F.col("first_receipt") <= F.col("expected_delivery"), F.lit(False))
+    in_full = F.coalesce(F.col("received") >= F.col("quantity"), F.lit(False))
+    otif = F.coalesce(F.col("received_by_due") >= F.col("quantity"), F.lit(False))
+    out = j.groupBy("vendor_id", F.date_format("expected_delivery", "yyyy-MM").alias("due_month")).agg(
+        F.count(F.lit(1)).alias("po_lines"),
+        F.count_if(on_time).alias("on_time_lines"),
+        F.count_if(in_full).alias("in_full_lines"),
+        F.count_if(otif).alias("otif_lines"))
+    return out.withColumn("otif_rate", (F.col("otif_lines") / F.col("po_lines")).cast("double"))
+
+
+def three_way_match_exceptions(s: Sources) -> DataFrame:
+    """Invoice lines failing a three-way match computed from orders and receipts.
+
+    The match status on the invoice is copied from the source system; this
+    recomputes it.  An invoice line fails on price when its unit price
+    differs from the PO line's agreed price, and on quantity when all
+    invoice lines of the PO line together bill more than the posted receipts
+    of that line.  The source status is carried along for comparison.
+    """
+    inv = s.clean("invoices").select("invoice_id", "match_status")
+    il = s.clean("invoice_lines").join(inv, "invoice_id")
+    billed = il.groupBy("po_line_id").agg(F.sum("quantity_billed").alias("billed_on_po_line"))
+    received = posted_received_by_line(s)
+    pol = s.clean("purchase_order_lines").select("po_line_id", "agreed_unit_price")
+    j = (il.join(pol, "po_line_id").join(billed, "po_line_id")
+         .join(received, "po_line_id", "left")
+         .withColumn("received_on_po_line",
+                     F.coalesce(F.col("received"), F.lit(0)).cast(T.DecimalType(20, 3))))
+    price_bad = F.col("invoiced_unit_price") != F.col("agreed_unit_price")
+    qty_bad = F.col("billed_on_po_line") > F.col("received_on_po_line")
+    exception = (F.when(price_bad & qty_bad, "price_and_quantity").when(price_bad, "price")
+                 .when(qty_bad, "quantity"))
+    return (j.withColumn("exception", exception).where(F.col("exception").isNotNull())
+            .select("invoice_id", "line_number", "po_line_id", "invoiced_unit_price",
+                    "agreed_unit_price",
+                    F.col("billed_on_po_line").cast(T.DecimalType(20, 3)).alias("billed_on_po_line"),
+                    "received_on_po_line", "exception",
+                    F.col("match_status").alias("source_match_status")))
+
+
+VENDOR_ON_TIME_IN_FULL_SQL = """
+WITH gr AS (SELECT gr_id, receipt_date FROM goods_receipts WHERE gr_status = 'Posted'),
+pol AS (SELECT l.po_line_id, l.quantity, o.vendor_id, o.expected_delivery
+        FROM purchase_order_lines l JOIN purchase_orders o ON o.po_id = l.po_id
+        WHERE o.expected_delivery IS NOT NULL AND l.quantity > 0),
+r AS (SELECT l.po_line_id, min(g.receipt_date) AS first_receipt, sum(l.quantity_received) AS received,
+             sum(CASE WHEN g.receipt_date <= p.expected_delivery THEN l.quantity_received ELSE 0 END)
+               AS received_by_due
+      FROM (SELECT DISTINCT * FROM goods_receipt_lines) l JOIN gr g ON g.gr_id = l.gr_id
+      JOIN pol p ON p.po_line_id = l.po_line_id GROUP BY l.po_line_id)
+SELECT p.vendor_id, strftime(p.expected_delivery, '%Y-%m') AS due_month, count(*) AS po_lines,
+       count(*) FILTER (WHERE coalesce(r.first_receipt <= p.expected_delivery, false)) AS on_time_lines,
+       count(*) FILTER (WHERE coalesce(r.received >= p.quantity, false)) AS in_full_lines,
+       count(*) FILTER (WHERE coalesce(r.received_by_due >= p.quantity, false)) AS otif_lines,
+       count(*) FILTER (WHERE coalesce(r.received_by_due >= p.quantity, false))::DOUBLE / count(*)
+         AS otif_rate
+FROM pol p LEFT JOIN r ON r.po_line_id = p.po_line_id
+GROUP BY ALL
+"""
+
+THREE_WAY_MATCH_EXCEPTIONS_SQL = """
+WITH il AS (SELECT l.*, i.match_status FROM (SELECT DISTINCT * FROM invoice_lines) l
+            JOIN invoices i ON i.invoice_id = l.invoice_id),
+b AS (SELECT po_line_id, sum(quantity_billed) AS billed FROM il GROUP BY po_line_id),
+r AS (SELECT l.po_line_id, sum(l.quantity_received) AS received
+      FROM (SELECT DISTINCT * FROM goods_receipt_lines) l JOIN goods_receipts g ON g.gr_id = l.gr_id
+      WHERE g.gr_status = 'Posted' GROUP BY l.po_line_id),
+j AS (SELECT il.invoice_id, il.line_number, il.po_line_id, il.invoiced_unit_price, p.agreed_unit_price,
+             CAST(b.billed AS DECIMAL(20,3)) AS billed_on_po_line,
+             CAST(coalesce(r.received, 0) AS DECIMAL(20,3)) AS received_on_po_line, il.match_status
+      FROM il JOIN purchase_order_lines p ON p.po_line_id = il.po_line_id
+      JOIN b ON b.po_line_id = il.po_line_id LEFT JOIN r ON r.po_line_id = il.po_line_id),
+e AS (SELECT *, CASE WHEN invoiced_unit_price <> agreed_unit_price AND billed_on_po_line > received_on_po_line
+                       THEN 'price_and_quantity'
+                     WHEN invoiced_unit_price <> agreed_unit_price THEN 'price'
+                     WHEN billed_on_po_line > received_on_po_line THEN 'quantity' END AS exception
+      FROM j)
+SELECT invoice_id, line_number, po_line_id, invoiced_unit_price, agreed_unit_price, billed_on_po_line,
+       received_on_po_line, exception, match_status AS source_match_status
+FROM e WHERE exception IS NOT NULL
+"""

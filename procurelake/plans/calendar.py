@@ -7,15 +7,27 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.functions.columns import CALENDAR_END, CALENDAR_START
+from procurelake.functions.columns import CALENDAR_END, CALENDAR_START, ntz_lit
 
 
-def date_spine(spark: SparkSession, start: _dt.date, end: _dt.date,
-               column: str = "date_day") -> DataFrame:
-    """One row per day from ``start`` up to, but excluding, ``end``."""
-    n = (end - start).days
-    return spark.range(max(n, 0)).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias(column))
+def date_spine(spark: SparkSession, start, end, column: str = "date_day",
+               datepart: str = "day") -> DataFrame:
+    """``start + i`` units for every whole unit up to, but excluding, ``end``.
+
+    ``datepart`` is any unit Spark's ``timestamp_add`` knows (day, week,
+    month, quarter, year, hour, minute, ...).  The number of rows is the
+    number of whole units from ``start`` to ``end``; with a start on a unit
+    boundary (midnight, the first of a month) that is also the number of
+    boundaries crossed.  Day spines come back as dates, others as timestamps.
+    """
+    span = spark.range(1).select(
+        F.timestamp_diff(datepart, ntz_lit(start).cast("timestamp_ntz"),
+                         ntz_lit(end).cast("timestamp_ntz")).alias("n")).first()["n"]
+    steps = spark.range(max(int(span or 0), 0))
+    value = F.timestamp_add(datepart, F.col("id"), ntz_lit(start).cast("timestamp_ntz"))
+    if datepart.lower() == "day":
+        value = F.to_date(value)
+    return steps.select(value.alias(column))
 
 
 def dim_date(spark: SparkSession, start: _dt.date = CALENDAR_START,

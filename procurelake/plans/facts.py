@@ -23,15 +23,17 @@ from procurelake.functions.columns import (
     date_key,
     days_between,
     money,
+    ntz_lit,
     sk_or_unknown,
 )
+from procurelake.operators.lookups import left_join_spread_nulls
 from procurelake.plans.dimensions import current_locations, routed_location_bk
 
 POSTED = "Posted"
 
 
 def _load_stamp(wh) -> Column:
-    return F.lit(wh.load_ts).cast(T.TimestampNTZType()).alias("dw_load_datetime")
+    return ntz_lit(wh.load_ts).alias("dw_load_datetime")
 
 
 def _keys(df: DataFrame, id_col: str, sk_name: str, prefix: str) -> DataFrame:
@@ -128,11 +130,12 @@ def fact_purchase_order(wh, purchase_orders: DataFrame | None = None) -> DataFra
     j = (pol.join(po, "po_id")
          .join(wh.vendor_keys.select("vendor_id", "vendor_sk"), "vendor_id")
          .join(wh.item_keys.select("item_id", "product_sk"), "item_id")
-         .join(_keys(wh.employee_keys, "employee_id", "employee_sk", "buyer"), "buyer_id")
-         .join(_keys(wh.employee_keys, "employee_id", "employee_sk", "approver"),
-               "approver_id", "left")
-         .join(req, "po_requisition_id", "left")
-         .join(rl, "requisition_line_id", "left"))
+         .join(_keys(wh.employee_keys, "employee_id", "employee_sk", "buyer"), "buyer_id"))
+    # Direct orders carry no requisition: spread those NULL keys over the join.
+    j = left_join_spread_nulls(j, _keys(wh.employee_keys, "employee_id", "employee_sk", "approver"),
+                               "approver_id")
+    j = left_join_spread_nulls(j, req, "po_requisition_id")
+    j = left_join_spread_nulls(j, rl, "requisition_line_id")
 
     qty = F.col("quantity")
     agreed = F.col("agreed_unit_price")
@@ -175,10 +178,11 @@ def fact_requisition(wh, requisitions: DataFrame | None = None) -> DataFrame:
 
     j = (rl.join(req, "requisition_id")
          .join(_keys(wh.employee_keys, "employee_id", "employee_sk", "requester"), "requester_id")
-         .join(wh.item_keys.select("item_id", "product_sk"), "item_id")
-         .join(_keys(wh.employee_keys, "employee_id", "employee_sk", "approver"),
-               "approver_id", "left")
-         .join(wh.vendor_keys.select("vendor_id", "vendor_sk"), "vendor_id", "left"))
+         .join(wh.item_keys.select("item_id", "product_sk"), "item_id"))
+    # Pending requisitions have no approver and many lines suggest no vendor.
+    j = left_join_spread_nulls(j, _keys(wh.employee_keys, "employee_id", "employee_sk", "approver"),
+                               "approver_id")
+    j = left_join_spread_nulls(j, wh.vendor_keys.select("vendor_id", "vendor_sk"), "vendor_id")
 
     status = F.col("requisition_status")
     return j.select(

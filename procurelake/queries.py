@@ -386,3 +386,16 @@ def delivery_delay_model(spark: SparkSession, base_dir: str) -> DataFrame:
     path = os.path.join(_work_dir(spark, base_dir, "models"), "delivery_delay")
     scores, _ = models.delivery_delay_model(Sources(spark, base_dir), path)
     return scores
+
+
+# ---- supplier and spend controls ----------------------------------------------------
+def vendor_on_time_in_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.vendor_on_time_in_full(Sources(spark, base_dir))
+
+
+def three_way_match_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.three_way_match_exceptions(Sources(spark, base_dir))
+
+
+def spend_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.spend_by_category(_wh(spark, base_dir))

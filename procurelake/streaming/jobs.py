@@ -107,25 +107,26 @@ def weekly_late_deliveries_stream(spark: SparkSession, receipts_path: str, order
     """Receipts and late receipts per vendor and Monday-to-Sunday receipt week.
 
     Receipt headers stream in and join their order (``orders``: gr_id ->
-    vendor_id, expected_delivery) as a lookup.  Counts are weekly event-time
-    windows of the receipt date.  State is one row per (vendor, week); with
-    ``allowed_lateness`` a watermark lets Spark drop the state of weeks that
-    can no longer change, without it every week stays open, so no late
-    receipt is ever dropped.
+    vendor_id, expected_delivery) as a lookup.  Counts are tumbling weekly
+    windows of the receipt date, keyed by the week's Monday.  State is one
+    row per (vendor, week); with ``allowed_lateness`` a watermark on the week
+    lets Spark drop the state of weeks that can no longer change, without it
+    every week stays open, so no late receipt is ever dropped.
     """
     gr = read_stream(spark, receipts_path, GOODS_RECEIPTS.schema, max_files_per_trigger)
+    # The Monday of the receipt's week, computed on dates so no time zone enters.
+    monday = F.date_sub("receipt_date", (F.dayofweek("receipt_date") + 5) % 7)
     posted = (gr.where(F.col("gr_status") == POSTED).select("gr_id", "receipt_date")
               .join(orders.select("gr_id", "vendor_id", "expected_delivery"), "gr_id")
-              .withColumn("event_time", F.col("receipt_date").cast("timestamp")))
+              .withColumn("week_time", monday.cast("timestamp")))
     if allowed_lateness is not None:
         secs = int(allowed_lateness.total_seconds())
-        posted = posted.withWatermark("event_time", f"{secs} seconds")
-    # Weeks start on Monday: 1970-01-05 was a Monday.
-    week = F.window("event_time", "7 days", "7 days", "4 days")
-    counts = posted.groupBy("vendor_id", week.alias("w")).agg(
+        posted = posted.withWatermark("week_time", f"{secs} seconds")
+    # Grouping on the week's start time lets the watermark close whole weeks.
+    counts = posted.groupBy("vendor_id", "week_time").agg(
         F.count(F.lit(1)).alias("receipts"),
         F.count_if(F.col("receipt_date") > F.col("expected_delivery")).alias("late_receipts"))
-    shaped = counts.select("vendor_id", F.to_date(F.col("w.start")).alias("week_start"),
+    shaped = counts.select("vendor_id", F.to_date("week_time").alias("week_start"),
                            "receipts", "late_receipts")
     sink = UpsertLog(sink_dir, ["vendor_id", "week_start"])
     _run(shaped, sink, checkpoint_dir, "update")
