@@ -12,19 +12,18 @@ from procurelake.sources.schemas import SOURCE_TABLES
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values per column, plus repeated rows.
 
-    One aggregation computes every column's counts (Spark expands the rows
-    once per distinct aggregate and combines them map-side); a second one
-    counts distinct whole rows.  Both results are single rows, joined on a
-    constant key and turned into one row per column.
+    One aggregation computes every count: Spark expands the rows once per
+    distinct aggregate (each column, and the whole row as a struct, which is
+    never NULL so rows with NULL fields still count) and combines them
+    map-side.  The single result row is turned into one row per column.
     """
     cols = df.columns
-    stats = df.agg(
+    one = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(c)).alias(f"_nn_{i}") for i, c in enumerate(cols)],
         *[F.count_distinct(F.col(c)).alias(f"_nd_{i}") for i, c in enumerate(cols)],
-    ).withColumn("_k", F.lit(1))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct")).withColumn("_k", F.lit(1))
-    one = stats.join(distinct_rows, "_k")
+        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_distinct"),
+    )
     per_column = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  (F.col("_rows") - F.col(f"_nn_{i}")).alias("null_count"),

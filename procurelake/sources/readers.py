@@ -11,26 +11,26 @@ from procurelake.sources.schemas import SOURCE_TABLES, SourceTable
 
 
 class SchemaMismatchError(ValueError):
-    """A source file's columns or types differ from the table contract."""
+    """A source file's columns or types differ from the declared table schema."""
 
 
 def _compatible(expected, actual) -> bool:
     return expected.simpleString() == actual.simpleString()
 
 
-# Files already checked against their contract in this process (extracts are
+# Files already checked against their declared schema in this process (extracts are
 # immutable once delivered, so one footer read per file is enough).
 _checked_paths: set[str] = set()
 
 
 def read_source(spark: SparkSession, base_dir: str, table: str | SourceTable,
                 strict: bool = True) -> DataFrame:
-    """Read one source table from ``{base_dir}/{name}.parquet`` with its contract.
+    """Read one source table from ``{base_dir}/{name}.parquet`` with its declared schema.
 
     With ``strict`` the file schema (from the Parquet footer; no data is read)
-    must carry every contract column with the contract type, otherwise
+    must carry every declared column with the declared type, otherwise
     :class:`SchemaMismatchError` is raised.  The returned frame always has
-    exactly the contract columns in contract order, so later projections
+    exactly the declared columns in declared order, so later projections
     prune the scan down to what a job uses.
     """
     src = SOURCE_TABLES[table] if isinstance(table, str) else table

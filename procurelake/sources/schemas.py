@@ -1,6 +1,6 @@
 """Fixed schemas of the operational source tables.
 
-Every job reads its inputs through these contracts, so a file whose columns or
+Every job reads its inputs through these declarations, so a file whose columns or
 types drift fails at read time instead of silently changing results.  Each
 table also records which columns identify an exact repeat: the extracts
 promise that rows equal on those columns are copies of each other, so

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from procurelake import queries
 from procurelake.session import build_session
 
 
@@ -20,7 +21,10 @@ def spark():
     ck = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", "procurelake-tests", shuffle_partitions=4,
                             checkpoint_dir=ck)
+    # The test tables never change, so jobs share each folder's built warehouse.
+    queries.reuse_warehouses(True)
     yield session
+    queries.reuse_warehouses(False)
     session.stop()
 
 

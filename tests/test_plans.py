@@ -22,7 +22,9 @@ SIDE_EFFECT_JOBS = {"receipt_stream_totals", "invoice_status_stream_upsert",
                     "delivery_delay_model", "warehouse_build", "dq_warehouse_audit"}
 
 JOBS = sorted(n for n, f in inspect.getmembers(q, inspect.isfunction)
-              if f.__module__ == q.__name__ and not n.startswith("_") and n not in SIDE_EFFECT_JOBS)
+              if f.__module__ == q.__name__ and not n.startswith("_")
+              and list(inspect.signature(f).parameters) == ["spark", "base_dir"]
+              and n not in SIDE_EFFECT_JOBS)
 
 
 def plan_text(df) -> str:
