@@ -576,6 +576,53 @@ def three_way_match_exceptions(s: Sources) -> DataFrame:
                     F.col("match_status").alias("source_match_status")))
 
 
+def item_price_drift(s: Sources) -> DataFrame:
+    """How the agreed unit price of each item from each vendor moves from order date to order date.
+
+    Lines are first combined per (vendor, item, order date): line count,
+    lowest, highest and mean agreed price.  The window that compares each
+    order date with the previous and the first one then runs over these
+    combined rows, so a vendor and item holding a large share of all lines
+    still give one row per order date, a group no longer than the calendar.
+    Lines without an item, a price or an order header carry no price of an
+    item from a vendor and are left out.  ``price_change_pct`` and
+    ``change_since_first_pct`` are fractions, NULL where the earlier mean is
+    zero or there is no earlier date.
+    """
+    po = s.clean("purchase_orders").where(F.col("vendor_id").isNotNull()).select(
+        "po_id", "vendor_id", "po_date")
+    lines = (s.clean("purchase_order_lines")
+             .where(F.col("item_id").isNotNull() & F.col("agreed_unit_price").isNotNull())
+             .select("po_id", "item_id", "agreed_unit_price").join(po, "po_id")
+             .where(F.col("po_date").isNotNull()))
+    per_date = lines.groupBy("vendor_id", "item_id", "po_date").agg(
+        F.count(F.lit(1)).alias("po_lines"),
+        F.min("agreed_unit_price").alias("min_unit_price"),
+        F.max("agreed_unit_price").alias("max_unit_price"),
+        (F.sum("agreed_unit_price").cast("double") / F.count(F.lit(1))).alias("avg_unit_price"))
+    w = Window.partitionBy("vendor_id", "item_id").orderBy("po_date")
+    first_w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("avg_unit_price").over(w)
+    first = F.first("avg_unit_price").over(first_w)
+    out = per_date.select(
+        "*", F.row_number().over(w).alias("order_date_seq"),
+        F.lag("po_date").over(w).alias("prev_po_date"),
+        prev.alias("prev_avg_unit_price"),
+        F.first("po_date").over(first_w).alias("first_po_date"),
+        first.alias("first_avg_unit_price"))
+    change = F.col("avg_unit_price") - F.col("prev_avg_unit_price")
+    since_first = F.col("avg_unit_price") - F.col("first_avg_unit_price")
+    return out.select(
+        "vendor_id", "item_id", "po_date", "order_date_seq", "po_lines", "min_unit_price",
+        "max_unit_price", "avg_unit_price", "prev_po_date", "prev_avg_unit_price",
+        change.alias("price_change"),
+        F.when(F.col("prev_avg_unit_price") != 0, change / F.col("prev_avg_unit_price"))
+        .alias("price_change_pct"),
+        "first_po_date",
+        F.when(F.col("first_avg_unit_price") != 0, since_first / F.col("first_avg_unit_price"))
+        .alias("change_since_first_pct"))
+
+
 VENDOR_ON_TIME_IN_FULL_SQL = """
 WITH gr AS (SELECT gr_id, receipt_date FROM goods_receipts WHERE gr_status = 'Posted'),
 pol AS (SELECT l.po_line_id, l.quantity, o.vendor_id, o.expected_delivery
@@ -617,3 +664,30 @@ SELECT invoice_id, line_number, po_line_id, invoiced_unit_price, agreed_unit_pri
        received_on_po_line, exception, match_status AS source_match_status
 FROM e WHERE exception IS NOT NULL
 """
+
+ITEM_PRICE_DRIFT_SQL = """
+WITH l AS (SELECT o.vendor_id, p.item_id, o.po_date, p.agreed_unit_price
+           FROM purchase_order_lines p JOIN purchase_orders o ON o.po_id = p.po_id
+           WHERE p.item_id IS NOT NULL AND p.agreed_unit_price IS NOT NULL
+             AND o.vendor_id IS NOT NULL AND o.po_date IS NOT NULL),
+d AS (SELECT vendor_id, item_id, po_date, count(*) AS po_lines,
+             min(agreed_unit_price) AS min_unit_price, max(agreed_unit_price) AS max_unit_price,
+             sum(agreed_unit_price)::DOUBLE / count(*) AS avg_unit_price
+      FROM l GROUP BY ALL),
+w AS (SELECT *, row_number() OVER (PARTITION BY vendor_id, item_id ORDER BY po_date) AS order_date_seq,
+             lag(po_date) OVER (PARTITION BY vendor_id, item_id ORDER BY po_date) AS prev_po_date,
+             lag(avg_unit_price) OVER (PARTITION BY vendor_id, item_id ORDER BY po_date)
+               AS prev_avg_unit_price,
+             first_value(po_date) OVER (PARTITION BY vendor_id, item_id ORDER BY po_date) AS first_po_date,
+             first_value(avg_unit_price) OVER (PARTITION BY vendor_id, item_id ORDER BY po_date)
+               AS first_avg_unit_price
+      FROM d)
+SELECT vendor_id, item_id, po_date, order_date_seq, po_lines, min_unit_price, max_unit_price,
+       avg_unit_price, prev_po_date, prev_avg_unit_price, avg_unit_price - prev_avg_unit_price AS price_change,
+       CASE WHEN prev_avg_unit_price <> 0
+            THEN (avg_unit_price - prev_avg_unit_price) / prev_avg_unit_price END AS price_change_pct,
+       first_po_date,
+       CASE WHEN first_avg_unit_price <> 0
+            THEN (avg_unit_price - first_avg_unit_price) / first_avg_unit_price END AS change_since_first_pct
+FROM w
+"""

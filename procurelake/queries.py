@@ -497,3 +497,8 @@ def three_way_match_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
 def spend_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoiced, committed and variance amounts per product category and month."""
     return reports.spend_by_category(_wh(spark, base_dir))
+
+
+def item_price_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreed unit price per vendor, item and order date against the previous and first date."""
+    return analytics.item_price_drift(Sources(spark, base_dir))
