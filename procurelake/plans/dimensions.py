@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from procurelake.functions.columns import bool_flag_text, row_hash
 from procurelake.operators.scd2 import (
     SCD2Spec,
+    apply_scd2,
     extract_rows,
     replay_load_counts,
     replay_scd2,
@@ -96,6 +97,28 @@ def dim_employee(sources: Sources) -> DataFrame:
     return replay_scd2(sources.clean("employees"), EMPLOYEE_SPEC)
 
 
+def nightly_load(sources: Sources, dimension: str, prior: DataFrame | None = None) -> DataFrame:
+    """One nightly type-2 load of the newest extract of ``dimension``.
+
+    ``prior`` is the stored dimension before the load; without one it is
+    rebuilt from every earlier extract, which is what a warehouse holds the
+    night before.  The newest extract is applied with that date as the load
+    date.  The result is the next dimension state with ``load_action``:
+    'closed' (history passed through), 'kept', 'expired' or 'inserted'; it
+    equals the replay of all extracts.
+    """
+    table, spec = DIMENSIONS[dimension]
+    rows = sources.clean(table)
+    newest = latest_extract_date(sources.raw(table))
+    if prior is None:
+        earlier = rows.where(F.col("extract_date") < F.lit(newest)) if newest else rows.limit(0)
+        prior = replay_scd2(earlier, spec)
+    if newest is None:
+        return prior.withColumn("load_action", F.lit("kept"))
+    extract = rows.where(F.col("extract_date") == F.lit(newest)).drop("extract_date")
+    return apply_scd2(prior, extract, spec, newest).withColumnRenamed("_action", "load_action")
+
+
 def vendor_change_detection(sources: Sources) -> DataFrame:
     """Per vendor code and extract: fingerprint, previous extract and change kind."""
     rows = extract_rows(sources.clean("vendor_master"), VENDOR_SPEC)
@@ -340,3 +363,12 @@ DIM_LOAD_COUNTS_SQL = " UNION ALL ".join([
                      ["full_name", "email", "department", "job_title",
                       "CASE WHEN is_active THEN '1' WHEN NOT is_active THEN '0' END"]),
 ])
+
+DIM_VENDOR_NIGHTLY_LOAD_SQL = f"""
+WITH d AS ({DIM_VENDOR_SQL}),
+m AS (SELECT max(extract_date) AS newest FROM vendor_master)
+SELECT d.*, CASE WHEN d.effective_start = m.newest THEN 'inserted'
+                 WHEN NOT d.is_current AND d.effective_end = m.newest - 1 THEN 'expired'
+                 WHEN d.is_current THEN 'kept' ELSE 'closed' END AS load_action
+FROM d CROSS JOIN m
+"""

@@ -71,6 +71,11 @@ def dim_employee_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     return _wh(spark, base_dir).dim_employee
 
 
+def dim_vendor_nightly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vendor dimension after one nightly load of the newest extract, with each row's action."""
+    return dimensions.nightly_load(Sources(spark, base_dir), "vendor")
+
+
 def vendor_change_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of each vendor code per extract and whether tracked attributes changed."""
     return dimensions.vendor_change_detection(Sources(spark, base_dir))
