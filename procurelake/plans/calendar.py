@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions.columns import CALENDAR_END, CALENDAR_START, ntz_lit
+from procurelake.operators.lookups import bounded_broadcast
+
+# Distinct holiday dates a calendar build may inline into every task.
+MAX_HOLIDAYS = 100_000
 
 
 def date_spine(spark: SparkSession, start, end, column: str = "date_day",
@@ -70,7 +74,7 @@ def dim_date(spark: SparkSession, start: _dt.date = CALENDAR_START,
         return cal.withColumns({"is_holiday": F.lit(False),
                                 "holiday_name": F.lit(None).cast("string")})
     hol = holidays.groupBy("holiday_date").agg(F.min("holiday_name").alias("holiday_name"))
-    # Holidays are a short list per year; the calendar itself is bounded by its range.
-    return (cal.join(F.broadcast(hol), cal.full_date == hol.holiday_date, "left")
+    # Holidays are a short list per year; at most one row per calendar day is shipped.
+    return (cal.join(bounded_broadcast(hol, MAX_HOLIDAYS), cal.full_date == hol.holiday_date, "left")
             .withColumn("is_holiday", F.col("holiday_date").isNotNull())
             .drop("holiday_date"))

@@ -14,6 +14,7 @@ from procurelake.operators.scd2 import (
     replay_scd2,
     tracked_changes,
 )
+from procurelake.operators.lookups import bounded_broadcast
 from procurelake.sources.readers import Sources, latest_extract_date
 
 # Stored stand-in for missing optional vendor text.
@@ -201,13 +202,21 @@ def current_locations(sources: Sources) -> DataFrame:
             .groupBy("location_bk").agg(F.max("location_sk").alias("location_sk")))
 
 
+# Warehouse rows a job may inline into every task; the table holds a handful.
+MAX_LOCATIONS = 10_000
+
+
+def location_lookup(sources: Sources) -> DataFrame:
+    """:func:`current_locations`, broadcast when it holds at most ``MAX_LOCATIONS`` rows."""
+    return bounded_broadcast(current_locations(sources), MAX_LOCATIONS)
+
+
 def location_routing(sources: Sources) -> DataFrame:
     """Every item of the latest item extract with its receiving warehouse."""
     items = sources.latest("item_master").dropDuplicates(["item_id"])
     routed = items.select("item_id", "item_code", "item_category",
                           routed_location_bk("item_category", "item_code").alias("location_bk"))
-    locs = current_locations(sources)
-    return (routed.join(F.broadcast(locs), "location_bk", "left")
+    return (routed.join(location_lookup(sources), "location_bk", "left")
             .select("item_id", "item_code", "item_category", "location_bk",
                     F.coalesce("location_sk", F.lit(-1)).cast("int").alias("location_sk")))
 

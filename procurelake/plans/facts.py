@@ -27,7 +27,7 @@ from procurelake.functions.columns import (
     sk_or_unknown,
 )
 from procurelake.operators.lookups import left_join_spread_nulls
-from procurelake.plans.dimensions import current_locations, routed_location_bk
+from procurelake.plans.dimensions import location_lookup, routed_location_bk
 
 POSTED = "Posted"
 
@@ -247,7 +247,6 @@ def receipt_fact_rows(wh, posted: DataFrame) -> DataFrame:
     po = s.clean("purchase_orders").select("po_id", "po_number", "vendor_id", "po_date",
                                            "expected_delivery")
     items = wh.item_keys.select("item_id", "product_sk", "item_code", "item_category")
-    locs = current_locations(s)
     j = (posted.join(pol, "po_line_id")
          .join(po, "po_id")
          .join(wh.vendor_keys.select("vendor_id", "vendor_sk"), "vendor_id")
@@ -255,8 +254,7 @@ def receipt_fact_rows(wh, posted: DataFrame) -> DataFrame:
          .join(_keys(wh.employee_keys, "employee_id", "employee_sk", "received_by"),
                "received_by_id")
          .withColumn("location_bk", routed_location_bk("item_category", "item_code"))
-         # A handful of warehouse rows: bounded by the fixed location table.
-         .join(F.broadcast(locs), "location_bk", "left"))
+         .join(location_lookup(s), "location_bk", "left"))
 
     ordered = F.col("quantity_ordered")
     cum = F.col("cumulative")
