@@ -70,6 +70,7 @@ def fact_ap_invoice(wh, invoices: DataFrame | None = None) -> DataFrame:
     pol = s.clean("purchase_order_lines").select(
         "po_line_id", F.col("po_id").alias("pol_po_id"), "agreed_unit_price")
     po = s.clean("purchase_orders").select(F.col("po_id").alias("pol_po_id"), "po_number")
+    wh.prepare("vendor_keys", "item_keys")
     vendors = wh.vendor_keys.select("vendor_id", "vendor_sk")
     items = wh.item_keys.select(F.col("item_id").alias("line_item_id"), "product_sk")
 
@@ -113,7 +114,7 @@ def fact_ap_invoice(wh, invoices: DataFrame | None = None) -> DataFrame:
 # ---------------------------------------------------------------------------
 def fact_purchase_order(wh, purchase_orders: DataFrame | None = None) -> DataFrame:
     """PO-line fact: vendor, product, buyer and approver keys, value, savings, days."""
-    s = wh.sources
+    s = wh.prepare().sources
     po = (purchase_orders if purchase_orders is not None else s.clean("purchase_orders")).select(
         "po_id", "po_number", F.col("requisition_id").alias("po_requisition_id"),
         "vendor_id", F.col("ordered_by_id").alias("buyer_id"),
@@ -167,7 +168,7 @@ APPROVAL_STATUSES = ("Approved", "Rejected", "Converted")
 
 def fact_requisition(wh, requisitions: DataFrame | None = None) -> DataFrame:
     """Requisition-line fact: requester, approver, product, suggested vendor, flags."""
-    s = wh.sources
+    s = wh.prepare().sources
     req = (requisitions if requisitions is not None else s.clean("requisitions")).select(
         "requisition_id", "requisition_number", F.col("requested_by_id").alias("requester_id"),
         F.col("approved_by_id").alias("approver_id"), "requisition_date", "required_by_date",
@@ -241,7 +242,7 @@ def posted_receipt_lines(wh, receipts: DataFrame | None = None) -> DataFrame:
 
 def receipt_fact_rows(wh, posted: DataFrame) -> DataFrame:
     """Receipt fact rows (plus ``po_line_id``) from posted lines with running totals."""
-    s = wh.sources
+    s = wh.prepare().sources
     pol = s.clean("purchase_order_lines").select(
         "po_line_id", "po_id", "item_id", F.col("quantity").alias("quantity_ordered"))
     po = s.clean("purchase_orders").select("po_id", "po_number", "vendor_id", "po_date",

@@ -9,8 +9,10 @@ instead of re-running the dimension plans.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,25 @@ class Warehouse:
     def locations(self) -> DataFrame:
         return self.sources.raw("warehouse_locations")
 
+    def prepare(self, *names: str) -> "Warehouse":
+        """Build the named tables (default: the three key lookups) side by side.
+
+        A dimension build is a handful of small Spark jobs (its keys are
+        assigned over a checkpoint) and a lookup adds the newest extract
+        date; the builds do not depend on each other, so they are submitted
+        from separate threads (which carry the caller's job group and other
+        local properties) and share the cluster instead of queueing.
+        """
+        todo = [n for n in (names or ("vendor_keys", "item_keys", "employee_keys"))
+                if n not in self.__dict__]
+        if len(todo) > 1:
+            build = inheritable_thread_target(self.spark)(lambda n: getattr(self, n))
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                list(pool.map(build, todo))
+        for n in todo:
+            getattr(self, n)
+        return self
+
     # ---- id -> surrogate key lookups over the newest master extract -------
     def _lookup(self, table: str, id_col: str, code_col: str, dim: DataFrame,
                 bk: str, sk: str, extra: tuple[str, ...] = ()) -> DataFrame:
