@@ -623,6 +623,36 @@ def item_price_drift(s: Sources) -> DataFrame:
         .alias("change_since_first_pct"))
 
 
+def suggested_vendor_compliance(s: Sources) -> DataFrame:
+    """Per ordering vendor and order month: PO lines raised from requisition lines, and
+    how many went to the vendor the requester suggested.
+
+    A PO line counts when it names a requisition line (direct orders carry
+    none; the inner join drops their NULL keys before the shuffle).  A line
+    follows the suggestion when the order's vendor equals the requisition
+    line's suggested vendor; lines with a suggestion that went elsewhere are
+    counted with their committed value (quantity times agreed price, rounded
+    per line).  Grouping combines map-side, so a vendor with most of the
+    orders costs one partial row per task.
+    """
+    rl = s.clean("requisition_lines").select("requisition_line_id", "suggested_vendor_id")
+    po = s.clean("purchase_orders").select("po_id", "vendor_id", "po_date")
+    pol = s.clean("purchase_order_lines").select(
+        "po_id", "requisition_line_id", "quantity", "agreed_unit_price")
+    j = pol.join(rl, "requisition_line_id").join(po, "po_id")
+    suggested = F.col("suggested_vendor_id").isNotNull()
+    follows = F.coalesce(F.col("suggested_vendor_id") == F.col("vendor_id"), F.lit(False))
+    elsewhere = suggested & ~follows
+    value = money(F.col("quantity") * F.col("agreed_unit_price"))
+    return j.groupBy("vendor_id", F.date_format("po_date", "yyyy-MM").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("po_lines_from_requisitions"),
+        F.count_if(suggested).alias("lines_with_suggestion"),
+        F.count_if(follows).alias("lines_to_suggested_vendor"),
+        F.count_if(elsewhere).alias("lines_to_other_vendor"),
+        F.coalesce(F.sum(F.when(elsewhere, value)), F.lit(0)).cast(T.DecimalType(28, 2))
+        .alias("other_vendor_value"))
+
+
 VENDOR_ON_TIME_IN_FULL_SQL = """
 WITH gr AS (SELECT gr_id, receipt_date FROM goods_receipts WHERE gr_status = 'Posted'),
 pol AS (SELECT l.po_line_id, l.quantity, o.vendor_id, o.expected_delivery
@@ -691,3 +721,20 @@ SELECT vendor_id, item_id, po_date, order_date_seq, po_lines, min_unit_price, ma
             THEN (avg_unit_price - first_avg_unit_price) / first_avg_unit_price END AS change_since_first_pct
 FROM w
 """
+
+SUGGESTED_VENDOR_COMPLIANCE_SQL = """
+WITH j AS (SELECT o.vendor_id, o.po_date, r.suggested_vendor_id,
+                  round(p.quantity * p.agreed_unit_price, 2) AS line_value
+           FROM purchase_order_lines p
+           JOIN (SELECT DISTINCT * FROM requisition_lines) r ON r.requisition_line_id = p.requisition_line_id
+           JOIN purchase_orders o ON o.po_id = p.po_id),
+f AS (SELECT *, suggested_vendor_id IS NOT NULL AS suggested,
+             coalesce(suggested_vendor_id = vendor_id, false) AS follows FROM j)
+SELECT vendor_id, strftime(po_date, '%Y-%m') AS order_month, count(*) AS po_lines_from_requisitions,
+       count(*) FILTER (WHERE suggested) AS lines_with_suggestion,
+       count(*) FILTER (WHERE follows) AS lines_to_suggested_vendor,
+       count(*) FILTER (WHERE suggested AND NOT follows) AS lines_to_other_vendor,
+       CAST(coalesce(sum(CASE WHEN suggested AND NOT follows THEN line_value END), 0) AS DECIMAL(28,2))
+         AS other_vendor_value
+FROM f GROUP BY ALL
+"""

@@ -507,3 +507,8 @@ def spend_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_price_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Agreed unit price per vendor, item and order date against the previous and first date."""
     return analytics.item_price_drift(Sources(spark, base_dir))
+
+
+def suggested_vendor_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PO lines from requisitions per vendor and month, following or leaving the suggested vendor."""
+    return analytics.suggested_vendor_compliance(Sources(spark, base_dir))
