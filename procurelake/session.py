@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (timestamps in the extracts
@@ -78,3 +80,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let local Python workers import this package.
+
+    Python functions that run in workers are sent by module name.  A local
+    session gets the package's folder as a Spark file, once; on a cluster,
+    install the package on the executors or pass it with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    package = os.path.dirname(os.path.abspath(__file__))
+    if sc.master.startswith("local[") or sc.master == "local":
+        if not any(f.rstrip("/").endswith(package) for f in sc.listFiles):
+            sc.addFile(package, recursive=True)
