@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from procurelake.llm.documents import id_and_text, read_documents, text_batches
 
 # Words a Python worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_500_000
 
 _encoders: dict[str, "TextEncoder"] = {}
 
 
 class TextEncoder:
-    """Token ids of texts, as little-endian 32-bit numbers.
+    """Token ids of texts, as 32-bit numbers in the machine's (little-endian) order.
 
     Many tokenizers drop white space and never join tokens across it.  For
     those a text's ids are the ids of its words in a row, so each different
@@ -38,7 +39,7 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
