@@ -8,9 +8,9 @@ agree at a place with their documents' probability Jaccard similarity.
 
 Bands of the signatures propose partners, and the exact share of common
 shingles decides.  In a band's bucket every document first meets one member
-chosen at random, so a group of thousands of copies costs thousands of pairs,
-not millions.  Afterwards only documents that still belong to different
-classes, but share a bucket, meet each other.
+chosen at random, then the most central one, so a group of thousands of copies
+costs thousands of pairs, not millions.  Only documents that then still belong
+to different classes, but share a bucket, meet each other.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def _words(text: Column) -> Column:
 
 
 def _bands(rows: DataFrame) -> DataFrame:
-    """(node, bands) of every text (node, words)."""
+    """(node, bands, marks) of every text (node, words)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(1)
@@ -107,80 +107,117 @@ def _bands(rows: DataFrame) -> DataFrame:
                 last = max(first + 1, int(np.searchsorted(ends, ends[first] + 1_000_000, "right")) - 1)
                 sizes = np.diff(ends[first:last + 1])
                 doc, shingle, weight = weighted_shingles(words[ends[first]:ends[last]], sizes)
-                keys = band_keys(signatures(doc, shingle, weight, len(sizes)))
+                marks = signatures(doc, shingle, weight, len(sizes))
+                keys = band_keys(marks)
                 full = sizes > 0
-                offsets = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
+                rows = np.concatenate([[0], np.cumsum(full)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[full].ravel()))],
-                    ["node", "bands"])
+                     pa.ListArray.from_arrays(pa.array(rows * BANDS), pa.array(keys[full].ravel())),
+                     pa.ListArray.from_arrays(pa.array(rows * marks.shape[1]), pa.array(
+                         marks[full].astype(np.uint32).view(np.int32).ravel()))],
+                    ["node", "bands", "marks"])
                 first = last
 
-    return rows.mapInArrow(sign, "node string, bands array<long>")
+    return rows.mapInArrow(sign, "node long, bands array<long>, marks array<int>")
 
 
 def _shingle_set(words: Column) -> Column:
-    """Hashes of the different shingles, as the signatures see them."""
+    """Hashes of the different shingles."""
     count = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), count), lambda i: F.hash(
         F.slice(words, i, F.lit(SHINGLE_WORDS)))))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _similar(a: Column, b: Column, similarity: float) -> Column:
+    """Whether two sets share enough elements, by size first."""
+    common = F.size(F.array_intersect(a, b))
+    return ((F.least(F.size(a), F.size(b)) >= similarity * F.greatest(F.size(a), F.size(b)))
+            & (common >= similarity * (F.size(a) + F.size(b) - common)))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (src, dst) of nodes whose shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    sets = (texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
-            .select("node", _words(F.col("text")).alias("words"))
-            .select("node", _shingle_set(F.col("words")).alias("set")).checkpoint())
     both = (pairs.join(sets.select(F.col("node").alias("src"), F.col("set").alias("a")), "src")
             .join(sets.select(F.col("node").alias("dst"), F.col("set").alias("b")), "dst"))
-    common = F.size(F.array_intersect("a", "b"))
-    return (both.where(F.least(F.size("a"), F.size("b")) >= similarity * F.greatest(F.size("a"), F.size("b")))
-            .where(common >= similarity * (F.size("a") + F.size("b") - common)).select("src", "dst"))
+    return both.where(_similar(F.col("a"), F.col("b"), similarity)).select("src", "dst")
+
+
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")).distinct()
+
+
+def _with_classes(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Bucket members with their class, only of buckets that hold several classes."""
+    classes = connected_components(links)
+    placed = buckets.join(classes, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("class"))
+    mixed = (placed.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+             .where("a != b").select("band"))
+    return placed.join(mixed, "band").checkpoint()
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, central_rounds: int = 2,
                            text_col: str = "text") -> DataFrame:
-    """Map the texts that are not alone in their class: (node, class), by text digest.
+    """Map the texts that have a near but different partner to a class.
+
+    Returns (node, class) where ``node`` is ``text_digest`` of the text, so
+    equal texts are one node.  Lower case and white space are ignored.  Texts
+    without words have no near partners.
 
-    ``node`` is the digest of a text (``text_digest``).  Only texts with a
-    near but different partner are listed; equal texts share their digest.
-    Lower case and white space are ignored.  Texts without words have no
-    near partners.
+    In each bucket all members meet one of them, chosen at random per band.
+    For ``central_rounds`` rounds, members outside the class of the bucket's
+    most central member (whose earlier meetings succeeded most often) meet
+    that one.  In the end all pairs of different classes that still share a
+    bucket are compared, first by signature, so no likely link is lost.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = (docs.where(F.col(text_col).isNotNull())
-             .select(text_digest(F.col(text_col)).alias("node"), F.col(text_col).alias("text")))
-    signed = _bands(texts.select("node", _words(F.col("text")).alias("words")))
-    # Equal texts have equal bands, so one row per text and band remains.
-    buckets = signed.select("node", F.explode("bands").alias("band")).distinct().checkpoint()
-    hubs = (buckets.groupBy("band").agg(F.min(F.struct(F.xxhash64("node", "band").alias("dice"), "node")).alias("hub"),
-                                        F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("band", F.col("hub.node").alias("hub")))
-    met = buckets.join(hubs, "band").where("node != hub").checkpoint()
-    order = lambda a, b: (F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"))
-    tried = met.select(*order(F.col("node"), F.col("hub"))).distinct().checkpoint()
-    links = _verified(tried, texts, similarity).checkpoint()
-    classes = connected_components(links)
-
-    member = F.coalesce("component", "node")
-    placed = (met.select("band", "hub", "node").unionByName(hubs.select("band", "hub", F.col("hub").alias("node")))
-              .join(classes, "node", "left").select("band", "hub", "node", member.alias("class")))
-    main = placed.where("node = hub").select("band", F.col("class").alias("main"))
-    placed = placed.join(main, "band").checkpoint()
-    # Outside the hub's class: meet all others of the bucket but the hub.
-    apart = placed.where("class != main").select("band", F.col("node").alias("other"), F.col("class").alias("other_class"))
-    rest = (placed.where("node != hub").join(apart, "band")
-            .where("class != other_class").select(*order(F.col("node"), F.col("other"))).distinct()
-            .join(tried, ["src", "dst"], "left_anti").checkpoint())
-    more = _verified(rest, texts, similarity).checkpoint()
-    if more.isEmpty():
-        return classes.select("node", F.col("component").alias("class"))
-    return connected_components(links.unionByName(more)).select("node", F.col("component").alias("class"))
+             .select(text_digest(F.col(text_col)).alias("node"), _words(F.col(text_col)).alias("words")))
+    # Equal texts have equal bands, so one row per text remains.
+    signed = _bands(texts).groupBy("node").agg(
+        F.first("bands").alias("bands"), F.first("marks").alias("marks")).checkpoint()
+    every = signed.select("node", F.explode("bands").alias("band"))
+    shared = every.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    buckets = every.join(shared, "band").checkpoint()
+    sets = (texts.join(buckets.select("node").distinct(), "node", "left_semi")
+            .select("node", _shingle_set(F.col("words")).alias("set"))
+            .groupBy("node").agg(F.first("set").alias("set")).checkpoint())
+
+    hubs = (buckets.groupBy("band").agg(F.min(F.struct(F.xxhash64("node", "band"), "node")).alias("hub"))
+            .select("band", F.col("hub.node").alias("hub")))
+    tried = _pairs(buckets.join(hubs, "band").where("node != hub"), "node", "hub").checkpoint()
+    links = _verified(tried, sets, similarity).checkpoint()
+    for _ in range(central_rounds):
+        mixed = _with_classes(buckets, links)
+        ends = lambda pairs, won: pairs.select(F.explode(F.array("src", "dst")).alias("node"), F.lit(won).alias("won"))
+        reach = (ends(tried, 0).unionByName(ends(links, 1)).groupBy("node")
+                 .agg(((F.sum("won") + 1) / (F.sum(1 - F.col("won")) + 2)).alias("reach")))
+        centres = (mixed.join(reach, "node").groupBy("band")
+                   .agg(F.max(F.struct("reach", "node", "class")).alias("hub"))
+                   .select("band", F.col("hub.node").alias("hub"), F.col("hub.class").alias("hub_class")))
+        new = (_pairs(mixed.join(centres, "band").where("class != hub_class"), "node", "hub")
+               .join(tried, ["src", "dst"], "left_anti").checkpoint())
+        tried = tried.unionByName(new)
+        links = links.unionByName(_verified(new, sets, similarity)).checkpoint()
+
+    # Far fewer equal places than the similarity predicts (4.5 deviations)
+    # rule a pair out before it is formed.
+    places = BANDS * BAND_PLACES
+    least = places * similarity - 4.5 * (places * similarity * (1 - similarity)) ** 0.5
+    mixed = (_with_classes(buckets, links).join(signed.select("node", "marks"), "node").join(sets, "node"))
+    others = mixed.select(*[F.col(c).alias(f"other_{c}") for c in mixed.columns])
+    equal = F.size(F.filter(F.zip_with("marks", "other_marks", lambda a, b: a == b), lambda same: same))
+    # The whole comparison is part of the join, which therefore returns links only.
+    found = mixed.join(others, (F.col("band") == F.col("other_band")) & (F.col("class") < F.col("other_class"))
+                       & (equal >= least) & _similar(F.col("set"), F.col("other_set"), similarity))
+    links = links.unionByName(_pairs(found, "node", "other_node")).checkpoint()
+    return connected_components(links).select("node", F.col("component").alias("class"))
 
 
 def text_digest(text: Column) -> Column:
-    return F.md5(text.cast("binary"))
+    """A 64-bit digest; among a billion texts a chance match is unlikely."""
+    return F.xxhash64(text)
 
 
 def label_near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -190,10 +227,10 @@ def label_near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str
     ``class_id`` is the smallest id of the class.  NULL texts are alone;
     equal texts, empty ones included, share a class.
     """
-    classes = near_duplicate_classes(docs, similarity, id_col, text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(
-        text_digest(F.col(text_col)), F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string")))
-        .alias("node")).checkpoint()
+    classes = near_duplicate_classes(docs, similarity, text_col=text_col)
+    alone = F.xxhash64(F.monotonically_increasing_id(), F.lit("no text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.when(F.col(text_col).isNull(), alone).otherwise(
+        text_digest(F.col(text_col))).alias("node")).checkpoint()
     named = (rows.groupBy("node").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
              .join(classes, "node", "left").select("node", "least", "n", F.coalesce("class", "node").alias("class")))
     ids = named.groupBy("class").agg(F.min("least").alias("class_id"), F.sum("n").alias("class_size"))
