@@ -35,7 +35,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and sum of row hashes; equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node that has an edge to the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst`` (comparable, non-NULL ids).
@@ -46,15 +51,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
            .where(F.col("u") != F.col("v"))
            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
            .distinct().checkpoint())
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(cur)).checkpoint()
-        # Converged when a round leaves the edge set unchanged.
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
-        cur = nxt
-        if changed == 0:
+    before = _fingerprint(cur)
+    while True:
+        cur = _small_star(_large_star(cur)).checkpoint()
+        after = _fingerprint(cur)
+        if after == before:        # a round that changes nothing is the last
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before = after
     # At convergence every edge points from a node to its component's minimum.
     labels = cur.groupBy("u").agg(F.min("v").alias("component"))
     roots = labels.select(F.col("component").alias("u")).distinct().withColumn(
