@@ -8,8 +8,8 @@ agree at a place with their documents' probability Jaccard similarity.
 
 Bands of the signatures propose partners, and the exact share of common
 shingles decides.  In a band's bucket every document first meets one member
-chosen at random, then the most central one, so a group of thousands of copies
-costs thousands of pairs, not millions.  Only documents that then still belong
+chosen at random, so a group of thousands of copies costs thousands of pairs,
+not millions.  Only documents that then still belong
 to different classes, but share a bucket, meet each other.
 """
 
@@ -157,8 +157,7 @@ def _with_classes(buckets: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(mixed, "band").checkpoint()
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, central_rounds: int = 2,
-                           text_col: str = "text") -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, text_col: str = "text") -> DataFrame:
     """Map the texts that have a near but different partner to a class.
 
     Returns (node, class) where ``node`` is ``text_digest`` of the text, so
@@ -166,10 +165,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, central_rou
     without words have no near partners.
 
     In each bucket all members meet one of them, chosen at random per band.
-    For ``central_rounds`` rounds, members outside the class of the bucket's
-    most central member (whose earlier meetings succeeded most often) meet
-    that one.  In the end all pairs of different classes that still share a
-    bucket are compared, first by signature, so no likely link is lost.
+    Then all pairs of different classes that still share a bucket are
+    compared, first by signature, so no likely link is lost.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = (docs.where(F.col(text_col).isNotNull())
@@ -188,19 +185,6 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, central_rou
             .select("band", F.col("hub.node").alias("hub")))
     tried = _pairs(buckets.join(hubs, "band").where("node != hub"), "node", "hub").checkpoint()
     links = _verified(tried, sets, similarity).checkpoint()
-    for _ in range(central_rounds):
-        mixed = _with_classes(buckets, links)
-        ends = lambda pairs, won: pairs.select(F.explode(F.array("src", "dst")).alias("node"), F.lit(won).alias("won"))
-        reach = (ends(tried, 0).unionByName(ends(links, 1)).groupBy("node")
-                 .agg(((F.sum("won") + 1) / (F.sum(1 - F.col("won")) + 2)).alias("reach")))
-        centres = (mixed.join(reach, "node").groupBy("band")
-                   .agg(F.max(F.struct("reach", "node", "class")).alias("hub"))
-                   .select("band", F.col("hub.node").alias("hub"), F.col("hub.class").alias("hub_class")))
-        new = (_pairs(mixed.join(centres, "band").where("class != hub_class"), "node", "hub")
-               .join(tried, ["src", "dst"], "left_anti").checkpoint())
-        tried = tried.unionByName(new)
-        links = links.unionByName(_verified(new, sets, similarity)).checkpoint()
-
     # Far fewer equal places than the similarity predicts (4.5 deviations)
     # rule a pair out before it is formed.
     places = BANDS * BAND_PLACES
