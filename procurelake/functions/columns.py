@@ -105,7 +105,7 @@ def bool_flag_text(c: Column | str) -> Column:
 
 
 # Text that stands for a NULL field inside a surrogate key.
-SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
+SURROGATE_NULL = "<missing>"
 
 
 def surrogate_key(*fields: Column | str, legacy_null_as_empty: bool = False) -> Column:

@@ -170,33 +170,18 @@ def monthly_vendor_spend(s: Sources) -> DataFrame:
         .alias("spend"))
 
 
-# Groups with at most this many lines are counted exactly.
-EXACT_DISTINCT_BELOW = 5000
-
-
-def approx_distinct_items(s: Sources, relative_sd: float = 0.01,
-                          exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+def approx_distinct_items(s: Sources, log2_registers: int = 14) -> DataFrame:
     """Lines and an estimate of distinct items per vendor and order month.
 
-    Large groups use HyperLogLog++ sketches, which merge map-side, so a vendor
-    holding a large share of all lines costs one fixed-size sketch per
-    partition instead of a shuffle of its item ids.  In small groups a
-    sketch's register collisions are a large share of the count, and an
-    exact count costs little, so groups of at most ``exact_below`` lines are
-    counted exactly (a two-step aggregation, also combined map-side).
+    HyperLogLog sketches merge map-side, so a vendor holding a large share of
+    all lines costs one sketch of bounded size per partition instead of a
+    shuffle of its item ids.  Small sketches hold their items one by one, so
+    small groups are counted almost exactly.
     """
-    lines = _lines_with_orders(s).select("vendor_id", "order_month", "item_id")
-    g = ["vendor_id", "order_month"]
-    sizes = lines.groupBy(*g).agg(F.count(F.lit(1)).alias("line_count"))
-    sized = lines.join(sizes, g)
-    small = (sized.where(F.col("line_count") <= exact_below).where(F.col("item_id").isNotNull())
-             .groupBy(*g, "item_id").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy(*g).agg(F.count(F.lit(1)).alias("approx_items")))
-    large = (sized.where(F.col("line_count") > exact_below).groupBy(*g)
-             .agg(F.approx_count_distinct("item_id", relative_sd).alias("approx_items")))
-    estimates = small.unionByName(large)
-    return sizes.join(estimates, g, "left").select(
-        *g, "line_count", F.coalesce("approx_items", F.lit(0)).cast("long").alias("approx_items"))
+    return (_lines_with_orders(s).groupBy("vendor_id", "order_month").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("item_id", F.lit(log2_registers))).alias("approx_items"))
+        .withColumn("approx_items", F.coalesce("approx_items", F.lit(0)).cast("long")))
 
 
 def receipt_orders(s: Sources) -> DataFrame:
@@ -242,34 +227,16 @@ def line_value_histogram(s: Sources, low: int = 0, high: int = 10000, buckets: i
         "line_count")
 
 
-# Largest warehouse table the distance job inlines into its plan.
-MAX_WAREHOUSES = 10_000
-
-
 def route_distances(s: Sources) -> DataFrame:
     """Distance from every vendor of the newest extract to every current warehouse.
 
-    The current warehouses are a short, fixed reference list (checked
-    against :data:`MAX_WAREHOUSES`).  They are inlined as a literal array and
-    exploded per vendor, so the job is one pass over the vendors with no join.
+    Every pair is asked for; the warehouses are a short reference list, which
+    Spark sends to the vendors' tasks while it is small.
     """
     wh = (s.raw("warehouse_locations").where(F.col("is_current"))
-          .select("location_bk", "latitude", "longitude"))
-    sites = wh.limit(MAX_WAREHOUSES + 1).collect()
-    if len(sites) > MAX_WAREHOUSES:
-        raise ValueError("too many current warehouses to inline; join them instead")
-    vendors = s.latest("vendor_master").select("vendor_id", "latitude", "longitude")
-    schema = "struct<location_bk:string,lat:double,lon:double>"
-    if not sites:
-        return vendors.limit(0).select(
-            "vendor_id", F.lit(None).cast("string").alias("location_bk"),
-            F.lit(None).cast("double").alias("distance_mi"),
-            F.lit(None).cast("double").alias("distance_km"))
-    arr = F.array(*[F.struct(F.lit(r.location_bk).alias("location_bk"),
-                             F.lit(r.latitude).cast("double").alias("lat"),
-                             F.lit(r.longitude).cast("double").alias("lon")).cast(schema)
-                    for r in sites])
-    pairs = vendors.select("vendor_id", "latitude", "longitude", F.explode(arr).alias("w"))
+          .select(F.struct("location_bk", F.col("latitude").cast("double").alias("lat"),
+                           F.col("longitude").cast("double").alias("lon")).alias("w")))
+    pairs = s.latest("vendor_master").select("vendor_id", "latitude", "longitude").crossJoin(wh)
     miles = haversine_distance("latitude", "longitude", "w.lat", "w.lon", "mi")
     return pairs.select("vendor_id", F.col("w.location_bk").alias("location_bk"),
                         miles.alias("distance_mi"),

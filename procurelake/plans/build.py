@@ -130,6 +130,8 @@ class WarehouseBuild:
                    reports.vendor_scorecard):
             fn(wh)
             names.append(fn.__name__)
+        reports.publish(reports.lifecycle(wh), "lifecycle")
+        names.append("lifecycle")
         return names
 
 

@@ -21,16 +21,15 @@ def blank_to_null(s: Sources) -> DataFrame:
     return reshape.blank_to_null(s.raw("vendor_master"))
 
 
-# Receipt status values counted per month, in column order.
-RECEIPT_STATUSES = ["Posted", "Reversed", "Draft"]
+# Receipt status values counted per month, by column name, in column order.
+RECEIPT_STATUSES = {"posted": "Posted", "reversed": "Reversed", "draft": "Draft"}
 
 
 def pivot_receipt_status(s: Sources, values=RECEIPT_STATUSES) -> DataFrame:
     """Goods receipts per receipt month, one count column per status value."""
     gr = s.raw("goods_receipts").withColumn("receipt_month", F.date_format("receipt_date", "yyyy-MM"))
-    out = reshape.pivot(gr, ["receipt_month"], "gr_status", list(values))
-    return out.select("receipt_month", *[F.col(reshape.slugify(v)).cast("long")
-                                         for v in values])
+    out = reshape.pivot(gr, ["receipt_month"], "gr_status", values)
+    return out.select("receipt_month", *[F.col(name).cast("long").alias(name) for name in values])
 
 
 def unpivot_po_dates(s: Sources) -> DataFrame:

@@ -28,7 +28,7 @@ from procurelake.plans import (
 )
 from procurelake.plans.warehouse import Warehouse
 from procurelake.session import ensure_checkpoint_dir
-from procurelake.sources.readers import Sources
+from procurelake.sources.readers import Sources, source_version
 from procurelake.streaming import jobs as stream_jobs
 
 
@@ -412,10 +412,12 @@ def fact_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _build_for(spark: SparkSession, base_dir: str) -> build.WarehouseBuild:
-    # Tables go under the session's shared checkpoint folder; the run id is
-    # derived from the source folder so a repeated call resumes the same run.
-    root = os.path.join(ensure_checkpoint_dir(spark), "warehouse")
-    run_id = "nightly-" + hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    # The run id follows the source files, so a repeated call resumes the same
+    # run and a changed file starts a new one.  The tables outlast the session:
+    # they lie under spark.checkpoint.dir itself where it is set.
+    own = ensure_checkpoint_dir(spark)
+    root = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir", own), "warehouse")
+    run_id = f"nightly-{source_version(spark, base_dir)}"
     return build.WarehouseBuild(spark, base_dir, root, run_id)
 
 

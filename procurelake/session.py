@@ -74,7 +74,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
-    conf_dir = conf_dir or _fallback_checkpoint_dir
+    if sc.master.split("[")[0] == "local":
+        conf_dir = conf_dir or _fallback_checkpoint_dir
     if not conf_dir:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints")

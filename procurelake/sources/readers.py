@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,3 +109,15 @@ class Sources:
         if name not in self._latest:
             self._latest[name] = latest_extract(self.raw(name), name)
         return self._latest[name]
+
+
+def source_version(spark: SparkSession, base_dir: str) -> str:
+    """A short text that changes when any Parquet file of the folder does.
+
+    Paths, sizes and times of change are read, not the files' contents.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(base_dir))
+    n, total = files.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{n} {total}".encode()).hexdigest()[:12]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import hashlib
+import math
 import os
 import tempfile
 
@@ -44,8 +46,10 @@ def test_date_keys_inside_and_outside_the_calendar(spark):
 
 
 def test_surrogate_key_of_a_null_field(spark):
-    r = one(spark, C.surrogate_key(F.lit("a"), F.lit(None).cast("string"), F.lit("c")))
-    assert r[0] == "4f32a73dc87b7bbb7a654d8898d58c7e"
+    r = one(spark, C.surrogate_key(F.lit("x7"), F.lit(None).cast("string"), F.lit(12)),
+            C.surrogate_key(F.lit("x7"), F.lit(""), F.lit(12)))
+    assert r[0] == hashlib.md5(f"x7-{C.SURROGATE_NULL}-12".encode()).hexdigest()
+    assert r[1] == hashlib.md5(b"x7--12").hexdigest()
 
 
 def test_safe_arithmetic(spark):
@@ -55,17 +59,17 @@ def test_safe_arithmetic(spark):
 
 
 def test_width_bucket_edges(spark):
-    r = one(spark, *[C.width_bucket(F.lit(v), 200000, 600000, 4) for v in (190000, 400000, 610000)])
-    assert tuple(r) == (0, 3, 5)
+    r = one(spark, *[C.width_bucket(F.lit(v), 10, 60, 5) for v in (9, 10, 19, 20, 59, 60, 75)])
+    assert tuple(r) == (0, 1, 1, 2, 5, 6, 6)
 
 
 def test_haversine_distance(spark):
-    r = one(spark, C.haversine_distance(F.lit(48.864716), F.lit(2.349014), F.lit(52.379189),
-                                        F.lit(4.899431), "km"),
-            C.haversine_distance(F.lit(48.864716), F.lit(2.349014), F.lit(52.379189),
-                                 F.lit(4.899431), "mi"),
-            C.haversine_distance(F.lit(10.0), F.lit(20.0), F.lit(10.0), F.lit(20.0)))
-    assert round(r[0]) == 430 and round(r[1]) == 267 and r[2] == 0.0
+    # A quarter of the equator, and a degree of longitude at 60 degrees north.
+    r = one(spark, *[C.haversine_distance(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(90.0), u) for u in ("mi", "km")],
+            C.haversine_distance(F.lit(60.0), F.lit(7.0), F.lit(60.0), F.lit(8.0), "mi"),
+            C.haversine_distance(F.lit(-3.5), F.lit(7.0), F.lit(-3.5), F.lit(7.0)))
+    assert r[0] == pytest.approx(3961 * math.pi / 2) and r[1] == pytest.approx(r[0] * 1.60934)
+    assert r[2] == pytest.approx(2 * 3961 * math.asin(0.5 * math.sin(math.pi / 360))) and r[3] == 0.0
     with pytest.raises(ValueError):
         C.haversine_distance("a", "b", "c", "d", "furlong")
 
@@ -96,8 +100,8 @@ def test_blank_to_null_is_idempotent_and_keeps_spaces(spark):
 def test_pivot_with_else_value_and_odd_names(spark):
     df = spark.createDataFrame([("S", "red"), ("M", "blue"), ("M", "red"), ("L", "sky's blue")],
                                "size string, color string")
-    out = {r.size: r for r in reshape.pivot(df, ["size"], "color", ["red", "sky's blue"]).collect()}
-    assert out["M"].red == 1 and out["S"].red == 1 and out["L"].skys_blue == 1 and out["S"].skys_blue == 0
+    out = {r.size: r for r in reshape.pivot(df, ["size"], "color", {"red": "red", "sky": "sky's blue"}).collect()}
+    assert out["M"].red == 1 and out["S"].red == 1 and out["L"].sky == 1 and out["S"].sky == 0
 
 
 def test_unpivot_keeps_nulls_and_writes_booleans(spark):

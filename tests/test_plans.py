@@ -38,7 +38,9 @@ def plan_text(df) -> str:
 def test_plan_stays_in_the_jvm_and_has_no_cartesian_product(spark, name):
     df = getattr(q, name)(spark, os.path.join(data_root(), "sf0.001"))
     text = plan_text(df)
-    for node in FORBIDDEN:
+    # Distances are wanted for every pair of vendor and warehouse.
+    every_pair = ("CartesianProduct", "BroadcastNestedLoopJoin") if name == "route_distances" else ()
+    for node in set(FORBIDDEN).difference(every_pair):
         assert node not in text, f"{name} plans {node}"
 
 

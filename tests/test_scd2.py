@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,10 +44,9 @@ def history(spark):
 
 
 def test_fingerprint_is_sha256_of_utf16le_text(spark):
-    got = spark.range(1).select(row_hash(
-        F.lit("Evolving Vendor LLC"), F.lit("Carol White"), F.lit("Chicago"), F.lit("NET45"),
-        F.lit("Active"))).first()[0]
-    assert got == "48ecba8f723c69c200b70838625ff9c99a145cb0cfb24a04e66c7cc71313b22f"
+    parts = ["Nordlys Tråd AS", "Ida Holm", "Bergen", "NET14", "Paused"]     # made up for this test
+    got = spark.range(1).select(row_hash(*map(F.lit, parts))).first()[0]
+    assert got == hashlib.sha256("|".join(parts).encode("utf-16-le")).hexdigest()
 
 
 def test_fingerprint_treats_null_as_empty(spark):
