@@ -1,8 +1,8 @@
-"""Incremental loads on plain Parquet: high-water marks, upserts, group replacement.
+"""Incremental loads on plain Parquet: changes after a mark, upserts, group replacement.
 
 Parquet has no MERGE, and a plan cannot overwrite the folder it reads, so a
 merge produces a new DataFrame that the caller writes to a new folder
-(:func:`procurelake.sources.sinks.write_version`).
+(:class:`procurelake.sources.sinks.TableStore`).
 """
 
 from __future__ import annotations
@@ -17,11 +17,6 @@ class DuplicateKeyError(ValueError):
     """A delta holds a merge key more than once."""
 
 
-def high_water_mark(df: DataFrame, column: str):
-    """Greatest ``column`` of a table (a scalar), NULL for an empty table."""
-    return df.agg(F.max(column)).first()[0]
-
-
 def after_mark(df: DataFrame, column: str, mark) -> DataFrame:
     """Rows strictly after ``mark``; a NULL mark (empty target) keeps everything.
 
@@ -53,19 +48,23 @@ def merge_upsert(target: DataFrame, delta: DataFrame, keys: list[str],
     """
     if check_unique:
         assert_unique_keys(delta, keys)
-    kept = target.join(delta.select(*keys), keys, "left_anti")
+    kept = target.join(delta.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(delta.select(*target.columns))
 
 
 def merge_counts(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows the merge inserts (new keys) and replaces (existing keys)."""
+    """Rows the merge inserts (new keys) and replaces (existing keys): (part, action, row_count)."""
     hit = target.select(*keys).distinct().withColumn("_hit", F.lit(True))
     j = delta.select(*keys).join(hit, keys, "left")
     return (j.groupBy(F.when(F.col("_hit"), "replaced").otherwise("inserted").alias("action"))
-            .agg(F.count(F.lit(1)).alias("rows")))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .withColumn("part", F.lit(None).cast("string")))
 
 
-def replace_groups(target: DataFrame, recomputed: DataFrame, group_key: str) -> DataFrame:
-    """Every group present in ``recomputed`` replaces all of its target rows."""
-    kept = target.join(recomputed.select(group_key).distinct(), group_key, "left_anti")
+def replace_groups(target: DataFrame, recomputed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``recomputed`` replaces all target rows of ``groups`` (its only column is the key).
+
+    A group without recomputed rows loses its rows.
+    """
+    kept = target.join(groups, groups.columns, "left_anti").select(*target.columns)
     return kept.unionByName(recomputed.select(*target.columns))

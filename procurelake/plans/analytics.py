@@ -520,20 +520,23 @@ def three_way_match_exceptions(s: Sources) -> DataFrame:
     recomputes it.  An invoice line fails on price when its unit price
     differs from the PO line's agreed price, and on quantity when all
     invoice lines of the PO line together bill more than the posted receipts
-    of that line.  The source status is carried along for comparison.
+    of that line.  A line whose PO line is missing has nothing to match and
+    fails as no_po_line.  The source status is carried along for comparison.
     """
     inv = s.clean("invoices").select("invoice_id", "match_status")
     il = s.clean("invoice_lines").join(inv, "invoice_id")
     billed = il.groupBy("po_line_id").agg(F.sum("quantity_billed").alias("billed_on_po_line"))
     received = posted_received_by_line(s)
-    pol = s.clean("purchase_order_lines").select("po_line_id", "agreed_unit_price")
-    j = (il.join(pol, "po_line_id").join(billed, "po_line_id")
+    pol = s.clean("purchase_order_lines").select("po_line_id", "agreed_unit_price",
+                                                 F.lit(True).alias("_has_po_line"))
+    j = (il.join(pol, "po_line_id", "left").join(billed, "po_line_id", "left")
          .join(received, "po_line_id", "left")
          .withColumn("received_on_po_line",
                      F.coalesce(F.col("received"), F.lit(0)).cast(T.DecimalType(20, 3))))
     price_bad = F.col("invoiced_unit_price") != F.col("agreed_unit_price")
     qty_bad = F.col("billed_on_po_line") > F.col("received_on_po_line")
-    exception = (F.when(price_bad & qty_bad, "price_and_quantity").when(price_bad, "price")
+    exception = (F.when(F.col("_has_po_line").isNull(), "no_po_line")
+                 .when(price_bad & qty_bad, "price_and_quantity").when(price_bad, "price")
                  .when(qty_bad, "quantity"))
     return (j.withColumn("exception", exception).where(F.col("exception").isNotNull())
             .select("invoice_id", "line_number", "po_line_id", "invoiced_unit_price",
@@ -649,10 +652,12 @@ r AS (SELECT l.po_line_id, sum(l.quantity_received) AS received
       WHERE g.gr_status = 'Posted' GROUP BY l.po_line_id),
 j AS (SELECT il.invoice_id, il.line_number, il.po_line_id, il.invoiced_unit_price, p.agreed_unit_price,
              CAST(b.billed AS DECIMAL(20,3)) AS billed_on_po_line,
-             CAST(coalesce(r.received, 0) AS DECIMAL(20,3)) AS received_on_po_line, il.match_status
-      FROM il JOIN purchase_order_lines p ON p.po_line_id = il.po_line_id
-      JOIN b ON b.po_line_id = il.po_line_id LEFT JOIN r ON r.po_line_id = il.po_line_id),
-e AS (SELECT *, CASE WHEN invoiced_unit_price <> agreed_unit_price AND billed_on_po_line > received_on_po_line
+             CAST(coalesce(r.received, 0) AS DECIMAL(20,3)) AS received_on_po_line, il.match_status,
+             p.po_line_id IS NULL AS no_po_line
+      FROM il LEFT JOIN purchase_order_lines p ON p.po_line_id = il.po_line_id
+      LEFT JOIN b ON b.po_line_id = il.po_line_id LEFT JOIN r ON r.po_line_id = il.po_line_id),
+e AS (SELECT *, CASE WHEN no_po_line THEN 'no_po_line'
+                     WHEN invoiced_unit_price <> agreed_unit_price AND billed_on_po_line > received_on_po_line
                        THEN 'price_and_quantity'
                      WHEN invoiced_unit_price <> agreed_unit_price THEN 'price'
                      WHEN billed_on_po_line > received_on_po_line THEN 'quantity' END AS exception

@@ -98,6 +98,15 @@ def dim_employee(sources: Sources) -> DataFrame:
     return replay_scd2(sources.clean("employees"), EMPLOYEE_SPEC)
 
 
+def version_counts(dim: DataFrame) -> DataFrame:
+    """Versions inserted and expired per extract: (part, action, row_count)."""
+    inserted = dim.select(F.col("effective_start").alias("part"), F.lit("inserted").alias("action"))
+    expired = dim.where(~F.col("is_current")).select(
+        F.date_add("effective_end", 1).alias("part"), F.lit("expired").alias("action"))
+    return inserted.unionByName(expired).groupBy("part", "action").agg(
+        F.count(F.lit(1)).alias("row_count"))
+
+
 def nightly_load(sources: Sources, dimension: str, prior: DataFrame | None = None) -> DataFrame:
     """One nightly type-2 load of the newest extract of ``dimension``.
 
@@ -150,31 +159,35 @@ def latest_master_rows(sources: Sources) -> DataFrame:
         (F.col("extract_date") == F.lit(last)).alias("in_latest_extract"))
 
 
-def mask_text(c, salt: str = "procurelake") -> F.Column:
+def mask_text(c, secret: str) -> F.Column:
     """Replace a value by a keyed digest; NULL, '' and 'Unknown' pass unchanged.
 
     Equal inputs mask equally within a column, and a digest tagged with a
     prefix can never equal a real original value.
     """
     col = F.col(c) if isinstance(c, str) else c
-    digest = F.concat(F.lit("masked:"), F.substring(F.sha2(F.concat(F.lit(salt), col), 256), 1, 24))
+    digest = F.concat(F.lit("masked:"), F.substring(F.sha2(F.concat(F.lit(secret), col), 256), 1, 24))
     return (F.when(col.isNull(), F.lit(None).cast("string"))
             .when(col.isin("", UNKNOWN_TEXT), col)
             .otherwise(digest))
 
 
 def pii_masking(dim_employee_df: DataFrame, dim_vendor_df: DataFrame,
-                salt: str = "procurelake") -> DataFrame:
-    """Masked copies of both people-bearing dimensions, as one union."""
+                secret: str) -> DataFrame:
+    """Masked copies of both people-bearing dimensions, as one union.
+
+    Who knows ``secret`` can test guesses against the masked values, so it
+    belongs in the session's settings, not in code.
+    """
     emp = dim_employee_df.select(
         F.lit("employee").alias("dimension"), F.col("employee_sk").alias("sk"),
         F.col("employee_bk").alias("bk"),
-        mask_text("full_name", salt).alias("masked_1"), mask_text("email", salt).alias("masked_2"),
+        mask_text("full_name", secret).alias("masked_1"), mask_text("email", secret).alias("masked_2"),
         "effective_start", "effective_end", "is_current")
     ven = dim_vendor_df.select(
         F.lit("vendor").alias("dimension"), F.col("vendor_sk").alias("sk"),
         F.col("vendor_bk").alias("bk"),
-        mask_text("contact_name", salt).alias("masked_1"), mask_text("tax_id", salt).alias("masked_2"),
+        mask_text("contact_name", secret).alias("masked_1"), mask_text("tax_id", secret).alias("masked_2"),
         "effective_start", "effective_end", "is_current")
     return emp.unionByName(ven)
 

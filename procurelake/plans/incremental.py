@@ -1,10 +1,12 @@
 """Incremental fact loads: changes after a high-water mark merged into the prior fact.
 
-Each ``*_merge`` job builds the prior state from the sources up to the mark
-(as a nightly run would have stored it), loads the delta after the mark with
-the same dimensions, and merges the two.  With unchanged dimensions the
-merged fact equals a full reload, apart from load times.  ``merge_*`` takes
-an already stored prior fact instead, for production runs.
+``merge_*`` takes a prior fact and its mark, as a nightly run finds them with
+:meth:`TableStore.newest`.  Each ``fact_*_merge`` job first loads the state of
+an earlier night, the fact of the sources up to the mark, and then merges what
+changed since.  With unchanged dimensions the merged fact equals a full
+reload, apart from load times.  In a warehouse with a table store the delta is
+computed and written once, the merged fact becomes a new version, and the
+rows inserted and replaced are recorded with it.
 """
 
 from __future__ import annotations
@@ -12,10 +14,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from procurelake.operators.merge import (
     after_mark,
+    merge_counts,
     merge_upsert,
     replace_groups,
     up_to_mark,
@@ -33,15 +35,30 @@ ORDER_KEY = ["po_bk", "po_line_number"]
 REQUISITION_KEY = ["requisition_line_bk"]
 
 
+def _stored_state(wh, prior: DataFrame, table: str, mark) -> tuple[DataFrame, object]:
+    """Load ``prior`` as the state of an earlier night and read it back with its mark."""
+    if wh.store is None:
+        return prior, mark
+    wh.store.load(prior, table, mark=mark)
+    return wh.store.newest(table)
+
+
+def _upsert(wh, prior: DataFrame, delta: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    delta = wh.keep(delta, f"{table}_delta")
+    return wh.load(merge_upsert(prior, delta, keys), table,
+                   counts=lambda _: merge_counts(prior, delta, keys))
+
+
 def merge_ap_invoice(wh, prior: DataFrame, mark) -> DataFrame:
     """Upsert the lines of invoices updated after ``mark`` into ``prior``."""
     delta = facts.fact_ap_invoice(wh, after_mark(wh.sources.clean("invoices"), "updated_at", mark))
-    return merge_upsert(prior, delta, INVOICE_KEY)
+    return _upsert(wh, prior, delta, "fact_ap_invoice_merge", INVOICE_KEY)
 
 
 def fact_ap_invoice_merge(wh, mark=INVOICE_MARK) -> DataFrame:
     inv = wh.sources.clean("invoices")
-    prior = facts.fact_ap_invoice(wh, up_to_mark(inv, "updated_at", mark))
+    prior, mark = _stored_state(wh, facts.fact_ap_invoice(wh, up_to_mark(inv, "updated_at", mark)),
+                                "fact_ap_invoice_merge", mark)
     merged = merge_ap_invoice(wh, prior, mark)
     return merged.select(
         "invoice_bk", "invoice_line_number", "vendor_sk", "product_sk", "invoice_status",
@@ -53,12 +70,13 @@ def merge_purchase_order(wh, prior: DataFrame, mark) -> DataFrame:
     """Upsert the lines of orders dated after ``mark`` into ``prior``."""
     delta = facts.fact_purchase_order(
         wh, after_mark(wh.sources.clean("purchase_orders"), "po_date", mark))
-    return merge_upsert(prior, delta, ORDER_KEY)
+    return _upsert(wh, prior, delta, "fact_purchase_order_merge", ORDER_KEY)
 
 
 def fact_purchase_order_merge(wh, mark=ORDER_MARK) -> DataFrame:
     po = wh.sources.clean("purchase_orders")
-    prior = facts.fact_purchase_order(wh, up_to_mark(po, "po_date", mark))
+    prior, mark = _stored_state(wh, facts.fact_purchase_order(wh, up_to_mark(po, "po_date", mark)),
+                                "fact_purchase_order_merge", mark)
     merged = merge_purchase_order(wh, prior, mark)
     return merged.select(
         "po_bk", "po_line_number", "requisition_bk", "vendor_sk", "product_sk",
@@ -70,12 +88,13 @@ def merge_requisition(wh, prior: DataFrame, mark) -> DataFrame:
     """Upsert the lines of requisitions updated after ``mark`` (late corrections too)."""
     delta = facts.fact_requisition(
         wh, after_mark(wh.sources.clean("requisitions"), "updated_at", mark))
-    return merge_upsert(prior, delta, REQUISITION_KEY)
+    return _upsert(wh, prior, delta, "fact_requisition_merge", REQUISITION_KEY)
 
 
 def fact_requisition_merge(wh, mark=REQUISITION_MARK) -> DataFrame:
     req = wh.sources.clean("requisitions")
-    prior = facts.fact_requisition(wh, up_to_mark(req, "updated_at", mark))
+    prior, mark = _stored_state(wh, facts.fact_requisition(wh, up_to_mark(req, "updated_at", mark)),
+                                "fact_requisition_merge", mark)
     merged = merge_requisition(wh, prior, mark)
     return merged.select(
         "requisition_line_bk", "requisition_bk", "requisition_status", "is_approved",
@@ -97,33 +116,27 @@ def merge_inventory_receipt(wh, prior_rows: DataFrame, mark) -> DataFrame:
     receipt changes earlier rows too.  The touched lines' whole posted
     history is recomputed (the semi-join runs before the running-total
     window, which partitions by PO line anyway), and the rows of all other
-    lines are kept.  ``prior_rows`` must carry ``po_line_id``.  Receipt lines
-    are read with exact repeats counted once by ``gr_line_id``, so the
-    recomputed rows are unique by construction and need no separate check.
+    lines are kept.  A touched line that no longer has fact rows, because its
+    vendor left the master for example, loses the old ones.  ``prior_rows``
+    must carry ``po_line_id``.  Receipt lines are read with exact repeats
+    counted once by ``gr_line_id``, so the recomputed rows are unique by
+    construction and need no separate check.
     """
+    table = "fact_inventory_receipt_merge"
     touched = touched_po_lines(wh, mark)
     posted = facts.posted_receipt_lines(wh).join(touched, "po_line_id", "left_semi")
-    recomputed = facts.receipt_fact_rows(wh, posted)
-    return replace_groups(prior_rows, recomputed, "po_line_id")
+    recomputed = wh.keep(facts.receipt_fact_rows(wh, posted), f"{table}_delta")
+    return wh.load(replace_groups(prior_rows, recomputed, touched), table,
+                   counts=lambda _: merge_counts(prior_rows, recomputed, ["gr_line_id"]))
 
 
 def fact_inventory_receipt_merge(wh, mark=RECEIPT_MARK) -> DataFrame:
     gr = wh.sources.clean("goods_receipts")
-    prior = facts.receipt_fact_rows(
-        wh, facts.posted_receipt_lines(wh, up_to_mark(gr, "receipt_date", mark)))
+    prior, mark = _stored_state(wh, facts.receipt_fact_rows(
+        wh, facts.posted_receipt_lines(wh, up_to_mark(gr, "receipt_date", mark))),
+        "fact_inventory_receipt_merge", mark)
     merged = merge_inventory_receipt(wh, prior, mark)
     return merged.select(
         "gr_line_id", "gr_bk", "po_bk", "quantity_this_receipt", "cumulative_qty_received",
         "quantity_outstanding", "receipt_completeness_pct", "delivery_variance_days",
         "dw_load_datetime")
-
-
-def receipt_merge_counts(wh, prior_rows: DataFrame, mark) -> DataFrame:
-    """Rows replaced and inserted by :func:`merge_inventory_receipt`."""
-    touched = touched_po_lines(wh, mark)
-    posted = facts.posted_receipt_lines(wh).join(touched, "po_line_id", "left_semi")
-    recomputed = facts.receipt_fact_rows(wh, posted).select("gr_line_id")
-    hit = prior_rows.select("gr_line_id").withColumn("_hit", F.lit(True))
-    return (recomputed.join(hit, "gr_line_id", "left")
-            .groupBy(F.when(F.col("_hit"), "replaced").otherwise("inserted").alias("action"))
-            .agg(F.count(F.lit(1)).alias("rows")))

@@ -84,7 +84,7 @@ def invoice_features(s: Sources) -> DataFrame:
         F.avg((F.col("dev") > 0).cast("double")).alias("share_dev"),
         F.max("qratio").alias("max_qratio"),
         F.max((F.col("item_id") != F.col("po_item_id")).cast("double")).alias("item_mismatch"),
-        F.first("po_vendor_id", ignorenulls=True).alias("po_vendor_id"),
+        F.min("po_vendor_id").alias("po_vendor_id"),
         F.sum("line_value").alias("lines_value"),
         F.max(F.col("po_item_id").isNull().cast("double")).alias("missing_po_line"))
     f = inv.join(agg, "invoice_id", "left")

@@ -109,18 +109,22 @@ def invoice_rejects(wh) -> DataFrame:
 
 
 def fact_load_rejects(wh) -> DataFrame:
-    """Every dropped source line of the four fact loads with its first failing check."""
+    """Every dropped source line of the four fact loads with its first failing check.
+
+    A warehouse with a table store quarantines them as a table of its own.
+    """
     parts = [requisition_rejects(wh), purchase_order_rejects(wh), receipt_rejects(wh),
              invoice_rejects(wh)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("reason").isNotNull())
+    return wh.load(out.where(F.col("reason").isNotNull()), "fact_load_rejects", counts=reject_counts)
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:
-    """Rejected lines per fact and reason."""
-    return rejects.groupBy("fact_name", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+    """Rejected lines per fact (part) and reason (action)."""
+    return rejects.groupBy(F.col("fact_name").alias("part"), F.col("reason").alias("action")).agg(
+        F.count(F.lit(1)).alias("row_count"))
 
 
 # ---------------------------------------------------------------------------

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from procurelake.operators import reshape
 from procurelake.sources.readers import Sources
-from procurelake.sources.schemas import SOURCE_TABLES
 
 
 def select_star(s: Sources, except_columns=("NOTES", "Shipping_Address"),
@@ -47,11 +46,9 @@ def union_relations(s: Sources) -> DataFrame:
 
 
 def union_by_pattern(s: Sources, pattern: str = "%RECEIPT%") -> DataFrame:
-    """All source tables whose name matches ``pattern``, unioned by column name."""
-    names = reshape.names_like(SOURCE_TABLES, pattern)
-    if not names:
-        raise ValueError(f"no source table matches {pattern!r}")
-    return reshape.union_relations([(n, s.raw(n)) for n in names])
+    """All tables of the folder whose name matches ``pattern``, unioned by column name."""
+    names = reshape.names_like(s.names(), pattern)
+    return reshape.union_by_pattern({n: s.raw(n) for n in names}, pattern)
 
 
 # ---------------------------------------------------------------------------

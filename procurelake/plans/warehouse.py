@@ -3,7 +3,8 @@
 A :class:`Warehouse` builds each table at most once and hands out lazy
 DataFrames.  Dimensions are pinned by a checkpoint while their surrogate keys
 are assigned, so facts and reports that read them re-use the stored rows
-instead of re-running the dimension plans.
+instead of re-running the dimension plans.  Reports over several facts store
+the lookups and facts once (``prepare_facts``) and read the stored rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from procurelake.functions.columns import UNKNOWN_SK
 from procurelake.plans import calendar, dimensions
 from procurelake.sources.readers import Sources
+from procurelake.sources.sinks import TableStore
 
 
 def default_load_ts() -> _dt.datetime:
@@ -27,12 +29,22 @@ def default_load_ts() -> _dt.datetime:
 
 class Warehouse:
     def __init__(self, sources: Sources, load_ts: _dt.datetime | None = None,
-                 run_id: str | None = None):
+                 run_id: str | None = None, store: TableStore | None = None):
         self.sources = sources
+        self.store = store
+        self._facts_stored = False
         self.spark = sources.spark
         self.load_ts = load_ts or default_load_ts()
         self.run_id = run_id or self.load_ts.strftime("%Y%m%dT%H%M%S")
 
+    def load(self, df: DataFrame, table: str, **record) -> DataFrame:
+        """``df`` as a new stored version of ``table``; as it is without a store."""
+        return df if self.store is None else self.store.load(df, table, **record)
+
+    def keep(self, df: DataFrame, table: str) -> DataFrame:
+        """``df`` as stored intermediate rows; as it is without a store."""
+        return df if self.store is None else self.store.keep(df, table)
+
     # ---- dimensions -------------------------------------------------------
     @cached_property
     def dim_vendor(self) -> DataFrame:
@@ -102,6 +114,27 @@ class Warehouse:
                             self.dim_employee, "employee_bk", "employee_sk")
 
     # ---- facts ------------------------------------------------------------
+    def prepare_facts(self) -> "Warehouse":
+        """Load the four facts side by side, for reports that join them.
+
+        With a table store the shared lookups and then the facts are written
+        once, so a report's plan starts from stored tables.
+        """
+        def stored(write, names: tuple[str, ...]) -> None:
+            def store(name: str) -> None:
+                self.__dict__[name] = write(getattr(self, name), name)
+            run = inheritable_thread_target(self.spark)(store)
+            with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                list(pool.map(run, names))
+
+        if self.store is not None and not self._facts_stored:
+            self.prepare()
+            stored(self.keep, ("vendor_keys", "item_keys", "employee_keys"))
+            stored(self.load, ("fact_requisition", "fact_purchase_order",
+                               "fact_inventory_receipt", "fact_ap_invoice"))
+            self._facts_stored = True
+        return self
+
     @cached_property
     def fact_ap_invoice(self) -> DataFrame:
         from procurelake.plans.facts import fact_ap_invoice

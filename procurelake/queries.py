@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,7 @@ from procurelake.plans import (
 from procurelake.plans.warehouse import Warehouse
 from procurelake.session import ensure_checkpoint_dir
 from procurelake.sources.readers import Sources, source_version
+from procurelake.sources.sinks import TableStore
 from procurelake.streaming import jobs as stream_jobs
 
 
@@ -46,29 +48,51 @@ def reuse_warehouses(enabled: bool = True) -> None:
     _reuse = {} if enabled else None
 
 
+def _state_root(spark: SparkSession) -> str:
+    """The folder of tables and job state that outlast the session.
+
+    Spark gives every session a folder of its own under spark.checkpoint.dir;
+    what later sessions need lies beside those.
+    """
+    own = ensure_checkpoint_dir(spark)
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", own)
+
+
+def _folder_tag(base_dir: str) -> str:
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+
+
+def table_store(spark: SparkSession, base_dir: str) -> TableStore:
+    """Where the jobs over ``base_dir`` store their tables and record their loads."""
+    return TableStore(spark, os.path.join(_state_root(spark), "tables", _folder_tag(base_dir)))
+
+
 def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
     if _reuse is None:
-        return Warehouse(Sources(spark, base_dir))
+        return Warehouse(Sources(spark, base_dir), store=table_store(spark, base_dir))
     key = (id(spark), os.path.abspath(base_dir))
     if key not in _reuse:
-        _reuse[key] = Warehouse(Sources(spark, base_dir))
+        _reuse[key] = Warehouse(Sources(spark, base_dir), store=table_store(spark, base_dir))
     return _reuse[key]
 
 
 # ---- dimensions -------------------------------------------------------------
 def dim_vendor_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 vendor dimension rebuilt from every vendor extract, oldest first."""
-    return _wh(spark, base_dir).dim_vendor
+    wh = _wh(spark, base_dir)
+    return wh.load(wh.dim_vendor, "dim_vendor_scd2", counts=dimensions.version_counts)
 
 
 def dim_product_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 product dimension rebuilt from every item extract, oldest first."""
-    return _wh(spark, base_dir).dim_product
+    wh = _wh(spark, base_dir)
+    return wh.load(wh.dim_product, "dim_product_scd2", counts=dimensions.version_counts)
 
 
 def dim_employee_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 employee dimension rebuilt from every employee extract, oldest first."""
-    return _wh(spark, base_dir).dim_employee
+    wh = _wh(spark, base_dir)
+    return wh.load(wh.dim_employee, "dim_employee_scd2", counts=dimensions.version_counts)
 
 
 def dim_vendor_nightly_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,9 +116,14 @@ def latest_master_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pii_masking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Masked copies of the employee and vendor dimensions (names, e-mails, contacts, tax ids)."""
+    """Masked copies of the employee and vendor dimensions (names, e-mails, contacts, tax ids).
+
+    The setting spark.procurelake.maskingSecret keeps masked values equal from
+    run to run; without it every run masks with a new random secret.
+    """
     wh = _wh(spark, base_dir)
-    return dimensions.pii_masking(wh.dim_employee, wh.dim_vendor)
+    secret = spark.conf.get("spark.procurelake.maskingSecret", None) or secrets.token_hex(16)
+    return dimensions.pii_masking(wh.dim_employee, wh.dim_vendor, secret)
 
 
 def location_routing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,22 +134,26 @@ def location_routing(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- facts ------------------------------------------------------------------
 def fact_ap_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoice-line fact: conformed keys, match flags, price variance and day counts."""
-    return _wh(spark, base_dir).fact_ap_invoice
+    wh = _wh(spark, base_dir)
+    return wh.load(wh.fact_ap_invoice, "fact_ap_invoice")
 
 
 def fact_purchase_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """PO-line fact: vendor, product, buyer and approver keys, value, savings, approval days."""
-    return _wh(spark, base_dir).fact_purchase_order
+    wh = _wh(spark, base_dir)
+    return wh.load(wh.fact_purchase_order, "fact_purchase_order")
 
 
 def fact_requisition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requisition-line fact: requester, approver, product and vendor keys, flags, totals."""
-    return _wh(spark, base_dir).fact_requisition
+    wh = _wh(spark, base_dir)
+    return wh.load(wh.fact_requisition, "fact_requisition")
 
 
 def fact_inventory_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posted receipt-line fact: running totals, outstanding, completeness, timing, routing."""
-    return _wh(spark, base_dir).fact_inventory_receipt
+    wh = _wh(spark, base_dir)
+    return wh.load(wh.fact_inventory_receipt, "fact_inventory_receipt")
 
 
 # ---- reports ----------------------------------------------------------------
@@ -141,12 +174,12 @@ def price_variance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vendor_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vendor name, order, receipt and invoice measures over the joined facts (a view)."""
-    return reports.vendor_scorecard(_wh(spark, base_dir))
+    return reports.vendor_scorecard(_wh(spark, base_dir).prepare_facts())
 
 
 def vendor_scorecard_unfanned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vendor name, the scorecard measures with each fact aggregated on its own."""
-    return reports.vendor_scorecard_unfanned(_wh(spark, base_dir))
+    return reports.vendor_scorecard_unfanned(_wh(spark, base_dir).prepare_facts())
 
 
 def receipt_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +189,7 @@ def receipt_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requisition-to-invoice lifecycle per PO line, 64 columns."""
-    return reports.lifecycle(_wh(spark, base_dir))
+    return reports.lifecycle(_wh(spark, base_dir).prepare_facts())
 
 
 # ---- data-quality checks ------------------------------------------------------
@@ -413,10 +446,8 @@ def fact_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _build_for(spark: SparkSession, base_dir: str) -> build.WarehouseBuild:
     # The run id follows the source files, so a repeated call resumes the same
-    # run and a changed file starts a new one.  The tables outlast the session:
-    # they lie under spark.checkpoint.dir itself where it is set.
-    own = ensure_checkpoint_dir(spark)
-    root = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir", own), "warehouse")
+    # run and a changed file starts a new one.
+    root = os.path.join(_state_root(spark), "warehouse")
     run_id = f"nightly-{source_version(spark, base_dir)}"
     return build.WarehouseBuild(spark, base_dir, root, run_id)
 
@@ -439,10 +470,9 @@ def dq_warehouse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- streams, case linking, models ------------------------------------------------
 def _work_dir(spark: SparkSession, base_dir: str, job: str) -> str:
-    # Per-job state lives in the session's shared checkpoint folder, keyed by
-    # the source folder, so a repeated call resumes the same job.
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return os.path.join(ensure_checkpoint_dir(spark), "jobs", f"{job}-{tag}")
+    # Keyed by the source folder, so a repeated call resumes the same job, in a
+    # later session too.
+    return os.path.join(_state_root(spark), "jobs", f"{job}-{_folder_tag(base_dir)}")
 
 
 def receipt_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:

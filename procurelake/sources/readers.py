@@ -84,7 +84,7 @@ def latest_extract(df: DataFrame, table: str | SourceTable | None = None) -> Dat
 
 
 class Sources:
-    """Lazy access to the twelve source tables of one extract folder.
+    """Lazy access to the source tables of one extract folder.
 
     ``raw(name)`` is the table as delivered; ``clean(name)`` counts exact
     repeats once; ``latest(name)`` is a master table's newest extract.
@@ -97,9 +97,18 @@ class Sources:
         self._raw: dict[str, DataFrame] = {}
         self._latest: dict[str, DataFrame] = {}
 
+    def names(self) -> list[str]:
+        """Names of the tables in the folder, declared or not."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(os.path.join(self.base_dir, "*.parquet")))
+        name = F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1)
+        return sorted(r["name"] for r in files.select(name.alias("name")).distinct().collect())
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_source(self.spark, self.base_dir, name, self.strict)
+            self._raw[name] = (
+                read_source(self.spark, self.base_dir, name, self.strict) if name in SOURCE_TABLES
+                else self.spark.read.parquet(os.path.join(self.base_dir, f"{name}.parquet")))
         return self._raw[name]
 
     def clean(self, name: str) -> DataFrame:

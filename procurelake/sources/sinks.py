@@ -1,36 +1,76 @@
-"""Writing warehouse tables as versioned Parquet folders."""
+"""Warehouse tables as versioned Parquet folders, with a record of every load."""
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+LOAD_SCHEMA = ("table_name string, version string, loaded_at timestamp_ntz, high_water_mark string, "
+               "part string, action string, row_count long")
 
-def version_path(root: str, table: str, version: str) -> str:
-    return os.path.join(root, table, f"version={version}")
 
+class TableStore:
+    """Versions of tables under ``root``.
 
-def write_version(df: DataFrame, root: str, table: str, version: str,
-                  partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version folder of ``table`` and return its path.
-
-    The folder must not exist yet, so a version is never overwritten while a
-    reader (or the plan that produced ``df``) still uses an older one.
+    Every write makes a new folder, so a version never changes while a reader,
+    or the plan that produced its rows, still uses an older one.  ``loads()``
+    tells what each load did: one row per action and, where a load has parts
+    (the extracts of a dimension, the facts of the rejects), per part.
     """
-    path = version_path(root, table, version)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def keep(self, df: DataFrame, table: str) -> DataFrame:
+        """Store intermediate rows and return them as stored."""
+        path = os.path.join(self.root, table, f"version={uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def load(self, df: DataFrame, table: str, mark: _dt.date | None = None,
+             counts: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Store a load as the newest version of ``table`` and record it.
 
-def overwrite_table(df: DataFrame, path: str) -> str:
-    """Full reload: replace the table at ``path``; an empty input leaves it empty."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+        The stored rows carry the version as ``dw_run_id``; the returned ones
+        have the columns of ``df``.  The record comes last and has a folder of
+        its own, so loads can run side by side and an interrupted one is never
+        taken for the newest.  ``counts`` maps the stored rows to (part,
+        action, row_count); by default all rows count as loaded.
+        """
+        version = uuid.uuid4().hex
+        path = os.path.join(self.root, table, f"version={version}")
+        df.withColumn("dw_run_id", F.lit(version)).write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        done = counts(stored) if counts else stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(None).cast("string").alias("part"), F.lit("loaded").alias("action"), "row_count")
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        (done.select(F.lit(table).alias("table_name"), F.lit(version).alias("version"),
+                     F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
+                     F.lit(mark.isoformat() if mark else None).cast("string").alias("high_water_mark"),
+                     F.col("part").cast("string"), "action", "row_count")
+         .write.parquet(os.path.join(self.root, "_loads", version)))
+        return stored
 
+    def loads(self) -> DataFrame:
+        """What every recorded load did."""
+        return (self.spark.read.schema(LOAD_SCHEMA).option("recursiveFileLookup", "true")
+                .parquet(os.path.join(self.root, "_loads")))
 
-def read_version(spark: SparkSession, root: str, table: str, version: str) -> DataFrame:
-    return spark.read.parquet(version_path(root, table, version))
+    def newest(self, table: str) -> tuple[DataFrame, _dt.date | None]:
+        """The newest version of ``table`` and the mark up to which it holds changes."""
+        last = (self.loads().where(F.col("table_name") == table)
+                .orderBy(F.desc("loaded_at")).select("version", "high_water_mark").first())
+        if last is None:
+            raise LookupError(f"no load of {table} is recorded under {self.root}")
+        rows = self.spark.read.parquet(os.path.join(self.root, table, f"version={last.version}"))
+        text = last.high_water_mark
+        if text is None:
+            return rows.drop("dw_run_id"), None
+        kind = _dt.datetime if "T" in text else _dt.date
+        return rows.drop("dw_run_id"), kind.fromisoformat(text)
