@@ -102,8 +102,10 @@ def warehouse_audit(tables: dict[str, DataFrame], locations: DataFrame) -> DataF
                      F.lit(_sentinel(c)).cast("long").alias("_s"),
                      F.col(c).cast("long").alias("_v")) for c in sk_cols])).alias("x")
         ).select("x.*").where(F.col("_v").isNotNull() & (F.col("_v") != F.col("_s")))
-        orphans = (values.join(all_keys, ["_ref", "_v"], "left_anti")
-                   .groupBy("_col").agg(F.count(F.lit(1)).alias("failures")))
+        # Few locations and days hold most rows, so rows are counted per value first.
+        orphans = (values.groupBy("_col", "_ref", "_v").agg(F.count(F.lit(1)).alias("_n"))
+                   .join(all_keys, ["_ref", "_v"], "left_anti")
+                   .groupBy("_col").agg(F.sum("_n").alias("failures")))
         names = df.sparkSession.createDataFrame([(c,) for c in sk_cols], "_col string")
         counted = names.join(orphans, "_col", "left")
         parts.append(counted.select(F.lit(table).alias("table_name"),

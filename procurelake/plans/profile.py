@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.sources.readers import Sources
-from procurelake.sources.schemas import SOURCE_TABLES
+from procurelake.sources.schemas import EXTRACT_TABLES
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -41,7 +41,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
 def source_profile(s: Sources) -> DataFrame:
     """Profile of all twelve source tables, each read with its fixed schema."""
     out = None
-    for name in SOURCE_TABLES:
+    for name in EXTRACT_TABLES:
         part = profile_table(s.raw(name), name)
         out = part if out is None else out.unionByName(part)
     return out
@@ -52,7 +52,7 @@ def source_profile(s: Sources) -> DataFrame:
 # ---------------------------------------------------------------------------
 def _profile_sql() -> str:
     parts = []
-    for name, src in SOURCE_TABLES.items():
+    for name, src in EXTRACT_TABLES.items():
         repeated = f"((SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})))"
         for c in src.columns:
             parts.append(

@@ -18,6 +18,7 @@ from procurelake.plans import (
     audit,
     build,
     checks,
+    controls,
     dimensions,
     incremental,
     linking,
@@ -412,6 +413,48 @@ def source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.source_profile(Sources(spark, base_dir))
 
 
+# ---- financial controls ---------------------------------------------------------
+def goods_received_not_invoiced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-end accrual per vendor for goods received but not yet billed."""
+    return controls.goods_received_not_invoiced(Sources(spark, base_dir))
+
+
+def invoice_payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoices against cleared payments, and payments without an invoice."""
+    return controls.invoice_payment_reconciliation(Sources(spark, base_dir))
+
+
+def payables_rollforward(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opening and closing payables per vendor and month."""
+    return controls.payables_rollforward(Sources(spark, base_dir))
+
+
+def po_to_payment_cycle_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 90th-percentile days of each purchase-to-pay stage per vendor."""
+    return controls.po_to_payment_cycle_time(Sources(spark, base_dir))
+
+
+def duty_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees with two or more conflicting roles on one purchase order."""
+    return controls.duty_conflicts(Sources(spark, base_dir))
+
+
+def item_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items classed A, B or C by their share of committed spend."""
+    return controls.item_abc_classes(Sources(spark, base_dir))
+
+
+def reporting_line_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Committed spend of every employee and of all who report to them."""
+    return controls.reporting_line_spend(Sources(spark, base_dir))
+
+
+def vendor_version_at_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vendor version valid on each order's date, next to the current one."""
+    wh = _wh(spark, base_dir)
+    return controls.vendor_version_at_order(wh.sources, wh.dim_vendor)
+
+
 # ---- incremental loads, quarantine, nightly build and audit -------------------
 def fact_ap_invoice_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoice fact merged incrementally from invoices updated after the mark."""

@@ -184,7 +184,18 @@ INVOICE_LINES = SourceTable(
     ("invoice_id", "line_number"),
 )
 
-SOURCE_TABLES: dict[str, SourceTable] = {
+PAYMENTS = SourceTable(
+    "payments",
+    _schema(
+        ("payment_id", BIGINT), ("invoice_id", BIGINT), ("vendor_id", BIGINT),
+        ("payment_date", DATE), ("amount", AMOUNT), ("payment_status", STRING),
+        ("payment_method", STRING), ("payment_reference", STRING), ("created_at", TS),
+    ),
+    ("payment_id",),
+)
+
+# The extract that feeds the warehouse.
+EXTRACT_TABLES: dict[str, SourceTable] = {
     t.name: t
     for t in (
         VENDOR_MASTER, ITEM_MASTER, EMPLOYEES, WAREHOUSE_LOCATIONS, REQUISITIONS,
@@ -192,3 +203,6 @@ SOURCE_TABLES: dict[str, SourceTable] = {
         GOODS_RECEIPT_LINES, INVOICES, INVOICE_LINES,
     )
 }
+
+# Payments come from the bank interface and are read by the payables controls.
+SOURCE_TABLES: dict[str, SourceTable] = EXTRACT_TABLES | {PAYMENTS.name: PAYMENTS}
