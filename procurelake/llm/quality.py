@@ -26,6 +26,10 @@ SPREADS = {"log_words": 1.0, "log_word_length": 0.15, "log_symbols": 0.6,
            "log_dup_lines": 0.8, "log_repeats": 0.6}
 NAMES = tuple(SPREADS)
 
+# Of normally distributed documents, one in 10,000 lies further out: the 0.9999
+# quantile of the chi-squared distribution with one degree per statistic.
+CUTOFF = 25.74
+
 
 def _repeated_words(keys: Column) -> Column:
     """Words inside three-word windows that occur twice or more."""
@@ -131,7 +135,7 @@ def robust_distances(rows: DataFrame, steps: int = 4, ordinary: float = 0.75) ->
     return near.join(middle, "_group").withColumn("_distance", F.col("_distance") / scale).drop("_middle")
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 45.0, least_group: int = 100, id_col: str = "doc_id",
+def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, least_group: int = 100, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Statistics of every document, whether it fails the fixed limits, and a verdict.
 
