@@ -154,9 +154,9 @@ def log_likelihoods(column: pa.Array, model: MarkovModel) -> np.ndarray:
     return out
 
 
-def expected_counts(column: pa.Array, model: MarkovModel) -> np.ndarray:
-    """Expected starts, moves and emissions (rows: 1 + states + symbols)."""
-    k = len(model.start)
+def expected_counts(column: pa.Array, model: MarkovModel) -> tuple[np.ndarray, float]:
+    """Expected starts, moves and emissions (rows: 1 + states + symbols), and the texts' log10 probability."""
+    k, total = len(model.start), 0.0
     starts, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros_like(model.emit)
     for rows, table, running in length_groups(column):
         steps = len(table)
@@ -169,6 +169,7 @@ def expected_counts(column: pa.Array, model: MarkovModel) -> np.ndarray:
             now = now / scale[:, None]
             ahead.append(now)
             scales.append(scale)
+            total += np.log10(scale).sum()
         later = np.ones((running[-1], k))
         beliefs = [ahead[-1]]
         for t in range(steps - 2, -1, -1):
@@ -184,48 +185,52 @@ def expected_counts(column: pa.Array, model: MarkovModel) -> np.ndarray:
         weight = np.concatenate(beliefs)
         for s in range(k):
             emits[:, s] += np.bincount(seen, weight[:, s], len(emits))
-    return np.vstack([starts, moves, emits])
+    return np.vstack([starts, moves, emits]), float(total)
 
 
-def baum_welch_step(texts: DataFrame, model: MarkovModel) -> MarkovModel:
-    """One round: every partition sums its expected counts, Spark adds them up."""
+def baum_welch_step(texts: DataFrame, model: MarkovModel) -> tuple[MarkovModel, float]:
+    """One round: every partition sums its expected counts, Spark adds them up.
+
+    Returns the better model and the log10 probability under the given one.
+    """
     k, sent = len(model.start), texts.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 + k + len(sent.value.emit), k))
+        total = np.zeros((2 + k + len(sent.value.emit), k))      # the last row holds the probability
         for batch in batches:
             if batch.num_rows:
-                total += expected_counts(batch.column(0), sent.value)
+                counts, found = expected_counts(batch.column(0), sent.value)
+                total[:-1] += counts
+                total[-1, 0] += found
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total), dtype=np.int32)), *map(pa.array, total.T.copy())],
             ["item", *[f"s{i}" for i in range(k)]])
 
     sums = (texts.select("symbols").mapInArrow(count, "item int, " + ", ".join(f"s{i} double" for i in range(k)))
             .groupBy("item").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(k)]).toPandas())
-    total = np.zeros((1 + k + len(model.emit), k))
+    total = np.zeros((2 + k + len(model.emit), k))
     if len(sums):
         total[sums["item"]] = sums.drop(columns="item").to_numpy()
     share = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
-    return MarkovModel(share(total[0] + 0.1, 0), share(total[1:k + 1] + 0.1, 1), share(total[k + 1:] + 0.02, 0))
+    better = MarkovModel(share(total[0] + 0.1, 0), share(total[1:k + 1] + 0.1, 1), share(total[k + 1:-1] + 0.02, 0))
+    return better, float(total[-1, 0])
 
 
-def train_markov(texts: DataFrame, n_symbols: int, first_texts: int = 1_500, first_rounds: int = 10,
-                 rounds: int = 1, seed: int = 11) -> MarkovModel:
-    """Baum-Welch: early rounds on a bounded sample, the last ones on every text.
+def train_markov(texts: DataFrame, n_symbols: int, settled: float = 1e-4, seed: int = 11) -> MarkovModel:
+    """Baum-Welch over every text, until a round gains less than the share ``settled`` of the log probability.
 
-    ``texts`` has columns row and symbols.
+    ``texts`` has a column symbols and is read once per round.
     """
     random = np.random.default_rng(seed)
     emit = random.dirichlet(np.full(n_symbols, 1.0), STATES).T + 1.0 / n_symbols
     move = np.full((STATES, STATES), 0.3 / STATES) + 0.7 * np.eye(STATES)
     model = MarkovModel(np.full(STATES, 1 / STATES), move / move.sum(1, keepdims=True), emit / emit.sum(0))
-    share = first_texts / max(texts.count(), 1)
-    few = texts.where(F.pmod(F.xxhash64("row"), F.lit(1_000_003)) < share * 1_000_003).select("symbols").checkpoint()
-    for _ in range(first_rounds):
-        model = baum_welch_step(few, model)
-    for _ in range(rounds):
-        model = baum_welch_step(texts, model)
-    return model
+    before = -np.inf
+    while True:
+        model, total = baum_welch_step(texts, model)
+        if total - before <= settled * abs(total):
+            return model
+        before = total
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -246,7 +251,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     encoded = encode_texts(rows, vocabulary).checkpoint()
     marks = rows.select("row", F.col("id").alias("doc_id"), "learn").checkpoint()
     model = train_markov(encoded.join(marks.where("learn").select("row"), "row", "left_semi")
-                         .select("row", "symbols"), vocabulary.n_symbols)
+                         .select("symbols").checkpoint(), vocabulary.n_symbols)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
