@@ -79,11 +79,16 @@ def _shape(token: str) -> list[str]:
             f"spread={int(2 * spread)}", f"head={token[:4]}"]
 
 
-def window_features(text: str, window: tuple[int, int]) -> tuple[list, np.ndarray, np.ndarray]:
+def text_features(length: int, assigns: int) -> list[str]:
+    """What a whole text looks like, from its length and its number of equals signs."""
+    return [f"length={int(math.log2(length + 1))}", f"assigns={min(assigns, 3)}"]
+
+
+def window_features(text: str, window: tuple[int, int],
+                    whole: list[str]) -> tuple[list, np.ndarray, np.ndarray]:
     """Tokens of a window, their hashed features, and which may be secret."""
     tokens = [(m[0], m.start(), m.end()) for m in _TOKEN.finditer(text, *window)]
     words = ["<", "<", *(t[0].lower() for t in tokens), ">", ">"]
-    whole = [f"length={int(math.log2(len(text) + 1))}", f"assigns={min(text.count('='), 3)}"]
     rows = []
     for i, (token, _, _) in enumerate(tokens):
         names = _shape(token) + whole + [f"before={words[i + 1]}", f"two before={words[i]}",
@@ -165,12 +170,14 @@ def best_tags(emissions: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return tags
 
 
-def _labelled_windows(text: str) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _labelled_windows(text: str, whole: list[str] | None = None) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Training windows of a text, or of a snippet of the text that ``whole`` describes."""
+    whole = whole or text_features(len(text), text.count("="))
     secret = [(ASSIGN.match(text, s).start(2), e) if kind == "assign" else (s, e)
               for kind, s, e in pattern_spans(text)]
     out = []
     for window in candidate_windows(text):
-        tokens, features, able = window_features(text, window)
+        tokens, features, able = window_features(text, window, whole)
         tags, last = np.zeros(len(tokens), np.int64), None
         for i, (_, start, end) in enumerate(tokens):
             inside = next((s for s in secret if s[0] <= start and end <= s[1]), None)
@@ -190,7 +197,8 @@ def learn_secrets(docs: DataFrame, texts: int = 4_000, id_col: str = "doc_id",
 
     The texts are chosen by a hash of their ids, out of 25 times as many, and
     labelled by the fixed patterns; half of them contain one of the patterns' marks, so the rare
-    secrets are learned too.  Only stretches around digits are used.
+    secrets are learned too.  Only stretches around digits are used, with the
+    length and equals signs of their whole text.
     """
     rows = id_and_text(docs, id_col, text_col)
     share = 25 * texts / max(rows.count(), 1)
@@ -200,18 +208,21 @@ def learn_secrets(docs: DataFrame, texts: int = 4_000, id_col: str = "doc_id",
              .where(F.col("text").rlike("[0-9]"))
              .select(marked.alias("marked"), dice.alias("dice"), "text"))
     near = F.expr("regexp_extract_all(text, '.{0,100}[0-9][^ \\n]*.{0,60}', 0)")
+    assigns = F.length("text") - F.length(F.translate("text", "=", ""))
     chosen = [r for flag in (True, False) for r in
               found.where(F.col("marked") == flag).orderBy("dice", "text").limit(texts // 2)
-              .select(near.alias("near")).collect()]
-    return train_tagger([w for r in chosen for near in r["near"][:8] for w in _labelled_windows(near)])
+              .select(near.alias("near"), F.length("text").alias("length"), assigns.alias("assigns")).collect()]
+    return train_tagger([w for r in chosen for near in r["near"][:8]
+                         for w in _labelled_windows(near, text_features(r["length"], r["assigns"]))])
 
 
 def tagged_spans(text: str, model: tuple[np.ndarray, np.ndarray]) -> list[tuple[str, int, int]]:
     """Spans that the random field tags as secret."""
     weights, moves = model
+    whole = text_features(len(text), text.count("="))
     spans: list[tuple[str, int, int]] = []
     for window in candidate_windows(text):
-        tokens, features, able = window_features(text, window)
+        tokens, features, able = window_features(text, window, whole)
         if not able.any():
             continue
         for (_, start, end), tag in zip(tokens, best_tags(_emissions(weights, features, able), moves)):
