@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,71 +36,76 @@ LONGEST = 4                      # words of a phrase, at most
 LEAST_CHUNK, ONE_CUT_IN = 8, 8   # words before a chunk may end, and of how many words one ends it
 HELD_CHUNKS = 400_000            # distinct chunks that a task sums up before it sends them on
 FILTER_BITS = 27                 # log2 of the bits that note frequent words and pairs
-WORDS_AT_ONCE = 1 << 20
+ROWS_AT_ONCE = 200_000           # chunks whose words a task holds at once
 _FOLD = bytes.maketrans(b".,;:!?\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * 9 + b" abcdefghijklmnopqrstuvwxyz")
 
 
-def chunks_of(piece: bytes) -> Iterator[bytes]:
-    """Cut a piece's words into chunks; a tab parts a chunk's words from its context."""
+def chunks_of(piece: bytes) -> Iterator[tuple[bytes, int]]:
+    """Cut a piece's words into chunks, each with the number of words at its end that are context."""
     words = piece.split()
     start, at = 0, LEAST_CHUNK
     while at < len(words):
         if zlib.crc32(words[at]) % ONE_CUT_IN:
             at += 1
             continue
-        yield b" ".join(words[start:at]) + b"\t" + b" ".join(words[at:at + LONGEST - 1])
+        end = min(at + LONGEST - 1, len(words))
+        yield b" ".join(words[start:end]), end - at
         start, at = at, at + LEAST_CHUNK
-    yield b" ".join(words[start:])
+    yield b" ".join(words[start:]), 0
 
 
 def chunk_dictionary(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Distinct chunks per language with the times each occurs: lang, chunk, n.
+    """Distinct chunks per language with the times each occurs: lang, chunk, context, n.
 
     NULL texts hold nothing; documents without a language count as ``und``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = defaultdict(Counter)
+        # Chunks without context, and the others, by language.
+        whole: dict[str, Counter] = defaultdict(Counter)
+        cuts: dict[str, Counter] = defaultdict(Counter)
 
         def emptied() -> Iterator[pa.RecordBatch]:
-            for lang, seen in found.items():
+            for lang in whole.keys() | cuts.keys():
+                chunks = [*whole[lang], *(c for c, _ in cuts[lang])]
+                context = [0] * len(whole[lang]) + [k for _, k in cuts[lang]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(seen)), pa.array(list(seen), pa.binary()).cast(pa.string()),
-                     pa.array(list(seen.values()), pa.int64())], ["lang", "chunk", "n"])
-            found.clear()
+                    [pa.repeat(lang, len(chunks)), pa.array(chunks, pa.binary()).cast(pa.string()),
+                     pa.array(context, pa.int32()), pa.array([*whole[lang].values(), *cuts[lang].values()], pa.int64())],
+                    ["lang", "chunk", "context", "n"])
+            whole.clear()
+            cuts.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen = found[lang]
-                for piece in text.as_buffer().to_pybytes().translate(_FOLD).split(b"\n"):
-                    if len(piece) < 4 * LEAST_CHUNK or piece.count(b" ") < LEAST_CHUNK:
-                        seen[b" ".join(piece.split())] += 1
-                    else:
-                        seen.update(chunks_of(piece))
-                if len(seen) > HELD_CHUNKS:
+                pieces = text.as_buffer().to_pybytes().translate(_FOLD).split(b"\n")
+                whole[lang].update([b" ".join(p.split()) for p in pieces if p.count(b" ") < LEAST_CHUNK])
+                for piece in pieces:
+                    if piece.count(b" ") >= LEAST_CHUNK:
+                        cuts[lang].update(chunks_of(piece))
+                if len(whole[lang]) + len(cuts[lang]) > HELD_CHUNKS:
                     yield from emptied()
         yield from emptied()
 
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                        F.col(text_col).alias("text")).where("text is not null")
-    return (rows.mapInArrow(cut, "lang string, chunk string, n long").where("chunk != ''")
-            .groupBy("lang", "chunk").agg(F.sum("n").alias("n")))
+    return (rows.mapInArrow(cut, "lang string, chunk string, context int, n long").where("chunk != ''")
+            .groupBy("lang", "chunk", "context").agg(F.sum("n").alias("n")))
 
 
 class ChunkWords:
-    """The words of many chunks in a row, as numbers, and where phrases may start."""
-
-    def __init__(self, lang: str, chunks: list[str]):
-        own = [c.partition("\t") for c in chunks]
-        heads, tails = [h.split(" ") for h, _, _ in own], [t.split(" ") if t else [] for _, _, t in own]
-        n_own, n_all = np.array([*map(len, heads)]), np.array([len(h) + len(t) for h, t in zip(heads, tails)])
-        self.words, unique = pd.factorize(np.array([w for h, t in zip(heads, tails) for w in (*h, *t)], object))
-        self.names = unique
-        self.chunk = np.repeat(np.arange(len(chunks)), n_all)
-        place = np.arange(len(self.words)) - np.repeat(np.cumsum(n_all) - n_all, n_all)
-        self.starts = place < n_own[self.chunk]
-        self.after = n_all[self.chunk] - place            # words from here to the end of the chunk
-        keys = pd.util.hash_array(np.array([f"{lang}\t{w}" for w in unique], object), categorize=False)
-        self.keys = keys[self.words]
+    """The words of many chunks of a language in a row, as numbers, and where phrases may start."""
+
+    def __init__(self, lang: str, rows: pa.Table):
+        words = pc.split_pattern(rows["chunk"].combine_chunks(), " ")
+        sizes = pc.list_value_length(words).to_numpy()
+        coded = words.flatten().dictionary_encode()
+        self.names, self.words = coded.dictionary, coded.indices.to_numpy()
+        # Words from here to the end of the chunk.
+        self.after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(self.words))
+        self.starts = self.after > np.repeat(rows["context"].to_numpy(), sizes)
+        self.times = np.repeat(rows["n"].to_numpy(), sizes)
+        self.keys = pd.util.hash_array((lang + "\t" + self.names.to_pandas()).to_numpy(object),
+                                       categorize=False)[self.words]
 
     def pair_keys(self) -> np.ndarray:
         """A hash for each word and the one after it (of no use at the end of a chunk)."""
@@ -108,25 +114,21 @@ class ChunkWords:
         return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], np.ndarray]]:
-    """(language, chunks, times) in groups of some hundred thousand words."""
-    held, size = defaultdict(lambda: ([], [])), Counter()
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+    """The dictionary's rows by language, in groups of about ``ROWS_AT_ONCE``."""
+    held: dict[str, list[pa.RecordBatch]] = defaultdict(list)
     for batch in batches:
-        for lang, chunk, n in zip(*(c.to_pylist() for c in batch.columns)):
-            held[lang][0].append(chunk)
-            held[lang][1].append(n)
-            size[lang] += len(chunk)
-            if size[lang] > 6 * WORDS_AT_ONCE:
-                chunks, times = held.pop(lang)
-                size[lang] = 0
-                yield lang, chunks, np.array(times)
-    for lang, (chunks, times) in held.items():
-        yield lang, chunks, np.array(times)
+        for lang in batch.column(0).unique().to_pylist():
+            held[lang].append(batch.filter(pc.equal(batch.column(0), lang)))
+            if sum(b.num_rows for b in held[lang]) >= ROWS_AT_ONCE:
+                yield lang, pa.Table.from_batches(held.pop(lang))
+    for lang, rows in held.items():
+        yield lang, pa.Table.from_batches(rows)
 
 
 def _sum_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first place of each distinct key, its summed weights, and every key's number among them."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     new = np.diff(keys[order], prepend=keys[order[:1]] - keys.dtype.type(1)) != 0
     number = np.empty(len(keys), np.int64)
     number[order] = np.cumsum(new) - 1
@@ -137,12 +139,11 @@ def _sum_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def frequent_filter(dictionary: DataFrame, least: int, bits: int = FILTER_BITS) -> np.ndarray:
     """A bit table that has the bit of every word and word pair found ``least`` times or more."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, chunks, times in _by_language(batches):
-            held = ChunkWords(lang, chunks)
-            times = times[held.chunk]
+        for lang, rows in _by_language(batches):
+            held = ChunkWords(lang, rows)
             pairs = held.starts & (held.after > 1)
             keys = np.concatenate([held.keys[held.starts], held.pair_keys()[pairs]]).view(np.int64)
-            first, n, _ = _sum_up(keys, np.concatenate([times[held.starts], times[pairs]]))
+            first, n, _ = _sum_up(keys, np.concatenate([held.times[held.starts], held.times[pairs]]))
             yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(n)], ["key", "n"])
 
     bit = F.col("key").bitwiseAND(F.lit((1 << bits) - 1)) + 1        # Spark counts buckets from 1
@@ -167,28 +168,24 @@ def count_phrases(dictionary: DataFrame, least: int, bits: int = FILTER_BITS) ->
             at = (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
             return (sent.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
 
-        for lang, chunks, times in _by_language(batches):
-            held = ChunkWords(lang, chunks)
-            times, names = times[held.chunk], held.names
+        for lang, rows in _by_language(batches):
+            held = ChunkWords(lang, rows)
             pairs = noted(held.pair_keys())
             here, codes = held.starts & noted(held.keys), held.words.astype(np.int64)
             for size in range(1, LONGEST + 1):
                 if size > 1:
-                    # Number the phrases one word shorter, then add the next word.
+                    # Phrases one word shorter have numbers by now; add the next word.
                     here = here & (held.after >= size) & np.roll(pairs, 2 - size)
-                    codes = codes * len(names) + np.roll(held.words, 1 - size)
+                    codes = codes * len(held.names) + np.roll(held.words, 1 - size)
                 at = np.flatnonzero(here)
-                first, n, codes[at] = _sum_up(codes[at], times[at])
-                at = at[first]
-                phrases = names[held.words[at]]
-                for k in range(1, size):
-                    phrases = phrases + " " + names[held.words[at + k]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(at)), pa.array(phrases, pa.string()),
-                     pa.array(np.full(len(at), size, np.int32)), pa.array(n)], ["lang", "phrase", "words", "n"])
+                first, n, codes[at] = _sum_up(codes[at], held.times[at])
+                words = [held.names.take(pa.array(held.words[at[first] + k])) for k in range(size)]
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), pc.binary_join_element_wise(*words, " "),
+                                                  pa.array(n)], ["lang", "phrase", "n"])
 
-    return (dictionary.mapInArrow(count, "lang string, phrase string, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return (dictionary.mapInArrow(count, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n"))
 
 
 def _words(phrase: str, first: int | Column, n: int | Column) -> Column:
@@ -251,8 +248,8 @@ def mine_phrases(docs: DataFrame, least: int = 30, most: int = 2000, text_col: s
     chunk_dictionary(docs, text_col, lang_col).write.parquet(folder)
     dictionary = spark.read.parquet(folder)
     counts = count_phrases(dictionary, least).checkpoint()
-    own = F.split(F.substring_index("chunk", "\t", 1), " ")
-    totals = dictionary.groupBy("lang").agg(F.sum(F.size(own) * F.col("n")).alias("n"))
+    own = F.size(F.split("chunk", " ")) - F.col("context")
+    totals = dictionary.groupBy("lang").agg(F.sum(own * F.col("n")).alias("n"))
     return (best_phrases(score_phrases(counts), most).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 

@@ -80,10 +80,9 @@ def test_no_documents_have_no_collocations(docs):
 
 def test_chunks_hold_every_word_once():
     words = [f"w{i % 57}".encode() for i in range(500)]
-    chunks = [c.partition(b"\t") for c in phrases.chunks_of(b"  ".join(words))]
-    assert b" ".join(own for own, _, _ in chunks).split() == words and len(chunks) > 10
-    for (_, _, context), (after, _, more) in zip(chunks, chunks[1:]):
-        assert (after + b" " + more).startswith(context)
+    chunks = [(c.split(), k) for c, k in phrases.chunks_of(b"  ".join(words))]
+    assert [w for c, k in chunks for w in c[:len(c) - k]] == words and len(chunks) > 10
+    assert all(c[len(c) - k:] == after[:k] and k for (c, k), (after, _) in zip(chunks, chunks[1:]))
 
 
 @pytest.fixture(scope="module")
