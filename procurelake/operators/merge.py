@@ -52,15 +52,6 @@ def merge_upsert(target: DataFrame, delta: DataFrame, keys: list[str],
     return kept.unionByName(delta.select(*target.columns))
 
 
-def merge_counts(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows the merge inserts (new keys) and replaces (existing keys): (part, action, row_count)."""
-    hit = target.select(*keys).distinct().withColumn("_hit", F.lit(True))
-    j = delta.select(*keys).join(hit, keys, "left")
-    return (j.groupBy(F.when(F.col("_hit"), "replaced").otherwise("inserted").alias("action"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .withColumn("part", F.lit(None).cast("string")))
-
-
 def replace_groups(target: DataFrame, recomputed: DataFrame, groups: DataFrame) -> DataFrame:
     """``recomputed`` replaces all target rows of ``groups`` (its only column is the key).
 

@@ -28,9 +28,18 @@ from procurelake.functions.columns import (
 )
 from procurelake.operators.lookups import left_join_spread_nulls
 from procurelake.plans.dimensions import location_lookup, routed_location_bk
+from procurelake.sources.folders import Layout
 
 POSTED = "Posted"
 
+# Where the stored facts keep their rows.  Receipt rows of one PO line change together.
+LAYOUTS = {
+    "fact_requisition": Layout(("requisition_line_bk",), "requisition_date_sk"),
+    "fact_purchase_order": Layout(("po_bk", "po_line_number"), "po_date_sk"),
+    "fact_inventory_receipt": Layout(("gr_line_id",), "receipt_date_sk", ("po_line_id",)),
+    "fact_ap_invoice": Layout(("invoice_bk", "invoice_line_number"), "invoice_date_sk"),
+}
+
 
 def _load_stamp(wh) -> Column:
     return ntz_lit(wh.load_ts).alias("dw_load_datetime")

@@ -1,142 +1,203 @@
-"""Incremental fact loads: changes after a high-water mark merged into the prior fact.
-
-``merge_*`` takes a prior fact and its mark, as a nightly run finds them with
-:meth:`TableStore.newest`.  Each ``fact_*_merge`` job first loads the state of
-an earlier night, the fact of the sources up to the mark, and then merges what
-changed since.  With unchanged dimensions the merged fact equals a full
-reload, apart from load times.  In a warehouse with a table store the delta is
-computed and written once, the merged fact becomes a new version, and the
-rows inserted and replaced are recorded with it.
+"""Incremental fact loads that carry on from the mark of the load before.
+
+A fact follows its documents: requisitions, orders, posted receipts and
+invoices.  Each load reads the stored fact's mark, takes the documents changed
+after it, computes their fact rows, and merges those into the stored folders
+together with the new mark, the greatest change time among the documents
+taken.  With unchanged dimensions the fact then equals a full reload, apart
+from load times.
+
+Receipt facts carry running totals per PO line, so a late or back-dated
+receipt changes earlier rows too: every PO line that a taken receipt touches
+is recomputed over its whole posted history and loses all its old rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from procurelake.operators.merge import (
-    after_mark,
-    merge_counts,
-    merge_upsert,
-    replace_groups,
-    up_to_mark,
-)
+from procurelake.functions.columns import ntz_lit
+from procurelake.operators.merge import after_mark, merge_upsert, replace_groups, up_to_mark
 from procurelake.plans import facts
+from procurelake.sources.folders import FolderTable
+
+# The mark of the earlier load that the single merge jobs start from.
+MARK = _dt.datetime(2026, 6, 30)
+
+# Times of three loads in a row: the ends of two days, then no limit.
+NIGHTS = (_dt.datetime(2026, 7, 1), _dt.datetime(2026, 7, 2), None)
+
+MERGED_COLUMNS = {
+    "fact_ap_invoice": [
+        "invoice_bk", "invoice_line_number", "vendor_sk", "product_sk", "invoice_status", "quantity_billed",
+        "invoice_line_total", "price_variance", "price_variance_pct", "dw_load_datetime"],
+    "fact_purchase_order": [
+        "po_bk", "po_line_number", "requisition_bk", "vendor_sk", "product_sk", "quantity_ordered", "po_line_total",
+        "price_savings_vs_estimate", "approval_duration_days", "dw_load_datetime"],
+    "fact_requisition": [
+        "requisition_line_bk", "requisition_bk", "requisition_status", "is_approved", "estimated_line_total",
+        "approval_duration_days", "dw_load_datetime"],
+    "fact_inventory_receipt": [
+        "gr_line_id", "gr_bk", "po_bk", "quantity_this_receipt", "cumulative_qty_received", "quantity_outstanding",
+        "receipt_completeness_pct", "delivery_variance_days", "dw_load_datetime"],
+}
+
+
+@dataclass(frozen=True)
+class Documents:
+    """The documents a fact follows; those with ``statuses`` can change after they were created."""
+
+    table: str
+    dated: str
+    rows: Callable[..., DataFrame]
+    statuses: tuple[str, ...] = ()
+
+    def known(self, wh) -> DataFrame:
+        """All documents with their ``change_time``: the later of creation and update, or their date."""
+        docs = wh.sources.clean(self.table)
+        if self.table == "goods_receipts":
+            docs = docs.where(F.col("gr_status") == facts.POSTED)
+        time = F.greatest("created_at", "updated_at") if self.statuses else F.col(self.dated).cast("timestamp_ntz")
+        return docs.withColumn("change_time", time)
+
+    def known_before(self, wh, until: _dt.datetime | None) -> DataFrame:
+        """The documents as they stood at ``until``: later ones are missing, later changes not yet made."""
+        docs = self.known(wh)
+        if until is None:
+            return docs
+        docs = docs.where(F.col(self.dated) < ntz_lit(until))
+        later = F.col("change_time") >= ntz_lit(until)
+        return docs.withColumns({s: F.when(later, "Pending").otherwise(F.col(s)) for s in self.statuses} | (
+            {"change_time": F.when(later, F.col(self.dated)).otherwise(F.col("change_time"))} if self.statuses else {}))
+
+
+DOCUMENTS = {
+    "fact_requisition": Documents("requisitions", "created_at", facts.fact_requisition, ("requisition_status",)),
+    "fact_purchase_order": Documents("purchase_orders", "po_date", facts.fact_purchase_order),
+    "fact_inventory_receipt": Documents("goods_receipts", "receipt_date", facts.receipt_fact_rows),
+    "fact_ap_invoice": Documents("invoices", "created_at", facts.fact_ap_invoice, ("invoice_status", "match_status")),
+}
+
+
+def touched_po_lines(wh, receipts: DataFrame) -> DataFrame:
+    """PO lines holding a line of one of ``receipts``."""
+    return (wh.sources.clean("goods_receipt_lines").join(receipts.select("gr_id"), "gr_id", "left_semi")
+            .select("po_line_id").distinct())
 
-# High-water marks of the incremental loads.
-INVOICE_MARK = _dt.datetime(2026, 6, 30, 0, 0, 0)
-ORDER_MARK = _dt.date(2026, 6, 30)
-REQUISITION_MARK = _dt.datetime(2026, 6, 30, 0, 0, 0)
-RECEIPT_MARK = _dt.date(2026, 6, 30)
 
-INVOICE_KEY = ["invoice_bk", "invoice_line_number"]
-ORDER_KEY = ["po_bk", "po_line_number"]
-REQUISITION_KEY = ["requisition_line_bk"]
+def changed_rows(wh, fact: str, taken: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Fact rows of the documents ``taken``, and the PO lines whose old rows they replace (receipts).
 
+    ``seen`` holds all documents known at the time, for the histories of PO
+    lines.  Receipt lines count once per ``gr_line_id``.
+    """
+    if fact != "fact_inventory_receipt":
+        return DOCUMENTS[fact].rows(wh, taken), None
+    touched = touched_po_lines(wh, taken)
+    posted = facts.posted_receipt_lines(wh, seen).join(touched, "po_line_id", "left_semi")
+    return facts.receipt_fact_rows(wh, posted), touched
 
-def _stored_state(wh, prior: DataFrame, table: str, mark) -> tuple[DataFrame, object]:
-    """Load ``prior`` as the state of an earlier night and read it back with its mark."""
-    if wh.store is None:
-        return prior, mark
-    wh.store.load(prior, table, mark=mark)
-    return wh.store.newest(table)
-
-
-def _upsert(wh, prior: DataFrame, delta: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    delta = wh.keep(delta, f"{table}_delta")
-    return wh.load(merge_upsert(prior, delta, keys), table,
-                   counts=lambda _: merge_counts(prior, delta, keys))
-
-
-def merge_ap_invoice(wh, prior: DataFrame, mark) -> DataFrame:
-    """Upsert the lines of invoices updated after ``mark`` into ``prior``."""
-    delta = facts.fact_ap_invoice(wh, after_mark(wh.sources.clean("invoices"), "updated_at", mark))
-    return _upsert(wh, prior, delta, "fact_ap_invoice_merge", INVOICE_KEY)
-
-
-def fact_ap_invoice_merge(wh, mark=INVOICE_MARK) -> DataFrame:
-    inv = wh.sources.clean("invoices")
-    prior, mark = _stored_state(wh, facts.fact_ap_invoice(wh, up_to_mark(inv, "updated_at", mark)),
-                                "fact_ap_invoice_merge", mark)
-    merged = merge_ap_invoice(wh, prior, mark)
-    return merged.select(
-        "invoice_bk", "invoice_line_number", "vendor_sk", "product_sk", "invoice_status",
-        "quantity_billed", "invoice_line_total", "price_variance", "price_variance_pct",
-        "dw_load_datetime")
-
-
-def merge_purchase_order(wh, prior: DataFrame, mark) -> DataFrame:
-    """Upsert the lines of orders dated after ``mark`` into ``prior``."""
-    delta = facts.fact_purchase_order(
-        wh, after_mark(wh.sources.clean("purchase_orders"), "po_date", mark))
-    return _upsert(wh, prior, delta, "fact_purchase_order_merge", ORDER_KEY)
-
-
-def fact_purchase_order_merge(wh, mark=ORDER_MARK) -> DataFrame:
-    po = wh.sources.clean("purchase_orders")
-    prior, mark = _stored_state(wh, facts.fact_purchase_order(wh, up_to_mark(po, "po_date", mark)),
-                                "fact_purchase_order_merge", mark)
-    merged = merge_purchase_order(wh, prior, mark)
-    return merged.select(
-        "po_bk", "po_line_number", "requisition_bk", "vendor_sk", "product_sk",
-        "quantity_ordered", "po_line_total", "price_savings_vs_estimate",
-        "approval_duration_days", "dw_load_datetime")
-
-
-def merge_requisition(wh, prior: DataFrame, mark) -> DataFrame:
-    """Upsert the lines of requisitions updated after ``mark`` (late corrections too)."""
-    delta = facts.fact_requisition(
-        wh, after_mark(wh.sources.clean("requisitions"), "updated_at", mark))
-    return _upsert(wh, prior, delta, "fact_requisition_merge", REQUISITION_KEY)
-
-
-def fact_requisition_merge(wh, mark=REQUISITION_MARK) -> DataFrame:
-    req = wh.sources.clean("requisitions")
-    prior, mark = _stored_state(wh, facts.fact_requisition(wh, up_to_mark(req, "updated_at", mark)),
-                                "fact_requisition_merge", mark)
-    merged = merge_requisition(wh, prior, mark)
-    return merged.select(
-        "requisition_line_bk", "requisition_bk", "requisition_status", "is_approved",
-        "estimated_line_total", "approval_duration_days", "dw_load_datetime")
-
-
-def touched_po_lines(wh, mark) -> DataFrame:
-    """PO lines holding a line of a receipt dated after ``mark``."""
-    s = wh.sources
-    late = after_mark(s.clean("goods_receipts"), "receipt_date", mark).select("gr_id")
-    return (s.clean("goods_receipt_lines").join(late, "gr_id", "left_semi")
-            .select("po_line_id").distinct())
+
+@dataclass(frozen=True)
+class NightlyLoad:
+    documents: int
+    inserted: int
+    replaced: int
+    rows: int
+    mark: _dt.datetime | None
 
 
-def merge_inventory_receipt(wh, prior_rows: DataFrame, mark) -> DataFrame:
-    """Replace every fact row of PO lines touched after ``mark`` by a recomputation.
+def load_changes(wh, table: FolderTable, fact: str, until: _dt.datetime | None = None) -> NightlyLoad:
+    """Merge what changed since the table's stored mark, as known at ``until``.
 
-    Receipt facts carry running totals per PO line, so a late or back-dated
-    receipt changes earlier rows too.  The touched lines' whole posted
-    history is recomputed (the semi-join runs before the running-total
-    window, which partitions by PO line anyway), and the rows of all other
-    lines are kept.  A touched line that no longer has fact rows, because its
-    vendor left the master for example, loses the old ones.  ``prior_rows``
-    must carry ``po_line_id``.  Receipt lines are read with exact repeats
-    counted once by ``gr_line_id``, so the recomputed rows are unique by
-    construction and need no separate check.
+    The first load of a table takes every document.
+    """
+    mark, seen, found = table.mark(), DOCUMENTS[fact].known_before(wh, until), Observation()
+    # Counting while writing fixes the documents that the mark stands for.
+    taken = wh.store.keep(after_mark(seen, "change_time", mark).drop("notes", "delivery_note").observe(
+        found, F.count(F.lit(1)).alias("documents"), F.max("change_time").alias("mark")), f"{fact}_documents")
+    mark = found.get["mark"] or mark
+    delta, groups = changed_rows(wh, fact, taken, seen)
+    delta = wh.store.keep(delta, f"{fact}_delta")
+    if table.state() is None:
+        table.replace(delta.limit(0))
+    if groups is not None:
+        groups = wh.store.keep(groups, f"{fact}_lines")
+    done = table.merge(delta, mark, groups)
+    return NightlyLoad(found.get["documents"], done.inserted, done.replaced, done.rows, mark)
+
+
+def nightly_fact_loads(wh, folder: str, nights: tuple[_dt.datetime | None, ...] = NIGHTS) -> DataFrame:
+    """Load every fact once per night into new tables under ``folder``; what each load did.
+
+    The facts do not depend on each other and are loaded side by side.
     """
-    table = "fact_inventory_receipt_merge"
-    touched = touched_po_lines(wh, mark)
-    posted = facts.posted_receipt_lines(wh).join(touched, "po_line_id", "left_semi")
-    recomputed = wh.keep(facts.receipt_fact_rows(wh, posted), f"{table}_delta")
-    return wh.load(replace_groups(prior_rows, recomputed, touched), table,
-                   counts=lambda _: merge_counts(prior_rows, recomputed, ["gr_line_id"]))
-
-
-def fact_inventory_receipt_merge(wh, mark=RECEIPT_MARK) -> DataFrame:
-    gr = wh.sources.clean("goods_receipts")
-    prior, mark = _stored_state(wh, facts.receipt_fact_rows(
-        wh, facts.posted_receipt_lines(wh, up_to_mark(gr, "receipt_date", mark))),
-        "fact_inventory_receipt_merge", mark)
-    merged = merge_inventory_receipt(wh, prior, mark)
-    return merged.select(
-        "gr_line_id", "gr_bk", "po_bk", "quantity_this_receipt", "cumulative_qty_received",
-        "quantity_outstanding", "receipt_completeness_pct", "delivery_variance_days",
-        "dw_load_datetime")
+    wh.prepare()
+
+    def load(fact: str) -> list[tuple]:
+        table = FolderTable(wh.store, f"{folder}/{fact}", facts.LAYOUTS[fact])
+        done = []
+        for number, until in enumerate(nights, 1):
+            done.append((fact, number, *vars(load_changes(wh, table, fact, until)).values()))
+            table.drop_old_runs()
+        return done
+
+    with ThreadPoolExecutor(max_workers=len(DOCUMENTS)) as pool:
+        loads = pool.map(inheritable_thread_target(wh.spark)(load), DOCUMENTS)
+        return wh.spark.createDataFrame(
+            [row for fact in loads for row in fact], "fact_name string, load_no int, documents long, inserted long, "
+                                                     "replaced long, fact_rows long, mark timestamp_ntz")
+
+
+def _merge(wh, fact: str, mark: _dt.datetime | None) -> DataFrame:
+    """Load the fact of the documents up to ``mark``, then merge the later ones.
+
+    Requisitions and invoices count by their last update here.  Without a
+    table store both steps are one plan.
+    """
+    docs = DOCUMENTS[fact]
+    known = docs.known(wh).withColumn("change_time", F.col("updated_at" if docs.statuses else docs.dated).cast("timestamp_ntz"))
+    early = up_to_mark(known, "change_time", mark)
+    prior = docs.rows(wh, facts.posted_receipt_lines(wh, early) if fact == "fact_inventory_receipt" else early)
+    if wh.store is not None:
+        table = FolderTable(wh.store, f"{fact}_merge", facts.LAYOUTS[fact])
+        table.replace(prior, mark=mark)
+        mark = table.mark()
+    late = after_mark(known, "change_time", mark)
+    delta, groups = changed_rows(wh, fact, late, known)
+    if wh.store is None:
+        merged = (merge_upsert(prior, delta, list(facts.LAYOUTS[fact].keys)) if groups is None
+                  else replace_groups(prior, delta, groups))
+    else:
+        newest = late.agg(F.max("change_time")).first()[0]
+        table.merge(wh.store.keep(delta, f"{fact}_delta"), newest or mark,
+                    None if groups is None else wh.store.keep(groups, f"{fact}_lines"))
+        merged = table.rows()
+    return merged.select(*MERGED_COLUMNS[fact])
+
+
+def fact_ap_invoice_merge(wh, mark=MARK) -> DataFrame:
+    """Upsert the lines of invoices updated after ``mark``."""
+    return _merge(wh, "fact_ap_invoice", mark)
+
+
+def fact_purchase_order_merge(wh, mark=MARK) -> DataFrame:
+    """Upsert the lines of orders dated after ``mark``."""
+    return _merge(wh, "fact_purchase_order", mark)
+
+
+def fact_requisition_merge(wh, mark=MARK) -> DataFrame:
+    """Upsert the lines of requisitions updated after ``mark``, late corrections too."""
+    return _merge(wh, "fact_requisition", mark)
+
+
+def fact_inventory_receipt_merge(wh, mark=MARK) -> DataFrame:
+    """Recompute every PO line with a receipt dated after ``mark``."""
+    return _merge(wh, "fact_inventory_receipt", mark)

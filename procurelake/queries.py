@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -476,6 +477,11 @@ def fact_inventory_receipt_merge(spark: SparkSession, base_dir: str) -> DataFram
     return incremental.fact_inventory_receipt_merge(_wh(spark, base_dir))
 
 
+def nightly_fact_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three incremental loads in a row of each fact, from an empty table on, and what each did."""
+    return incremental.nightly_fact_loads(_wh(spark, base_dir), f"nights-{uuid.uuid4().hex}")
+
+
 def dq_equality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows where the merged invoice fact and the full reload differ."""
     wh = _wh(spark, base_dir)

@@ -49,13 +49,31 @@ class TableStore:
         stored = self.spark.read.schema(df.schema).parquet(path)
         done = counts(stored) if counts else stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(None).cast("string").alias("part"), F.lit("loaded").alias("action"), "row_count")
+        self.record(table, version, mark, done)
+        return stored
+
+    def record(self, table: str, version: str, mark: _dt.date | None, done: DataFrame) -> None:
+        """Record what a load did: ``done`` has the columns part, action and row_count."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         (done.select(F.lit(table).alias("table_name"), F.lit(version).alias("version"),
                      F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
                      F.lit(mark.isoformat() if mark else None).cast("string").alias("high_water_mark"),
                      F.col("part").cast("string"), "action", "row_count")
          .write.parquet(os.path.join(self.root, "_loads", version)))
-        return stored
+
+    def _file_system(self, path: str):
+        """Hadoop's file system and path object for ``path``, wherever the store lies."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place
+
+    def exists(self, path: str) -> bool:
+        files, place = self._file_system(path)
+        return files.exists(place)
+
+    def delete_own(self, path: str) -> None:
+        """Delete a folder that the caller wrote itself in this run."""
+        files, place = self._file_system(path)
+        files.delete(place, True)
 
     def loads(self) -> DataFrame:
         """What every recorded load did."""

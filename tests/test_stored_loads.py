@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from procurelake import queries as q
-from procurelake.operators.merge import merge_counts, replace_groups
+from procurelake.operators.merge import replace_groups
 from procurelake.plans import analytics, dimensions, incremental, reports, transforms
+from procurelake.plans.facts import LAYOUTS
 from procurelake.plans.warehouse import Warehouse
+from procurelake.sources.folders import FolderTable
 from procurelake.sources.readers import Sources
 from procurelake.sources.sinks import TableStore
 
@@ -57,6 +59,7 @@ def test_stored_merge_equals_the_plain_one(spark, store, small_dir):
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     done = {r.action: r.row_count for r in
             store.loads().where("table_name = 'fact_ap_invoice_merge'").collect()}
+    assert FolderTable(store, "fact_ap_invoice_merge", LAYOUTS["fact_ap_invoice"]).mark() > incremental.MARK
     assert done["loaded"] + done["inserted"] == a.count()
 
 
@@ -65,8 +68,6 @@ def test_touched_groups_without_new_rows_lose_their_old_ones(spark):
     new = spark.createDataFrame([(1, 10), (4, 10)], "line int, g int")
     touched = spark.createDataFrame([(10,), (20,)], "g int")
     assert sorted(map(tuple, replace_groups(prior, new, touched).collect())) == [(1, 10), (3, 30), (4, 10)]
-    assert {r.action: r.row_count for r in merge_counts(prior, new, ["line"]).collect()} == {
-        "replaced": 1, "inserted": 1}
 
 
 def test_union_by_pattern_sees_every_table_of_the_folder(spark, tmp_path):
@@ -103,3 +104,28 @@ def test_job_state_lies_outside_the_folder_of_one_session(spark, small_dir):
     assert not root.startswith(session_folder)
     assert root.startswith(os.path.dirname(session_folder))
     assert not q._work_dir(spark, small_dir, "streams").startswith(session_folder)
+
+
+def test_nightly_loads_carry_on_from_their_marks_and_end_as_full_reloads(spark, store, small_dir):
+    wh = Warehouse(Sources(spark, small_dir), store=store)
+    log = {(r.fact_name, r.load_no): r for r in incremental.nightly_fact_loads(wh, "nights").collect()}
+    assert len(log) == 12
+    for fact, layout in LAYOUTS.items():
+        stored = FolderTable(store, f"nights/{fact}", layout).rows()
+        full = getattr(wh, fact)
+        columns = [c for c in full.columns if c != "dw_load_datetime"]
+        assert sorted(map(tuple, stored.select(columns).collect()), key=repr) == sorted(
+            map(tuple, full.select(columns).collect()), key=repr), fact
+        first, second, last = (log[fact, n] for n in (1, 2, 3))
+        assert last.fact_rows == full.count() == first.inserted + second.inserted + last.inserted
+        # Later loads take only what changed.
+        assert 0 < last.documents < first.documents / 3 and second.documents < last.documents
+    invoices = {r.invoice_id: r for r in wh.sources.clean("invoices").collect()}.values()
+    changed = [max(r.created_at, r.updated_at) for r in invoices]
+    assert log["fact_ap_invoice", 3].mark == max(changed)
+    day = dt.datetime(2026, 7, 1)
+    seen = [c if c < day else r.created_at for r, c in zip(invoices, changed) if r.created_at < day]
+    assert (log["fact_ap_invoice", 1].documents, log["fact_ap_invoice", 1].mark) == (len(seen), max(seen))
+    again = incremental.load_changes(wh, FolderTable(store, "nights/fact_ap_invoice", LAYOUTS["fact_ap_invoice"]),
+                                     "fact_ap_invoice")
+    assert (again.documents, again.inserted, again.replaced, again.mark) == (0, 0, 0, max(changed))
