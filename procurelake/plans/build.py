@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from procurelake.plans import reports
+from procurelake.plans.lifecycle import lifecycle
 from procurelake.plans.warehouse import Warehouse, default_load_ts
 from procurelake.sources.readers import Sources
 
@@ -130,7 +131,7 @@ class WarehouseBuild:
                    reports.vendor_scorecard):
             fn(wh)
             names.append(fn.__name__)
-        reports.publish(reports.lifecycle(wh), "lifecycle")
+        reports.publish(lifecycle(wh), "lifecycle")
         names.append("lifecycle")
         return names
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.functions.columns import UNKNOWN_SK
-from procurelake.plans import calendar, dimensions
-from procurelake.sources.readers import Sources
+from procurelake.plans import calendar, dimensions, facts
+from procurelake.plans.facts import LAYOUTS
+from procurelake.sources.folders import FolderTable
+from procurelake.sources.readers import Sources, source_version
 from procurelake.sources.sinks import TableStore
 
 
@@ -39,7 +42,20 @@ class Warehouse:
 
     def load(self, df: DataFrame, table: str, **record) -> DataFrame:
         """``df`` as a new stored version of ``table``; as it is without a store."""
-        return df if self.store is None else self.store.load(df, table, **record)
+        if self.store is None:
+            return df
+        if table in LAYOUTS:
+            return self.stored_fact(table).replace(df, source=self.source_version)
+        return self.store.load(df, table, **record)
+
+    def stored_fact(self, name: str) -> FolderTable:
+        """The table of full reloads of a fact."""
+        return FolderTable(self.store, name, replace(LAYOUTS[name], group=()))
+
+    @cached_property
+    def source_version(self) -> str:
+        """Changes when any source file does."""
+        return source_version(self.spark, self.sources.base_dir)
 
     def keep(self, df: DataFrame, table: str) -> DataFrame:
         """``df`` as stored intermediate rows; as it is without a store."""
@@ -115,42 +131,51 @@ class Warehouse:
 
     # ---- facts ------------------------------------------------------------
     def prepare_facts(self) -> "Warehouse":
-        """Load the four facts side by side, for reports that join them.
+        """Have the dimensions and the four facts stored, for reports that join them.
 
-        With a table store the shared lookups and then the facts are written
-        once, so a report's plan starts from stored tables.
+        Tables stored from the same source files are read as they are; only
+        missing ones are built, side by side.
         """
-        def stored(write, names: tuple[str, ...]) -> None:
-            def store(name: str) -> None:
-                self.__dict__[name] = write(getattr(self, name), name)
-            run = inheritable_thread_target(self.spark)(store)
-            with ThreadPoolExecutor(max_workers=len(names)) as pool:
-                list(pool.map(run, names))
+        def each(work, names) -> None:
+            if names:
+                with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                    list(pool.map(inheritable_thread_target(self.spark)(work), names))
+
+        def dimension(name: str) -> None:
+            path = self.store.keep_once(lambda: getattr(self, name), name, self.source_version)
+            self.__dict__[name] = self.spark.read.parquet(path)
+
+        def lookup(name: str) -> None:
+            self.__dict__[name] = self.keep(getattr(self, name), name)
+
+        def fact(name: str) -> None:
+            self.__dict__[name] = self.load(getattr(self, name), name)
 
         if self.store is not None and not self._facts_stored:
-            self.prepare()
-            stored(self.keep, ("vendor_keys", "item_keys", "employee_keys"))
-            stored(self.load, ("fact_requisition", "fact_purchase_order",
-                               "fact_inventory_receipt", "fact_ap_invoice"))
+            states = {name: self.stored_fact(name).state() for name in LAYOUTS}
+            missing = [n for n, state in states.items() if state is None or state["source"] != self.source_version]
+            each(dimension, ["dim_vendor", "dim_product", "dim_employee"])
+            for name in set(LAYOUTS).difference(missing):
+                self.__dict__[name] = self.stored_fact(name).rows()
+            if missing:
+                self.prepare()
+                each(lookup, ["vendor_keys", "item_keys", "employee_keys"])
+                each(fact, missing)
             self._facts_stored = True
         return self
 
     @cached_property
     def fact_ap_invoice(self) -> DataFrame:
-        from procurelake.plans.facts import fact_ap_invoice
-        return fact_ap_invoice(self)
+        return facts.fact_ap_invoice(self)
 
     @cached_property
     def fact_purchase_order(self) -> DataFrame:
-        from procurelake.plans.facts import fact_purchase_order
-        return fact_purchase_order(self)
+        return facts.fact_purchase_order(self)
 
     @cached_property
     def fact_requisition(self) -> DataFrame:
-        from procurelake.plans.facts import fact_requisition
-        return fact_requisition(self)
+        return facts.fact_requisition(self)
 
     @cached_property
     def fact_inventory_receipt(self) -> DataFrame:
-        from procurelake.plans.facts import fact_inventory_receipt
-        return fact_inventory_receipt(self)
+        return facts.fact_inventory_receipt(self)

@@ -25,10 +25,12 @@ from procurelake.plans import (
     linking,
     models,
     profile,
+    publication,
     rejects,
     reports,
     transforms,
 )
+from procurelake.plans import lifecycle as plans_lifecycle
 from procurelake.plans.warehouse import Warehouse
 from procurelake.session import ensure_checkpoint_dir
 from procurelake.sources.readers import Sources, source_version
@@ -190,8 +192,13 @@ def receipt_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requisition-to-invoice lifecycle per PO line, 64 columns."""
-    return reports.lifecycle(_wh(spark, base_dir).prepare_facts())
+    """Request, order, receipts and invoices of every order line side by side, 64 columns."""
+    return plans_lifecycle.lifecycle(_wh(spark, base_dir).prepare_facts())
+
+
+def report_publication(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five warehouse reports as lasting catalog tables, and their rows."""
+    return publication.publish_reports(_wh(spark, base_dir))
 
 
 # ---- data-quality checks ------------------------------------------------------

@@ -33,6 +33,17 @@ class TableStore:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def keep_once(self, build: Callable[[], DataFrame], table: str, source: str) -> str:
+        """The folder of rows that ``build`` gives for one state of the sources, written on first use."""
+        path = os.path.join(self.root, table, f"source={source}")
+        files, done = self._file_system(os.path.join(path, "*", "_SUCCESS"))
+        found = files.globStatus(done)
+        if found:
+            return found[0].getPath().getParent().toString()
+        path = os.path.join(path, uuid.uuid4().hex)
+        build().write.parquet(path)
+        return path
+
     def load(self, df: DataFrame, table: str, mark: _dt.date | None = None,
              counts: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Store a load as the newest version of ``table`` and record it.

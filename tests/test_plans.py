@@ -19,11 +19,13 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "Map
 # Jobs that run a stream, train a model or write tables while they are built.
 SIDE_EFFECT_JOBS = {"receipt_stream_totals", "invoice_status_stream_upsert",
                     "weekly_late_deliveries_stream", "invoice_dispute_model",
-                    "delivery_delay_model", "warehouse_build", "dq_warehouse_audit"}
+                    "delivery_delay_model", "warehouse_build", "dq_warehouse_audit",
+                    "nightly_fact_loads", "report_publication"}
 
 JOBS = sorted(n for n, f in inspect.getmembers(q, inspect.isfunction)
               if f.__module__ == q.__name__ and not n.startswith("_")
               and list(inspect.signature(f).parameters) == ["spark", "base_dir"]
+              and inspect.signature(f).return_annotation == "DataFrame"
               and n not in SIDE_EFFECT_JOBS)
 
 

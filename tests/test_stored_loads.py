@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from procurelake import queries as q
 from procurelake.operators.merge import replace_groups
-from procurelake.plans import analytics, dimensions, incremental, reports, transforms
+from procurelake.plans import analytics, dimensions, incremental, lifecycle, publication, reports, transforms
 from procurelake.plans.facts import LAYOUTS
 from procurelake.plans.warehouse import Warehouse
 from procurelake.sources.folders import FolderTable
@@ -129,3 +129,26 @@ def test_nightly_loads_carry_on_from_their_marks_and_end_as_full_reloads(spark,
     again = incremental.load_changes(wh, FolderTable(store, "nights/fact_ap_invoice", LAYOUTS["fact_ap_invoice"]),
                                      "fact_ap_invoice")
     assert (again.documents, again.inserted, again.replaced, again.mark) == (0, 0, 0, max(changed))
+
+
+def test_published_reports_are_read_by_name_and_written_once(spark, store, small_dir):
+    wh = Warehouse(Sources(spark, small_dir), store=store)
+    counts = {r.report_name: r.row_count for r in publication.publish_reports(wh).collect()}
+    reader = spark.newSession()
+    direct = lifecycle.lifecycle(Warehouse(Sources(spark, small_dir)))
+    assert counts["lifecycle"] == reader.table("lifecycle").count() == direct.count()
+    assert reader.table("lifecycle").exceptAll(direct).count() == 0
+    folders = {name: reader.table(name).inputFiles() for name in counts}
+    loads = store.loads().count()
+    later = Warehouse(Sources(spark, small_dir), store=store)
+    assert {r.report_name: r.row_count for r in publication.publish_reports(later).collect()} == counts
+    later.prepare_facts()
+    assert {name: reader.table(name).inputFiles() for name in counts} == folders and store.loads().count() == loads
+
+
+def test_a_table_of_somebody_else_is_not_replaced(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "mine"))
+    spark.sql(f"CREATE TABLE spark_catalog.default.not_a_report USING parquet LOCATION '{tmp_path / 'mine'}'")
+    with pytest.raises(publication.NameTakenError):
+        publication._register(spark, "not_a_report", str(tmp_path / "other"))
+    assert spark.table("not_a_report").count() == 1
