@@ -3,9 +3,10 @@
 Karmarkar-Karp differencing: a partial partition is a list of subset sums,
 one per shard.  The two partial partitions with the largest spread are
 combined again and again, one's largest subset with the other's smallest, so
-their differences cancel.  Groups of equal texts are dealt into blocks, each
-block is differenced in its own task, and the blocks' partial partitions (one
-sum per shard and block) are then differenced with each other in the same way.
+their differences cancel.  The first partial partitions are groups of equal
+texts: every large one by itself, and the small ones in parcels far smaller
+than a shard.  The size of a parcel follows the table, so their number, and
+with it the work that is not spread over tasks, has a fixed bound.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,67 +61,40 @@ def difference(partials: np.ndarray) -> np.ndarray:
     return out
 
 
-def deal_block(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each size: neighbours in the sorted order form the first
-    partial partitions, one size per shard, which differencing then combines."""
-    order = np.argsort(-sizes, kind="stable")
-    rows = -(-len(sizes) // shards)
-    table = np.zeros(rows * shards, np.int64)
-    table[:len(sizes)] = sizes[order]
-    shard = np.empty(len(sizes), np.int32)
-    shard[order] = difference(table.reshape(rows, shards)).ravel()[:len(sizes)]
-    return shard
-
-
-def shard_documents(docs: DataFrame, shards: int = 40, block_groups: int = 200_000,
+def shard_documents(docs: DataFrame, shards: int = 40, parcels: int = 10_000,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Assign every row to a shard so that the shards' bytes are near equal.
 
-    Equal texts share a shard (NULL texts count as one text of no bytes).  A
-    text whose copies together exceed a whole shard cannot; its copies are then
-    dealt one by one.
+    Equal texts share a shard (NULL texts count as one text of no bytes), also
+    when their copies together exceed an even share; the other shards are then
+    even among themselves.  Small groups are dealt in about ``parcels`` parcels.
     Returns doc_id, size (text bytes plus 16), text_crc32, shard and slot
     (0, 1, ... within the shard).  Repeated rows keep a slot each.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    digest = F.sha2(text, 256)
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
         (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.sha2(text, 256).alias("digest")).checkpoint()
-
-    groups = rows.groupBy("digest").agg(F.sum("size").alias("size"))
-    total, n_groups = groups.agg(F.sum("size"), F.count(F.lit(1))).first()
-    per_shard = (total or 0) / shards
-    # Fewer groups than shards can exceed a shard's size.
-    large = [r["digest"] for r in groups.where(F.col("size") > per_shard).collect()]
-    rows = rows.withColumn("unit", F.when(F.col("digest").isin(large), F.xxhash64("doc_id"))
-                           .otherwise(F.lit(0).cast("long")))
-
-    blocks = max(1, -(-int(n_groups) // block_groups), min(12, int(n_groups) // 5_000))
-
-    def deal(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["digest", "unit"], ignore_index=True)
-        return block.assign(subset=deal_block(block["size"].to_numpy(), shards))
-
-    dealt = (rows.groupBy("digest", "unit").agg(F.sum("size").alias("size"))
-             .withColumn("block", F.pmod(F.xxhash64("digest", "unit"), F.lit(blocks)).cast("int"))
-             .groupBy("block")
-             .applyInPandas(deal, "digest string, unit long, size long, block int, subset int")
-             .checkpoint())
-    sums = dealt.groupBy("block", "subset").agg(F.sum("size").alias("size")).collect()
-    partials = np.zeros((blocks, shards), np.int64)
-    for r in sums:
-        partials[r["block"], r["subset"]] = r["size"]
-    joined = difference(partials)
-    plan = spark.createDataFrame(
-        pd.DataFrame({"block": np.repeat(np.arange(blocks), shards),
-                      "subset": np.tile(np.arange(shards), blocks), "shard": joined.ravel()}),
-        "block int, subset int, shard int")
-    # One row per block and shard, so the plan is small whatever the input.
-    placed = dealt.join(F.broadcast(plan), ["block", "subset"]).select("digest", "unit", "shard")
-    out = rows.join(placed, ["digest", "unit"]).select("doc_id", "size", "text_crc32", "shard")
+        F.crc32(text).alias("text_crc32"), digest.alias("digest"),
+        F.pmod(F.xxhash64(digest), F.lit(parcels)).cast("int").alias("parcel")).checkpoint()
+
+    groups = rows.groupBy("digest", "parcel").agg(F.sum("size").alias("size"))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    large = F.col("size") * parcels > total              # fewer than ``parcels`` groups can be
+    items = (groups.groupBy(F.when(large, F.col("digest")).alias("digest"), F.when(~large, F.col("parcel")).alias("parcel"))
+             .agg(F.sum("size").alias("size")).toPandas()
+             .sort_values(["size", "digest", "parcel"], ascending=False, ignore_index=True))
+    partials = np.zeros((len(items), shards), np.int64)
+    partials[:, 0] = items["size"]
+    items["shard"] = difference(partials)[:, 0] if len(items) else 0
+    alone = items["digest"].notna()
+    whole = spark.createDataFrame(items.loc[alone, ["digest", "shard"]], "digest string, own int")
+    dealt = spark.createDataFrame(items.loc[~alone, ["parcel", "shard"]].astype(int), "parcel int, shared int")
+    out = (rows.join(F.broadcast(whole), "digest", "left").join(F.broadcast(dealt), "parcel", "left")
+           .select("doc_id", "size", "text_crc32", F.coalesce("own", "shared").alias("shard")))
 
     ranked = assign_dense_keys(out, "slot", ["shard", "doc_id", "text_crc32"], start=0)
     starts = ranked.groupBy("shard").agg(F.min("slot").alias("_start"))
