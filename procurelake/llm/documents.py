@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,21 @@ from pyspark.sql import functions as F
 from procurelake.session import ship_package
 
 
+_worker_memory: dict[str, Any] = {}
+
+
+def worker_memory(name: str, build: Callable[[], Any]) -> Any:
+    """What one operator remembers in a Python worker, made on first use.
+
+    Spark reuses its workers, so the memory of the operator before is dropped;
+    otherwise the stages of a pipeline would add theirs up.
+    """
+    if name not in _worker_memory:
+        _worker_memory.clear()
+        _worker_memory[name] = build()
+    return _worker_memory[name]
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
     ship_package(spark)

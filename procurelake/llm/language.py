@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.llm.documents import read_documents
+from procurelake.llm.documents import read_documents, worker_memory
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -107,14 +107,11 @@ class _WordRows(dict):
         return self.used + n <= len(self.scores)
 
 
-_rows: dict[str, _WordRows] = {}
-
-
 def _word_rows(model: LanguageModel, n: int) -> _WordRows:
-    if model.key not in _rows or not _rows[model.key].room_for(n):
-        _rows.clear()
-        _rows[model.key] = _WordRows(model)
-    return _rows[model.key]
+    rows = worker_memory(f"words {model.key}", lambda: [_WordRows(model)])
+    if not rows[0].room_for(n):
+        rows[0] = _WordRows(model)
+    return rows[0]
 
 
 def predict(text: str | None, model: LanguageModel) -> tuple[str, float]:

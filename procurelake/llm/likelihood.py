@@ -79,13 +79,16 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def encode_texts(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Symbols per text, sums over its frequent words, and the keys of the others."""
+    """Symbols per text, sums over its frequent words, and the keys of the others.
+
+    ``rows`` has the columns id, learn and keys; id and learn come along.
+    """
     sent = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = sent.value
         for batch in batches:
-            column = batch.column(1)
+            column = batch.column(2)
             keys, ends = column.flatten().to_numpy(zero_copy_only=False), column.offsets.to_numpy()
             ends = ends - ends[0]
             at = np.searchsorted(v.keys, keys)
@@ -101,16 +104,16 @@ def encode_texts(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             starts = ends[:-1]
             rest = np.concatenate([[0], np.cumsum(~known)])[ends].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(np.diff(ends).astype(np.int64)),
+                batch.column(0), batch.column(1), pa.array(np.diff(ends).astype(np.int64)),
                 pa.array(np.add.reduceat(known.astype(np.int64), starts) if len(starts) else []).cast(pa.int64()),
                 pa.array(np.add.reduceat(logs, starts) if len(starts) else []).cast(pa.float64()),
                 pa.array(np.add.reduceat(cost, starts) if len(starts) else []).cast(pa.float64()),
                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(symbols)),
                 pa.ListArray.from_arrays(pa.array(rest), pa.array(keys[~known]))],
-                ["row", "n_tokens", "frequent", "log_counts", "log_shares", "symbols", "rare"])
+                ["id", "learn", "n_tokens", "frequent", "log_counts", "log_shares", "symbols", "rare"])
 
-    return rows.select("row", "keys").mapInArrow(
-        encode, "row long, n_tokens long, frequent long, log_counts double, log_shares double, "
+    return rows.select("id", "learn", "keys").mapInArrow(
+        encode, f"id {rows.schema['id'].dataType.simpleString()}, learn boolean, n_tokens long, frequent long, log_counts double, log_shares double, "
                 "symbols array<smallint>, rare array<long>")
 
 
@@ -202,8 +205,9 @@ def baum_welch_step(texts: DataFrame, model: MarkovModel) -> tuple[MarkovModel,
                 counts, found = expected_counts(batch.column(0), sent.value)
                 total[:-1] += counts
                 total[-1, 0] += found
+        found = np.flatnonzero(total.any(axis=1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(total), dtype=np.int32)), *map(pa.array, total.T.copy())],
+            [pa.array(found), *map(pa.array, total[found].T.copy())],
             ["item", *[f"s{i}" for i in range(k)]])
 
     sums = (texts.select("symbols").mapInArrow(count, "item int, " + ", ".join(f"s{i} double" for i in range(k)))
@@ -243,31 +247,29 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs.withColumn(id_col, F.struct(F.col(id_col).alias("id"), learn.alias("learn"))),
                         id_col, text_col)
-    rows = texts.select("doc_id.id", "doc_id.learn", F.monotonically_increasing_id().alias("row"),
-                        word_keys(F.col("text")).alias("keys"))
+    rows = texts.select("doc_id.id", "doc_id.learn", word_keys(F.col("text")).alias("keys"))
     counts = (rows.where("learn").select(F.explode("keys").alias("key")).groupBy("key")
               .agg(F.count(F.lit(1)).alias("n")).checkpoint())
     vocabulary = build_vocabulary(counts)
-    encoded = encode_texts(rows, vocabulary).checkpoint()
-    marks = rows.select("row", F.col("id").alias("doc_id"), "learn").checkpoint()
-    model = train_markov(encoded.join(marks.where("learn").select("row"), "row", "left_semi")
-                         .select("symbols").checkpoint(), vocabulary.n_symbols)
+    # Rows get their numbers once stored, so a second read cannot give others.
+    encoded = encode_texts(rows, vocabulary).checkpoint().withColumn("row", F.monotonically_increasing_id())
+    model = train_markov(encoded.where("learn").select("symbols"), vocabulary.n_symbols)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(log_likelihoods(batch.column(5), sent.value))],
-                ["row", "n_tokens", "frequent", "log_counts", "log_shares", "log_symbols"])
+                [*batch.columns[:7], pa.array(log_likelihoods(batch.column(7), sent.value))],
+                ["row", "doc_id", "learn", "n_tokens", "frequent", "log_counts", "log_shares", "log_symbols"])
 
-    scored = encoded.drop("rare").mapInArrow(
-        score, "row long, n_tokens long, frequent long, log_counts double, log_shares double, log_symbols double")
+    scored = encoded.select("row", "id", "learn", "n_tokens", "frequent", "log_counts", "log_shares", "symbols").mapInArrow(
+        score, f"row long, doc_id {rows.schema['id'].dataType.simpleString()}, learn boolean, n_tokens long, frequent long, log_counts double, log_shares double, log_symbols double")
     # Words too rare to travel with the model find their counts by a join.
     rare = (encoded.select("row", F.explode("rare").alias("key")).join(counts, "key")
             .groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 1.0)).alias("logs")))
     more = F.coalesce("logs", F.lit(0.0))
     mass = F.lit(float(np.log10(vocabulary.tokens + vocabulary.words + 1)))
-    return (scored.join(marks, "row").join(rare, "row", "left").select(
+    return (scored.join(rare, "row", "left").select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens",
         (F.col("frequent") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),

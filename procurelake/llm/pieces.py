@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from procurelake.llm.documents import id_and_text, read_documents
+from procurelake.llm.documents import id_and_text, read_documents, worker_memory
 
 MARK = "▁"                  # how SentencePiece writes a space
 TABLE_BYTES = 128 << 20          # about what the table of a worker may take
@@ -28,8 +28,6 @@ GROUP = 1 << 20                  # characters whose words are looked up at once
 _marked_word = re.compile(" +[^ ]*")
 _word_end = re.compile("[^ ] ")
 
-_codecs: dict[str, "PieceCodec"] = {}
-
 
 def marked_slices(texts: list[str]) -> Iterator[list[tuple[int, str]]]:
     """(row, text with its first mark) in groups of about ``GROUP`` characters.
@@ -100,9 +98,7 @@ class PieceCodec:
 
 def codec(path: str) -> PieceCodec:
     """The codec of a model file, loaded once per Python worker."""
-    if path not in _codecs:
-        _codecs[path] = PieceCodec(path)
-    return _codecs[path]
+    return worker_memory(f"pieces {path}", lambda: PieceCodec(path))
 
 
 def small_slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:

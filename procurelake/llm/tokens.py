@@ -11,12 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.llm.documents import id_and_text, read_documents, text_batches
+from procurelake.llm.documents import id_and_text, read_documents, text_batches, worker_memory
 
-# Words a Python worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_500_000
-
-_encoders: dict[str, "TextEncoder"] = {}
+# About what the words that a Python worker remembers may take; a full memory is emptied.
+REMEMBERED_BYTES = 128 << 20
 
 
 class TextEncoder:
@@ -37,6 +35,7 @@ class TextEncoder:
         a, b, both, blank = self._encode(["one", "two.", "one two.", " \n "])
         self.by_word = blank == b"" and both == a + b
         self._known: dict[str, bytes] = {}
+        self._held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
@@ -49,18 +48,18 @@ class TextEncoder:
         # notion of white space includes them.
         words = [t.replace("\n", " ").split(" ") for t in texts]
         new = list(set().union(*words).difference(self._known))
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
+        size = 3 * sum(map(len, new)) + 180 * len(new)
+        if self._held + size > REMEMBERED_BYTES:
             self._known.clear()
-            new = list(set().union(*words))
+            new, self._held = list(set().union(*words)), 0
+        self._held += size
         self._known.update(zip(new, self._encode(new)))
         return [b"".join(map(self._known.__getitem__, w)) for w in words]
 
 
 def encoder(path: str) -> TextEncoder:
     """The encoder for a vocabulary file, loaded once per Python worker."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    return worker_memory(f"encoder {path}", lambda: TextEncoder(path))
 
 
 def encoded_parts(texts: pa.Array, path: str) -> Iterator[tuple[int, bytes]]:
