@@ -191,10 +191,10 @@ def expected_counts(column: pa.Array, model: MarkovModel) -> tuple[np.ndarray, f
     return np.vstack([starts, moves, emits]), float(total)
 
 
-def baum_welch_step(texts: DataFrame, model: MarkovModel) -> tuple[MarkovModel, float]:
-    """One round: every partition sums its expected counts, Spark adds them up.
+def sum_counts(texts: DataFrame, model: MarkovModel) -> np.ndarray:
+    """Expected counts of all texts: every partition sums its own, Spark adds them up.
 
-    Returns the better model and the log10 probability under the given one.
+    The last row holds the texts' log10 probability.
     """
     k, sent = len(model.start), texts.sparkSession.sparkContext.broadcast(model)
 
@@ -215,23 +215,34 @@ def baum_welch_step(texts: DataFrame, model: MarkovModel) -> tuple[MarkovModel,
     total = np.zeros((2 + k + len(model.emit), k))
     if len(sums):
         total[sums["item"]] = sums.drop(columns="item").to_numpy()
-    share = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
-    better = MarkovModel(share(total[0] + 0.1, 0), share(total[1:k + 1] + 0.1, 1), share(total[k + 1:-1] + 0.02, 0))
-    return better, float(total[-1, 0])
+    return total
 
 
-def train_markov(texts: DataFrame, n_symbols: int, settled: float = 1e-4, seed: int = 11) -> MarkovModel:
-    """Baum-Welch over every text, until a round gains less than the share ``settled`` of the log probability.
+def estimate(counts: np.ndarray) -> MarkovModel:
+    """The model that the expected counts suggest."""
+    k, share = counts.shape[1], lambda x, axis: x / x.sum(axis=axis, keepdims=True)
+    return MarkovModel(share(counts[0] + 0.1, 0), share(counts[1:k + 1] + 0.1, 1), share(counts[k + 1:-1] + 0.02, 0))
 
-    ``texts`` has a column symbols and is read once per round.
+
+def train_markov(texts: DataFrame, n_symbols: int, settled: float = 1e-4, parts: int = 8, seed: int = 11) -> MarkovModel:
+    """Baum-Welch over every text, until a pass gains less than the share ``settled`` of the log probability.
+
+    A pass takes the texts in ``parts``.  After each part its new counts
+    replace those of the pass before and the model is estimated again from
+    the counts of all parts, so it settles in fewer passes.  ``texts`` holds
+    stored rows with a column symbols.
     """
     random = np.random.default_rng(seed)
     emit = random.dirichlet(np.full(n_symbols, 1.0), STATES).T + 1.0 / n_symbols
     move = np.full((STATES, STATES), 0.3 / STATES) + 0.7 * np.eye(STATES)
     model = MarkovModel(np.full(STATES, 1 / STATES), move / move.sum(1, keepdims=True), emit / emit.sum(0))
-    before = -np.inf
+    numbered = texts.withColumn("_part", F.monotonically_increasing_id() % parts)
+    before, counts = -np.inf, {}
     while True:
-        model, total = baum_welch_step(texts, model)
+        for part in range(parts):
+            counts[part] = sum_counts(numbered.where(F.col("_part") == part), model)
+            model = estimate(sum(counts.values()))
+        total = sum(c[-1, 0] for c in counts.values())
         if total - before <= settled * abs(total):
             return model
         before = total
