@@ -48,3 +48,21 @@ def assign_dense_keys(df: DataFrame, key_col: str, order_by: list[str | Column],
     return (positioned.join(F.broadcast(offsets), "_pl_part")
             .withColumn(key_col, (start_col + F.col("_pl_off") + F.col("_pl_pos")).cast("long"))
             .drop("_pl_mid", "_pl_part", "_pl_pos", "_pl_off"))
+
+
+def beside(df: DataFrame, name: str, column: str, order_by: list[str | Column], step: int = -1,
+           stretch: int = 1_000_000) -> DataFrame:
+    """``df`` with ``column`` of the row before (``step`` -1) or after (1) in the order of the whole table.
+
+    A window over a whole table runs in one task.  Here the numbered rows are
+    taken in stretches, and the last (or first) row of each stretch is also
+    given to its neighbour.  Rows that tie keep one fixed order.
+    """
+    place, edge = F.col("_place"), (stretch - 1 if step < 0 else 0)
+    rows = assign_dense_keys(df, "_place", order_by, start=0)
+    own = rows.withColumns({"_stretch": F.floor(place / stretch), "_guest": F.lit(False)})
+    guests = rows.where(place % stretch == edge).withColumns(
+        {"_stretch": F.floor(place / stretch) - step, "_guest": F.lit(True)})
+    return (own.unionByName(guests)
+            .withColumn(name, F.lag(column, -step).over(Window.partitionBy("_stretch").orderBy("_place")))
+            .where(~F.col("_guest")).drop("_place", "_stretch", "_guest"))

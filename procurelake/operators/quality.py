@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.functions.columns import ntz_lit
+from procurelake.operators.keys import beside
 
 
 def _col(c: str | Column) -> Column:
@@ -134,14 +135,12 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str,
     lower, then upper) does not start after (gaps 'required'), exactly at
     (gaps 'not_allowed') or at/after (gaps 'allowed') this upper bound.  The
     last range of a partition skips the second test.  Without a partition
-    the window spans the whole table, so pass one for large data.
+    the ranges of the whole table follow each other.
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError(f"gaps must be allowed, not_allowed or required, not {gaps!r}")
     g = _groups(partition_by)
-    w = Window.partitionBy(*g).orderBy(F.col(lower), F.col(upper))
     lo, up = F.col(lower), F.col(upper)
-    nxt = F.lead(lower).over(w)
     proper = (lo <= up) if zero_length_range_allowed else (lo < up)
     if gaps == "required":
         follows = up < F.col("_next_lower")
@@ -149,7 +148,8 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str,
         follows = up == F.col("_next_lower")
     else:
         follows = up <= F.col("_next_lower")
-    marked = df.withColumn("_next_lower", nxt)
+    marked = (df.withColumn("_next_lower", F.lead(lower).over(Window.partitionBy(*g).orderBy(lo, up))) if g
+              else beside(df, "_next_lower", lower, [lo, up], step=1))
     first = marked.where(~F.coalesce(proper, F.lit(False))).withColumn(
         "failed_test", F.lit("lower_below_upper"))
     second = marked.where(F.col("_next_lower").isNotNull() & ~F.coalesce(follows, F.lit(False)))
@@ -166,9 +166,9 @@ def sequential_values(df: DataFrame, column: str, interval=1,
     step is a time interval.  The first row of each group passes.
     """
     g = _groups(group_by)
-    w = Window.partitionBy(*g).orderBy(*(order_by or [column]))
-    prev_name = f"previous_{column}"
-    marked = df.withColumn(prev_name, F.lag(column).over(w))
+    order, prev_name = order_by or [column], f"previous_{column}"
+    marked = (df.withColumn(prev_name, F.lag(column).over(Window.partitionBy(*g).orderBy(*order))) if g
+              else beside(df, prev_name, column, order))
     if datepart:
         expected = F.timestamp_add(datepart, F.lit(interval), F.col(prev_name))
         ok = F.col(column) == expected

@@ -9,12 +9,13 @@ never puts more than its calendar into one group.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.operators.graph import connected_components
-from procurelake.operators.keys import assign_dense_keys
+from procurelake.operators.keys import assign_dense_keys, beside
 from procurelake.operators.reshape import deduplicate
 from procurelake.plans.dimensions import DIM_VENDOR_SQL
 from procurelake.session import ensure_checkpoint_dir
@@ -422,3 +423,56 @@ FROM purchase_orders o LEFT JOIN c USING (vendor_id)
 LEFT JOIN dim v ON v.vendor_bk = c.code AND o.po_date BETWEEN v.effective_start AND v.effective_end
 LEFT JOIN dim n ON n.vendor_bk = c.code AND n.is_current
 """
+
+
+# Where each kind of document keeps its number.
+DOCUMENT_NUMBERS = {
+    "requisition": ("requisitions", "requisition_number"),
+    "purchase_order": ("purchase_orders", "po_number"),
+    "goods_receipt": ("goods_receipts", "gr_number"),
+    "invoice": ("invoices", "internal_invoice_ref"),
+}
+
+
+def document_number_gaps(s: Sources) -> DataFrame:
+    """Unbroken runs of document numbers, numbers used twice, and numbers missing before each run.
+
+    The number is what follows the last dash; documents without one are set
+    aside.  Within a run a number grows as its place in the sorted table does,
+    so their difference names the run and no task needs to see a whole one.
+    """
+    texts = reduce(DataFrame.unionByName, (
+        s.clean(table).select(F.lit(kind).alias("doc_type"), F.regexp_extract(column, r"-([0-9]{1,18})\z", 1).alias("digits"))
+        for kind, (table, column) in DOCUMENT_NUMBERS.items()))
+    numbers = (texts.where("digits != ''").groupBy("doc_type", F.col("digits").cast("long").alias("number"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    placed = assign_dense_keys(numbers, "place", ["doc_type", "number"])
+    runs = placed.groupBy("doc_type", (F.col("number") - F.col("place")).alias("run")).agg(
+        F.min("number").alias("first_number"), F.max("number").alias("last_number"), F.sum("n").alias("documents"),
+        F.sum(F.col("n") - 1).alias("repeated"))
+    before = beside(runs.withColumn("end", F.struct("doc_type", "last_number")), "before", "end",
+                    ["doc_type", "first_number"])
+    return before.select(
+        "doc_type", "first_number", "last_number", "documents", "repeated",
+        F.when(F.col("before.doc_type") == F.col("doc_type"), F.col("first_number") - F.col("before.last_number") - 1)
+        .alias("missing_before"))
+
+
+DOCUMENT_NUMBER_GAPS_SQL = """
+WITH texts AS (
+  SELECT 'requisition' AS doc_type, requisition_number AS t FROM requisitions
+  UNION ALL SELECT 'purchase_order', po_number FROM purchase_orders
+  UNION ALL SELECT 'goods_receipt', gr_number FROM goods_receipts
+  UNION ALL SELECT 'invoice', internal_invoice_ref FROM invoices),
+numbers AS (
+  SELECT doc_type, CAST(regexp_extract(t, '-([0-9]{1,18})$', 1) AS BIGINT) AS number, count(*) AS n
+  FROM texts WHERE regexp_matches(t, '-[0-9]{1,18}$') GROUP BY ALL),
+starts AS (
+  SELECT *, number - lag(number) OVER (PARTITION BY doc_type ORDER BY number) - 1 AS missing FROM numbers),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE missing IS DISTINCT FROM 0) OVER (PARTITION BY doc_type ORDER BY number) AS run
+  FROM starts)
+SELECT doc_type, min(number) AS first_number, max(number) AS last_number, CAST(sum(n) AS BIGINT) AS documents,
+       CAST(sum(n - 1) AS BIGINT) AS repeated, arg_min(missing, number) FILTER (WHERE missing <> 0) AS missing_before
+FROM runs GROUP BY doc_type, run
+"""

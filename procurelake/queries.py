@@ -457,6 +457,11 @@ def reporting_line_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return controls.reporting_line_spend(Sources(spark, base_dir))
 
 
+def document_number_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of document numbers, with numbers missing between them and used twice."""
+    return controls.document_number_gaps(Sources(spark, base_dir))
+
+
 def vendor_version_at_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """The vendor version valid on each order's date, next to the current one."""
     wh = _wh(spark, base_dir)
