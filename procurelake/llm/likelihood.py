@@ -224,19 +224,19 @@ def estimate(counts: np.ndarray) -> MarkovModel:
     return MarkovModel(share(counts[0] + 0.1, 0), share(counts[1:k + 1] + 0.1, 1), share(counts[k + 1:-1] + 0.02, 0))
 
 
-def train_markov(texts: DataFrame, n_symbols: int, settled: float = 1e-4, parts: int = 8, seed: int = 11) -> MarkovModel:
+def train_markov(texts: DataFrame, n_symbols: int, settled: float = 1e-4, parts: int = 4, seed: int = 11) -> MarkovModel:
     """Baum-Welch over every text, until a pass gains less than the share ``settled`` of the log probability.
 
-    A pass takes the texts in ``parts``.  After each part its new counts
-    replace those of the pass before and the model is estimated again from
-    the counts of all parts, so it settles in fewer passes.  ``texts`` holds
-    stored rows with a column symbols.
+    A pass takes the texts in ``parts``, each some partitions of the table.
+    After each part its new counts replace those of the pass before and the
+    model is estimated again from the counts of all parts, so it settles in
+    fewer passes.  ``texts`` holds stored rows with a column symbols.
     """
     random = np.random.default_rng(seed)
     emit = random.dirichlet(np.full(n_symbols, 1.0), STATES).T + 1.0 / n_symbols
     move = np.full((STATES, STATES), 0.3 / STATES) + 0.7 * np.eye(STATES)
     model = MarkovModel(np.full(STATES, 1 / STATES), move / move.sum(1, keepdims=True), emit / emit.sum(0))
-    numbered = texts.withColumn("_part", F.monotonically_increasing_id() % parts)
+    numbered = texts.withColumn("_part", F.spark_partition_id() % parts)
     before, counts = -np.inf, {}
     while True:
         for part in range(parts):
