@@ -28,6 +28,7 @@ from procurelake.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 BANDS, BAND_PLACES = 24, 5
+MOST_WEIGHT = 1.25               # of a shingle that is repeated without end
 _GOLD, _MIX1, _MIX2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -42,8 +43,12 @@ def weighted_shingles(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
     """(document, shingle, weight) of every different shingle.
 
     ``words`` holds the word hashes of all documents in a row.  A document of
-    fewer than five words is one shingle; one without words has none.  The
-    weight grows with the logarithm of how often the shingle occurs.
+    fewer than five words is one shingle; one without words has none.
+
+    The weight grows from 1 towards ``MOST_WEIGHT`` with the number of
+    occurrences.  Two sets with a share s of common shingles therefore have a
+    probability Jaccard similarity of at least s / ``MOST_WEIGHT``, however
+    often one of the texts repeats a line.
     """
     doc = np.repeat(np.arange(len(sizes)), sizes)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))     # words up to the end
@@ -58,7 +63,7 @@ def weighted_shingles(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
     use = (left >= SHINGLE_WORDS) | first
     doc, hashed = doc[use], hashed[use]
     _, at, n = np.unique(_mix(hashed + doc.astype(np.uint64) * _GOLD), return_index=True, return_counts=True)
-    return doc[at], hashed[at], 1.0 + np.log(n)
+    return doc[at], hashed[at], MOST_WEIGHT - (MOST_WEIGHT - 1.0) / n
 
 
 def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int,
@@ -185,10 +190,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, text_col: s
             .select("band", F.col("hub.node").alias("hub")))
     tried = _pairs(buckets.join(hubs, "band").where("node != hub"), "node", "hub").checkpoint()
     links = _verified(tried, sets, similarity).checkpoint()
-    # Far fewer equal places than the similarity predicts (4.5 deviations)
-    # rule a pair out before it is formed.
-    places = BANDS * BAND_PLACES
-    least = places * similarity - 4.5 * (places * similarity * (1 - similarity)) ** 0.5
+    # Far fewer equal places than the lowest weighted similarity of such a pair
+    # predicts (4.5 deviations) rule it out before it is formed.
+    places, expected = BANDS * BAND_PLACES, similarity / MOST_WEIGHT
+    least = places * expected - 4.5 * (places * expected * (1 - expected)) ** 0.5
     mixed = (_with_classes(buckets, links).join(signed.select("node", "marks"), "node").join(sets, "node"))
     others = mixed.select(*[F.col(c).alias(f"other_{c}") for c in mixed.columns])
     equal = F.size(F.filter(F.zip_with("marks", "other_marks", lambda a, b: a == b), lambda same: same))
