@@ -4,6 +4,9 @@ The benchmark items form a BM25 inverted index.  Passages of every document
 are the queries; block-max WAND skips passages and postings that cannot reach
 the threshold and returns every item that does.  A hit counts when the passage
 also repeats the item's question, as five-word shingles, and its answer.
+
+Every item is searched in passages that suit its own length, so a long item
+does not change where a short one is found.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -21,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm.documents import id_and_text, read_documents
+from procurelake.session import ensure_checkpoint_dir
 
 _WORD = re.compile(r"[^\W_]+")
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
 BLOCK = 32                      # postings that share one upper bound
+STRETCH = 1 << 18               # words of a text that are looked at together
 
 
 def words_of(text: str | None) -> list[str]:
@@ -47,6 +53,28 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
+def passage_step(length: int) -> int:
+    """Words between the starts of passages for items of this length.
+
+    Passages are two steps long, so an item lies whole in one of them.
+    """
+    return max(16, 1 << (length - 1).bit_length())
+
+
+@dataclass
+class WordStatistics:
+    """What BM25 takes from the whole benchmark."""
+
+    items: int
+    mean_length: float
+    spread: dict[str, int]       # items that hold a word
+
+    @classmethod
+    def of(cls, words: list[list[str]]) -> WordStatistics:
+        return cls(len(words), sum(map(len, words)) / max(len(words), 1),
+                   Counter(w for item in words for w in set(item)))
+
+
 @dataclass
 class Postings:
     items: np.ndarray
@@ -56,15 +84,19 @@ class Postings:
 
 
 class ItemIndex:
-    """BM25 postings whose impacts are shares of the item's own best score."""
+    """BM25 postings whose impacts are shares of the item's own best score.
 
-    def __init__(self, items: list[tuple[int | None, str]]):
+    ``statistics`` describe the benchmark that the items are part of; without
+    them, the items are all there is.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str]], statistics: WordStatistics | None = None):
         self.ids = [i for i, _ in items]
         self.parts = [split_item(t) for _, t in items]
         words = [q + a for q, a in self.parts]
         lengths = [len(w) for w in words]
-        mean, n = sum(lengths) / max(len(words), 1), len(words)
-        spread = Counter(w for item in words for w in set(item))
+        statistics = statistics or WordStatistics.of(words)
+        mean, n, spread = statistics.mean_length, statistics.items, statistics.spread
         found = defaultdict(list)
         for i, item in enumerate(words):
             weights = {w: math.log(1 + (n - spread[w] + 0.5) / (spread[w] + 0.5)) * c * (K1 + 1)
@@ -79,13 +111,14 @@ class ItemIndex:
             self.postings[w] = Postings(np.array([i for i, _ in rows]), impacts, bounds, float(impacts.max()))
         # Frequent words are in most passages.  What they can add to any one
         # item is known, so only the rare words need a search.
-        self.frequent = {w for w, items in found.items() if len(items) > max(1, n // 50)}
-        shares = np.zeros(n)
+        self.frequent = {w for w, items in found.items() if len(items) > max(1, len(words) // 50)}
+        shares = np.zeros(len(words))
         for w in self.frequent:
             shares[self.postings[w].items] += self.postings[w].impacts
+        self.frequent_shares = shares
         self.frequent_share = float(shares.max(initial=0.0))
         self.bounds = {w: p.bound for w, p in self.postings.items() if w not in self.frequent}
-        self.longest = max(lengths, default=0)
+        self.steps = np.array([passage_step(n) for n in lengths], np.int64)
         # The rare words' postings in one piece, to look at whole documents.
         rare = [self.postings[w] for w in self.bounds]
         self.rows = {w: i for i, w in enumerate(self.bounds)}
@@ -93,8 +126,8 @@ class ItemIndex:
         self.rare_items = np.concatenate([p.items for p in rare] or [np.zeros(0, np.int64)])
         self.rare_impacts = np.concatenate([p.impacts for p in rare] or [np.zeros(0)])
 
-    def promising(self, words: list[str], step: int, threshold: float) -> list[int]:
-        """Passages (number k covers steps k and k + 1) in which some item may reach the threshold.
+    def promising(self, words: list[str], threshold: float) -> list[tuple[int, int]]:
+        """Passages, as (step, start), in which some item of that step may reach the threshold.
 
         Repeated words count each time, so the sums are upper bounds.
         """
@@ -103,12 +136,21 @@ class ItemIndex:
         begins = self.begins[rows[at]]
         sizes = self.begins[rows[at] + 1] - begins
         hits = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        cells = np.repeat(at // step, sizes)
-        keys = np.concatenate([cells + 1, cells]) * len(self.ids) + np.tile(self.rare_items[hits], 2)
+        items = self.rare_items[hits]
+        # The passage that starts at step k covers steps k and k + 1.
+        cells = np.repeat(at, sizes) // self.steps[items]
+        keys = np.concatenate([cells + 1, cells]) * len(self.ids) + np.tile(items, 2)
         keys, which = np.unique(keys, return_inverse=True)
         sums = np.bincount(which, np.tile(self.rare_impacts[hits], 2), len(keys))
-        passages = np.unique(keys[sums >= threshold - self.frequent_share - 1e-9] // max(len(self.ids), 1)) - 1
-        return np.unique(np.maximum(passages, 0)).tolist()
+        items = keys % max(len(self.ids), 1)
+        able = sums >= threshold - self.frequent_shares[items] - 1e-9
+        starts = np.maximum(keys[able] // max(len(self.ids), 1) - 1, 0)
+        steps = self.steps[items[able]]
+        found = set(zip(steps.tolist(), (starts * steps).tolist()))
+        # Items that frequent words alone may find are searched everywhere.
+        for step in set(self.steps[self.frequent_shares >= threshold - 1e-9].tolist()):
+            found.update((step, start) for start in range(0, len(words), step))
+        return sorted(found)
 
     def search(self, query: set[str], threshold: float) -> list[tuple[int, float]]:
         """Every item that scores ``threshold`` or more."""
@@ -175,28 +217,57 @@ def contaminations(text: str, index: ItemIndex, threshold: float = 0.6, question
                    answer_overlap: float = 0.5) -> dict[int, tuple[float, float, float]]:
     """Items found in a text: their best score and overlaps."""
     words = words_of(text)
-    # Passages overlap by the longest item, so each item lies whole in one.
-    step = max(index.longest, 16)
     found: dict[int, tuple[float, float, float]] = {}
-    # Only where frequent words alone could reach the threshold is every passage searched.
-    passages = (index.promising(words, step, threshold) if index.frequent_share < threshold
-                else range(-(-len(words) // step)))
-    for start in (k * step for k in passages):
-        passage = words[start:start + 2 * step]
-        present = set(passage)
-        pieces = None
-        for item, score in index.search(present, threshold - 1e-9):
-            pieces = pieces or shingles(passage)
-            question, answer = index.parts[item]
-            asked = shingles(question)
-            asks = len(asked & pieces) / len(asked) if len(question) >= SHINGLE_WORDS else float(
-                " ".join(question) in " ".join(passage))
-            answers = len(present.intersection(answer)) / len(set(answer)) if answer else 1.0
-            if asks >= question_overlap and answers >= answer_overlap:
-                found[item] = max(found.get(item, (0.0,)), (score, asks, answers))
+    # Steps are powers of two, so every stretch starts where a passage does.
+    longest = int(index.steps.max(initial=1))
+    stretch = max(STRETCH, longest)
+    for low in range(0, len(words), stretch):
+        for step, start in index.promising(words[low:low + stretch + longest], threshold):
+            passage = words[low + start:low + start + 2 * step]
+            present = set(passage)
+            pieces = None
+            for item, score in index.search(present, threshold - 1e-9):
+                if index.steps[item] != step:
+                    continue
+                pieces = pieces or shingles(passage)
+                question, answer = index.parts[item]
+                asked = shingles(question)
+                asks = len(asked & pieces) / len(asked) if len(question) >= SHINGLE_WORDS else float(
+                    f" {' '.join(question)} " in f" {' '.join(passage)} ")
+                answers = len(present.intersection(answer)) / len(set(answer)) if answer else 1.0
+                if asks >= question_overlap and answers >= answer_overlap:
+                    found[item] = max(found.get(item, (0.0,)), (score, asks, answers))
     return found
 
 
+def benchmark_blocks(items: DataFrame, block_chars: int) -> list[tuple[list[tuple], WordStatistics]]:
+    """Items (item_id, text) in blocks of about ``block_chars`` characters.
+
+    Each block comes with the statistics of the whole benchmark for its own
+    words, so scores do not depend on the number of blocks.
+    """
+    blocks = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
+    number = F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int").alias("block")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [words_of(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, words), pa.int64()), pa.array(
+                [sorted(set(w)) for w in words], pa.list_(pa.string()))], ["block", "length", "words"])
+
+    counted = items.select(number, "text").mapInArrow(count, "block int, length long, words array<string>")
+    whole = counted.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean")).first()
+    words = counted.select("block", F.explode("words").alias("word"))
+    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks")).checkpoint()
+    parts = []
+    for block in range(blocks):
+        rows = items.where(number == block).orderBy("item_id", "text").collect()
+        counts = spread.where(F.array_contains("blocks", block)).select("word", "n").collect()
+        parts.append(([(r["item_id"], r["text"]) for r in rows],
+                      WordStatistics(whole["n"], whole["mean"] or 0.0, {r["word"]: r["n"] for r in counts})))
+    return parts
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_chars: int = 8_000_000,
                          id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                          item_text_col: str = "text") -> DataFrame:
@@ -204,22 +275,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_chars: int
 
     Items without words are left out, and so are documents without text.  A
     large benchmark is searched in blocks of about ``block_chars`` characters,
-    each of which fits an index that every worker can hold.
+    each of which fits an index that every worker can hold; every block reads
+    the documents once.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).where(
         F.col("text").rlike(r"[\p{L}\p{N}]"))
-    blocks = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     texts = id_and_text(docs, id_col, text_col)
     ids = texts.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType
     schema = f"doc_id {ids[0]}, item_id {ids[1].simpleString()}, score double, question double, answer double"
 
-    def hits(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        sent = spark.sparkContext.broadcast([(r["item_id"], r["text"]) for r in rows])
+    def hits(block: tuple[list[tuple], WordStatistics]) -> DataFrame:
+        sent = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(sent.value)
+            index = ItemIndex(*sent.value)
             for batch in batches:
                 at, item, values = [], [], []
                 for row, text in enumerate(batch.column(1)):
@@ -237,10 +308,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_chars: int
 
         return texts.mapInArrow(search, schema)
 
-    found = hits(0)
-    for block in range(1, blocks):
-        found = found.unionByName(hits(block))
-    return found
+    return reduce(DataFrame.unionByName, map(hits, benchmark_blocks(items, block_chars)))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
