@@ -24,6 +24,7 @@ STATES = 8
 ENDINGS = 256                 # symbols shared by words that end alike
 OWN_SYMBOLS = 8_192           # most words with a symbol of their own
 COUNTED_WORDS = 1 << 18       # most words whose counts travel with the model
+STRETCH = 512                 # symbols that training takes as one sequence
 END = 1                       # stands for the end of a text among the word keys
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -157,44 +158,57 @@ def log_likelihoods(column: pa.Array, model: MarkovModel) -> np.ndarray:
     return out
 
 
-def expected_counts(column: pa.Array, model: MarkovModel) -> tuple[np.ndarray, float]:
-    """Expected starts, moves and emissions (rows: 1 + states + symbols), and the texts' log10 probability."""
+def training_stretches(texts: DataFrame) -> DataFrame:
+    """The column symbols in stretches, with ``opens`` on the first of each text.
+
+    Long and short texts then take the same time and memory per symbol.  Every
+    symbol counts; only the moves from one stretch to the next are not learned.
+    """
+    cuts = F.sequence(F.lit(0), F.size("symbols") - 1, F.lit(STRETCH))
+    return texts.select("symbols", F.explode(cuts).alias("at")).select(
+        F.slice("symbols", F.col("at") + 1, F.lit(STRETCH)).alias("symbols"), (F.col("at") == 0).alias("opens"))
+
+
+def expected_counts(column: pa.Array, opens: np.ndarray, model: MarkovModel) -> tuple[np.ndarray, float]:
+    """Expected starts, moves and emissions (rows: 1 + states + symbols), and the log10 probability.
+
+    Stretches that do not open a text begin in the long-run mix of states.
+    """
     k, total = len(model.start), 0.0
+    usual = np.linalg.matrix_power(model.move, 256)[0]
     starts, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros_like(model.emit)
+    back, ones = np.ascontiguousarray(model.move.T), np.ones(k)
     for rows, table, running in length_groups(column):
-        steps = len(table)
-        ahead, scales, now = [], [], model.start * model.emit[table[0]]
-        for t in range(steps):
-            n = running[t]
-            if t:
-                now = (now[:n] @ model.move) * model.emit[table[t, :n]]
-            scale = now.sum(axis=1)
-            now = now / scale[:, None]
-            ahead.append(now)
-            scales.append(scale)
-            total += np.log10(scale).sum()
+        odds = model.emit.take(table, axis=0)              # steps x texts x states
+        beliefs, shrink = np.zeros_like(odds), np.ones(table.shape)
+        now = np.where(opens[rows][:, None], model.start, usual)
+        for t, n in enumerate(running):
+            now = (now[:n] @ model.move if t else now) * odds[t, :n]
+            np.divide(1.0, now @ ones, out=shrink[t, :n])
+            now *= shrink[t, :n, None]
+            beliefs[t, :n] = now
+        total -= np.log10(shrink).sum()
+        odds *= shrink[..., None]
         later = np.ones((running[-1], k))
-        beliefs = [ahead[-1]]
-        for t in range(steps - 2, -1, -1):
+        for t in range(len(table) - 2, -1, -1):
             n = running[t + 1]
-            push = model.emit[table[t + 1, :n]] * later / scales[t + 1][:, None]
-            moves += model.move * (ahead[t][:n].T @ push)
-            later = np.ones((running[t], k))
-            later[:n] = push @ model.move.T
-            beliefs.append(ahead[t] * later)
-        beliefs.reverse()
-        starts += beliefs[0].sum(axis=0)
-        seen = np.concatenate([table[t, :running[t]] for t in range(steps)])
-        weight = np.concatenate(beliefs)
+            push = odds[t + 1, :n] * later[:n]
+            moves += beliefs[t, :n].T @ push
+            # Texts that end here have nothing later.
+            later = np.ones((running[t], k)) if running[t] > n else push
+            later[:n] = push @ back
+            beliefs[t, :n] *= later[:n]
+        starts += beliefs[0][opens[rows]].sum(axis=0)
+        seen, weight = table.ravel(), beliefs.reshape(-1, k)
         for s in range(k):
             emits[:, s] += np.bincount(seen, weight[:, s], len(emits))
-    return np.vstack([starts, moves, emits]), float(total)
+    return np.vstack([starts, moves * model.move, emits]), float(total)
 
 
 def sum_counts(texts: DataFrame, model: MarkovModel) -> np.ndarray:
-    """Expected counts of all texts: every partition sums its own, Spark adds them up.
+    """Expected counts of all stretches: every partition sums its own, Spark adds them up.
 
-    The last row holds the texts' log10 probability.
+    The last row holds the log10 probability.
     """
     k, sent = len(model.start), texts.sparkSession.sparkContext.broadcast(model)
 
@@ -202,7 +216,8 @@ def sum_counts(texts: DataFrame, model: MarkovModel) -> np.ndarray:
         total = np.zeros((2 + k + len(sent.value.emit), k))      # the last row holds the probability
         for batch in batches:
             if batch.num_rows:
-                counts, found = expected_counts(batch.column(0), sent.value)
+                counts, found = expected_counts(
+                    batch.column(0), batch.column(1).to_numpy(zero_copy_only=False), sent.value)
                 total[:-1] += counts
                 total[-1, 0] += found
         found = np.flatnonzero(total.any(axis=1)).astype(np.int32)
@@ -210,7 +225,7 @@ def sum_counts(texts: DataFrame, model: MarkovModel) -> np.ndarray:
             [pa.array(found), *map(pa.array, total[found].T.copy())],
             ["item", *[f"s{i}" for i in range(k)]])
 
-    sums = (texts.select("symbols").mapInArrow(count, "item int, " + ", ".join(f"s{i} double" for i in range(k)))
+    sums = (texts.select("symbols", "opens").mapInArrow(count, "item int, " + ", ".join(f"s{i} double" for i in range(k)))
             .groupBy("item").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(k)]).toPandas())
     total = np.zeros((2 + k + len(model.emit), k))
     if len(sums):
@@ -227,7 +242,7 @@ def estimate(counts: np.ndarray) -> MarkovModel:
 def train_markov(texts: DataFrame, n_symbols: int, settled: float = 1e-4, parts: int = 4, seed: int = 11) -> MarkovModel:
     """Baum-Welch over every text, until a pass gains less than the share ``settled`` of the log probability.
 
-    A pass takes the texts in ``parts``, each some partitions of the table.
+    A pass takes the texts' stretches in ``parts``, each stored in even partitions.
     After each part its new counts replace those of the pass before and the
     model is estimated again from the counts of all parts, so it settles in
     fewer passes.  ``texts`` holds stored rows with a column symbols.
@@ -236,11 +251,16 @@ def train_markov(texts: DataFrame, n_symbols: int, settled: float = 1e-4, parts:
     emit = random.dirichlet(np.full(n_symbols, 1.0), STATES).T + 1.0 / n_symbols
     move = np.full((STATES, STATES), 0.3 / STATES) + 0.7 * np.eye(STATES)
     model = MarkovModel(np.full(STATES, 1 / STATES), move / move.sum(1, keepdims=True), emit / emit.sum(0))
-    numbered = texts.withColumn("_part", F.spark_partition_id() % parts)
+    # About two million symbols a task, and at least one task a core.
+    symbols = texts.agg(F.sum(F.size("symbols"))).first()[0] or 0
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, symbols // (parts * 2_000_000))
+    part_of = F.pmod(F.xxhash64("symbols"), F.lit(parts))
+    stored = [training_stretches(texts).where(part_of == part).repartition(tasks).checkpoint()
+              for part in range(parts)]
     before, counts = -np.inf, {}
     while True:
-        for part in range(parts):
-            counts[part] = sum_counts(numbered.where(F.col("_part") == part), model)
+        for part, stretches in enumerate(stored):
+            counts[part] = sum_counts(stretches, model)
             model = estimate(sum(counts.values()))
         total = sum(c[-1, 0] for c in counts.values())
         if total - before <= settled * abs(total):
