@@ -242,7 +242,8 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: list[str] | None = Non
 
     Compares ``compare_columns`` (or all columns except ``exclude_columns``;
     giving both is an error).  With ``precision``, numeric columns are
-    rounded first.
+    rounded first.  Each table is read and shuffled once, after equal rows of
+    a partition have been merged.
     """
     if compare_columns and exclude_columns:
         raise ValueError("give compare_columns or exclude_columns, not both")
@@ -263,10 +264,10 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: list[str] | None = Non
                        else F.col(c))
         return df.select(*out)
 
-    pa, pb = prep(a), prep(b)
-    return (pa.subtract(pb).withColumn("which_diff", F.lit("a_minus_b"))
-            .unionByName(pb.subtract(pa).withColumn("which_diff", F.lit("b_minus_a")))
-            .select("which_diff", *cols))
+    sides = (prep(a).withColumn("which_diff", F.lit("a_minus_b"))
+             .union(prep(b).withColumn("which_diff", F.lit("b_minus_a"))))
+    return (sides.groupBy(*cols).agg(F.min("which_diff").alias("which_diff"), F.max("which_diff").alias("_last"))
+            .where(F.col("which_diff") == F.col("_last")).select("which_diff", *cols))
 
 
 def recency(df: DataFrame, field: str, datepart: str, interval: int, now: _dt.datetime,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from procurelake import queries as q
+from procurelake.operators import quality
 from procurelake.operators.merge import DuplicateKeyError, merge_upsert
 from procurelake.plans import incremental, rejects
 from procurelake.plans.warehouse import Warehouse
@@ -107,3 +108,16 @@ def test_repeated_dimension_build_is_identical(spark):
     a = Warehouse(Sources(spark, base)).dim_product
     b = Warehouse(Sources(spark, base)).dim_product
     assert _rows(a, a.columns) == _rows(b, b.columns)
+
+
+def test_equality_reports_distinct_rows_of_one_side_only(spark):
+    schema = "k long, v double, note string"
+    a = spark.createDataFrame([(1, 1.0, "x"), (1, 1.0, "y"), (2, None, "x"), (None, None, "x"), (3, 3.004, "x"),
+                               (4, 4.0, "x"), (4, 4.0, "x")], schema)
+    b = spark.createDataFrame([(1, 1.0, "z"), (2, None, "x"), (2, None, "x"), (None, None, "x"), (3, 3.001, "x"),
+                               (5, None, "x")], schema)
+    found = lambda **how: sorted(tuple(r) for r in quality.equality(a, b, **how).collect())
+    assert found(exclude_columns=["note"], precision=2) == [("a_minus_b", 4, 4.0), ("b_minus_a", 5, None)]
+    assert found(compare_columns=["k", "v"]) == [("a_minus_b", 3, 3.004), ("a_minus_b", 4, 4.0),
+                                                 ("b_minus_a", 3, 3.001), ("b_minus_a", 5, None)]
+    assert quality.equality(a, a.limit(0)).count() == 6 and quality.equality(a, a.union(a)).count() == 0
