@@ -128,29 +128,32 @@ def proposal_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: c.cast("double") for name, c in numbers.items()})
 
 
-def accepted_proposals(proposals: DataFrame, sample: int = 20_000, precision: float = 0.995) -> DataFrame:
+def accepted_proposals(proposals: DataFrame, precision: float = 0.995) -> DataFrame:
     """Proposals outside confirmed spans that the trees accept.
 
-    Half of a bounded sample of the confirmed and the wrong proposals trains
-    the trees, the other half calibrates: per kind, the lowest score from which
-    on at least ``precision`` of them are confirmed.  A kind for which no score
-    is that sure adds nothing, and neither do proposals of which all or none
-    are confirmed.  Open proposals take no part in either.
+    One half of all confirmed and wrong proposals trains the trees, the other
+    half calibrates: per kind, the lowest score from which on at least
+    ``precision`` of them are confirmed.  Proposals described by the same
+    numbers count as one weighted row.  A kind for which no score is that sure
+    adds nothing, and neither do proposals of which all or none are confirmed.
+    Open proposals take no part in either.
     """
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        proposal_features(proposals))
-    known = rows.where("confirmed or wrong")
-    share = min(1.0, sample / max(known.count(), 1))
-    dice = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(1_000_003)) / 1_000_003.0
-    chosen = known.where(dice < share).withColumn("label", F.col("confirmed").cast("double"))
-    training = chosen.where(dice < share / 2).select("features", "label")
+    ensure_checkpoint_dir(proposals.sparkSession)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    rows = proposal_features(proposals)
+    half = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(2)).alias("half")
+    known = vectors.transform(
+        rows.where("confirmed or wrong")
+        .groupBy(half, "kind", F.col("confirmed").cast("double").alias("label"), *FEATURES)
+        .agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint())
+    training = known.where("half = 0").select("features", "label", "weight")
     if training.agg(F.countDistinct("label")).first()[0] < 2:
         return proposals.limit(0)
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7).fit(training)
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7, weightCol="weight").fit(training)
     score = F.round(vector_to_array("probability")[1], 2).alias("score")
     tally = {}
-    for r in (trees.transform(chosen.where(dice >= share / 2)).groupBy("kind", score)
-              .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect()):
+    for r in (trees.transform(known.where("half = 1")).groupBy("kind", score)
+              .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect()):
         tally.setdefault(r["kind"], []).append((r["score"], r["right"], r["n"]))
     limit = F.lit(2.0)
     for kind, steps in tally.items():
@@ -159,7 +162,8 @@ def accepted_proposals(proposals: DataFrame, sample: int = 20_000, precision: fl
             right, n = right + ok, n + all_
             if n >= 20 and right >= precision * n:
                 limit = F.when(F.col("kind") == kind, F.lit(at)).otherwise(limit)
-    return trees.transform(rows.where("not (confirmed or wrong)")).where(score >= limit).select(proposals.columns)
+    return (trees.transform(vectors.transform(rows.where("not (confirmed or wrong)")))
+            .where(score >= limit).select(proposals.columns))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
