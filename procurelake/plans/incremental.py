@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from procurelake.functions.columns import ntz_lit
+from procurelake.operators.lookups import prefilter
 from procurelake.operators.merge import after_mark, merge_upsert, replace_groups, up_to_mark
 from procurelake.plans import facts
 from procurelake.sources.folders import FolderTable
@@ -86,9 +87,20 @@ DOCUMENTS = {
 }
 
 
+# Header columns that no fact reads.
+UNREAD = ("notes", "delivery_note", "shipping_address", "rejection_reason", "total_amount", "total_amount_claimed",
+          "cost_center_id", "payment_terms", "created_at", "change_time")
+
+
+def all_rows(wh, fact: str, documents: DataFrame) -> DataFrame:
+    """Fact rows of ``documents`` when no others are known."""
+    return DOCUMENTS[fact].rows(
+        wh, facts.posted_receipt_lines(wh, documents) if fact == "fact_inventory_receipt" else documents)
+
+
 def touched_po_lines(wh, receipts: DataFrame) -> DataFrame:
     """PO lines holding a line of one of ``receipts``."""
-    return (wh.sources.clean("goods_receipt_lines").join(receipts.select("gr_id"), "gr_id", "left_semi")
+    return (prefilter(wh.sources.raw("goods_receipt_lines"), receipts, "gr_id").join(receipts.select("gr_id"), "gr_id", "left_semi")
             .select("po_line_id").distinct())
 
 
@@ -96,13 +108,13 @@ def changed_rows(wh, fact: str, taken: DataFrame, seen: DataFrame) -> tuple[Data
     """Fact rows of the documents ``taken``, and the PO lines whose old rows they replace (receipts).
 
     ``seen`` holds all documents known at the time, for the histories of PO
-    lines.  Receipt lines count once per ``gr_line_id``.
+    lines.  Receipt lines count once per ``gr_line_id``.  The PO lines are
+    stored where there is a store.
     """
     if fact != "fact_inventory_receipt":
         return DOCUMENTS[fact].rows(wh, taken), None
-    touched = touched_po_lines(wh, taken)
-    posted = facts.posted_receipt_lines(wh, seen).join(touched, "po_line_id", "left_semi")
-    return facts.receipt_fact_rows(wh, posted), touched
+    touched = wh.keep(touched_po_lines(wh, taken), f"{fact}_lines")
+    return facts.receipt_fact_rows(wh, facts.posted_receipt_lines(wh, seen, touched), touched), touched
 
 
 @dataclass(frozen=True)
@@ -121,15 +133,16 @@ def load_changes(wh, table: FolderTable, fact: str, until: _dt.datetime | None =
     """
     mark, seen, found = table.mark(), DOCUMENTS[fact].known_before(wh, until), Observation()
     # Counting while writing fixes the documents that the mark stands for.
-    taken = wh.store.keep(after_mark(seen, "change_time", mark).drop("notes", "delivery_note").observe(
-        found, F.count(F.lit(1)).alias("documents"), F.max("change_time").alias("mark")), f"{fact}_documents")
+    taken = wh.store.keep(after_mark(seen, "change_time", mark).observe(
+        found, F.count(F.lit(1)).alias("documents"), F.max("change_time").alias("mark")).drop(*UNREAD), f"{fact}_documents")
     mark = found.get["mark"] or mark
-    delta, groups = changed_rows(wh, fact, taken, seen)
-    delta = wh.store.keep(delta, f"{fact}_delta")
     if table.state() is None:
+        # Every known document was taken; the rows go straight into the table.
+        delta, groups = all_rows(wh, fact, taken), None
         table.replace(delta.limit(0))
-    if groups is not None:
-        groups = wh.store.keep(groups, f"{fact}_lines")
+    else:
+        delta, groups = changed_rows(wh, fact, taken, seen)
+        delta = wh.store.keep(delta, f"{fact}_delta")
     done = table.merge(delta, mark, groups)
     return NightlyLoad(found.get["documents"], done.inserted, done.replaced, done.rows, mark)
 
@@ -165,7 +178,7 @@ def _merge(wh, fact: str, mark: _dt.datetime | None) -> DataFrame:
     docs = DOCUMENTS[fact]
     known = docs.known(wh).withColumn("change_time", F.col("updated_at" if docs.statuses else docs.dated).cast("timestamp_ntz"))
     early = up_to_mark(known, "change_time", mark)
-    prior = docs.rows(wh, facts.posted_receipt_lines(wh, early) if fact == "fact_inventory_receipt" else early)
+    prior = all_rows(wh, fact, early)
     if wh.store is not None:
         table = FolderTable(wh.store, f"{fact}_merge", facts.LAYOUTS[fact])
         table.replace(prior, mark=mark)
@@ -177,8 +190,7 @@ def _merge(wh, fact: str, mark: _dt.datetime | None) -> DataFrame:
                   else replace_groups(prior, delta, groups))
     else:
         newest = late.agg(F.max("change_time")).first()[0]
-        table.merge(wh.store.keep(delta, f"{fact}_delta"), newest or mark,
-                    None if groups is None else wh.store.keep(groups, f"{fact}_lines"))
+        table.merge(wh.store.keep(delta, f"{fact}_delta"), newest or mark, groups)
         merged = table.rows()
     return merged.select(*MERGED_COLUMNS[fact])
 

@@ -45,6 +45,26 @@ def test_a_small_merge_leaves_other_folders_alone(spark, table, stored):
     assert counts == {"inserted": 1, "replaced": 2}
 
 
+def test_the_first_load_computes_its_rows_once(spark, table, stored):
+    computed = spark.sparkContext.accumulator(0)
+
+    def mark(v):
+        computed.add(1)
+        return v
+
+    table.replace(stored.limit(0))
+    done = table.merge(stored.withColumn("v", F.udf(mark)("v")), MARK)
+    assert (done.inserted, done.replaced, done.rows, computed.value) == (1_000, 0, 1_000, 1_000)
+    assert _rows(table.rows()) == _rows(stored)
+
+
+def test_a_first_load_with_a_repeated_key_is_not_recorded(table, stored):
+    table.replace(stored.limit(0))
+    with pytest.raises(DuplicateKeyError):
+        table.merge(stored.union(stored.where("k = 3")), MARK)
+    assert table.rows().count() == 0 and table.mark() is None
+
+
 def test_one_month_reads_one_month(table, stored):
     table.replace(stored)
     may = table.rows(months=[202605])
