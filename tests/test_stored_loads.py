@@ -131,6 +131,20 @@ def test_nightly_loads_carry_on_from_their_marks_and_end_as_full_reloads(spark,
     assert (again.documents, again.inserted, again.replaced, again.mark) == (0, 0, 0, max(changed))
 
 
+def test_receipt_lines_are_shuffled_once_for_repeats_and_headers(spark, small_dir):
+    rows = Warehouse(Sources(spark, small_dir)).fact_inventory_receipt
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(gr_id" in plan and "hashpartitioning(gr_line_id" not in plan
+
+
+def test_a_report_that_reads_each_fact_once_stores_none(spark, store, small_dir):
+    once = reports.vendor_scorecard_unfanned(Warehouse(Sources(spark, small_dir), store=store).prepare_facts(build=False))
+    before = sorted(map(tuple, once.collect()))
+    assert not any(store.exists(os.path.join(store.root, fact)) for fact in LAYOUTS)
+    stored = reports.vendor_scorecard_unfanned(Warehouse(Sources(spark, small_dir), store=store).prepare_facts())
+    assert before and sorted(map(tuple, stored.collect())) == before
+
+
 def test_published_reports_are_read_by_name_and_written_once(spark, store, small_dir):
     wh = Warehouse(Sources(spark, small_dir), store=store)
     counts = {r.report_name: r.row_count for r in publication.publish_reports(wh).collect()}
