@@ -207,6 +207,24 @@ def test_audit_finds_planted_orphans_and_duplicates(spark):
     assert orphan.failures > 0 and orphan.status == "error"
 
 
+def test_audit_counts_key_values_before_it_looks_them_up(spark):
+    wh = Warehouse(Sources(spark, _dir("sf0.001")))
+    tables = {"dim_date": wh.dim_date, "dim_vendor_scd2": wh.dim_vendor,
+              "dim_product_scd2": wh.dim_product, "dim_employee_scd2": wh.dim_employee,
+              **{fact: getattr(wh, fact) for fact in audit.FACT_KEYS}}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")     # as if the dimensions were large
+    try:
+        plan = audit.warehouse_audit(tables, wh.locations)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    values = [i for i, line in enumerate(plan) if "Generate explode" in line and "_ref" in line]
+    assert len(values) == len(audit.FACT_KEYS)
+    for i in values:
+        above = next(line for line in reversed(plan[:i]) if "Aggregate" in line or "Join" in line)
+        assert "Aggregate" in above
+
+
 # ---- masking and duplicate detection laws ------------------------------------------
 def test_pii_masking_properties(spark):
     base = _dir("sf0.01")
