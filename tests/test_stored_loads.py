@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from procurelake import queries as q
+from procurelake.operators.lookups import left_join_nulls_apart
 from procurelake.operators.merge import replace_groups
 from procurelake.plans import analytics, dimensions, incremental, lifecycle, publication, reports, transforms
 from procurelake.plans.facts import LAYOUTS
@@ -145,6 +146,16 @@ def test_a_report_that_reads_each_fact_once_stores_none(spark, store, small_dir)
     assert before and sorted(map(tuple, stored.collect())) == before
 
 
+def test_rows_without_a_key_keep_their_place_in_a_left_join(spark):
+    left = spark.range(40).select("id", F.when(F.col("id") % 4 == 0, F.col("id") % 8).alias("k"))
+    right = spark.createDataFrame([(0, "a"), (0, "b"), (None, "c")], "k long, name string")
+    joined = left_join_nulls_apart(left, right, "k")
+    rows = lambda df: sorted(map(tuple, df.select("id", "k", "name").collect()), key=repr)
+    assert rows(joined) == rows(left.join(right, "k", "left")) and joined.count() == 45
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") < plan.rindex("isnull(")
+
+
 def test_published_reports_are_read_by_name_and_written_once(spark, store, small_dir):
     wh = Warehouse(Sources(spark, small_dir), store=store)
     counts = {r.report_name: r.row_count for r in publication.publish_reports(wh).collect()}
