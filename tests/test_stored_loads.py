@@ -146,6 +146,17 @@ def test_a_report_that_reads_each_fact_once_stores_none(spark, store, small_dir)
     assert before and sorted(map(tuple, stored.collect())) == before
 
 
+def test_reports_store_facts_as_they_come_and_read_them_again(spark, store, small_dir):
+    first = Warehouse(Sources(spark, small_dir), store=store).prepare_facts()
+    # Folders by month would take one more shuffle of every fact.
+    assert not any(store.exists(os.path.join(store.root, fact)) for fact in LAYOUTS)
+    loaded = {r.table_name: r.row_count for r in store.loads().collect()}
+    assert loaded == {fact: getattr(first, fact).count() for fact in LAYOUTS}
+    again = Warehouse(Sources(spark, small_dir), store=store).prepare_facts(build=False)
+    for fact in LAYOUTS:
+        assert sorted(getattr(again, fact).inputFiles()) == sorted(getattr(first, fact).inputFiles())
+
+
 def test_rows_without_a_key_keep_their_place_in_a_left_join(spark):
     left = spark.range(40).select("id", F.when(F.col("id") % 4 == 0, F.col("id") % 8).alias("k"))
     right = spark.createDataFrame([(0, "a"), (0, "b"), (None, "c")], "k long, name string")
